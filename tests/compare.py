@@ -41,7 +41,9 @@ def _norm(df: pd.DataFrame, digits: int) -> pd.DataFrame:
 
 
 def _plain(v):
-    if v is None:
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (float, np.floating)):
         return None if np.isnan(v) else float(f"{float(v):.9g}")
@@ -65,7 +67,7 @@ def _sort(df: pd.DataFrame) -> pd.DataFrame:
 def assert_same(spark_df, con, sql: str, digits: int = 9) -> int:
     """Run both; compare as multisets of rows over the Spark columns."""
     got = spark_df.toPandas()
-    want = con.execute(sql).fetchdf()
+    want = con.execute(sql).to_arrow_table().to_pandas()
     cols = list(got.columns)
     missing = [c for c in cols if c not in want.columns]
     assert not missing, f"SQL lacks columns {missing}"
