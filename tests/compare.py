@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import glob
+import math
 import os
 
 import duckdb
@@ -20,65 +21,68 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(df: pd.DataFrame, digits: int) -> pd.DataFrame:
-    out = pd.DataFrame(index=range(len(df)))
-    for c in df.columns:
-        s = df[c].reset_index(drop=True)
-        if pd.api.types.is_datetime64_any_dtype(s):
-            s = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
-            out[c] = pd.Series([None if pd.isna(v) else pd.Timestamp(v).value // 1000 for v in s],
-                               dtype=object)
-        elif pd.api.types.is_float_dtype(s):
-            out[c] = pd.Series([None if v is None or np.isnan(v) else float(f"{v:.{digits}g}")
-                                for v in s], dtype=object)
-        elif pd.api.types.is_bool_dtype(s):
-            out[c] = s.astype(object)
-        elif pd.api.types.is_integer_dtype(s):
-            out[c] = pd.Series([None if pd.isna(v) else int(v) for v in s], dtype=object)
-        else:
-            out[c] = pd.Series([_plain(v) for v in s], dtype=object)
-    return out
-
-
-def _plain(v):
+def _value(v):
     if isinstance(v, np.ndarray) and v.ndim == 0:
         v = v.item()
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (float, np.floating)):
-        return None if np.isnan(v) else float(f"{float(v):.9g}")
+        return None if np.isnan(v) else float(v)
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_plain(x) for x in v)
-    if isinstance(v, datetime.datetime):
+        return tuple(_value(x) for x in v)
+    if isinstance(v, (datetime.datetime, pd.Timestamp, np.datetime64)):
         return pd.Timestamp(v).value // 1000
     if isinstance(v, datetime.date):
         return pd.Timestamp(v).value // 1000
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, (np.bool_,)):
+        return bool(v)
     return v
 
 
-def _sort(df: pd.DataFrame) -> pd.DataFrame:
-    key = df.map(lambda v: (v is None, "" if v is None else str(v)))
-    order = sorted(range(len(df)), key=lambda i: tuple(key.iloc[i]))
-    return df.iloc[order].reset_index(drop=True)
+def _rows(df: pd.DataFrame, cols) -> list[tuple]:
+    return [tuple(_value(v) for v in row) for row in df[cols].itertuples(index=False, name=None)]
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.5g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, str(_coarse(x))) for x in row)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, con, sql: str, digits: int = 9) -> int:
-    """Run both; compare as multisets of rows over the Spark columns."""
+    """Run both; compare as multisets of rows over the Spark columns.
+
+    Floats match to a relative tolerance of ``10 ** -digits``.
+    """
     got = spark_df.toPandas()
     want = con.execute(sql).to_arrow_table().to_pandas()
     cols = list(got.columns)
     missing = [c for c in cols if c not in want.columns]
     assert not missing, f"SQL lacks columns {missing}"
-    want = want[cols]
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    g = _sort(_norm(got, digits))
-    w = _sort(_norm(want, digits))
-    for c in cols:
-        gv, wv = list(g[c]), list(w[c])
-        if gv != wv:
-            bad = [i for i, (a, b) in enumerate(zip(gv, wv)) if a != b][:5]
-            raise AssertionError(f"column {c} differs at rows {bad}: "
-                                 f"{[gv[i] for i in bad]} vs {[wv[i] for i in bad]}")
+    g = sorted(_rows(got, cols), key=_sort_key)
+    w = sorted(_rows(want, cols), key=_sort_key)
+    rel = 10.0 ** -digits
+    for i, (a, b) in enumerate(zip(g, w)):
+        for c, x, y in zip(cols, a, b):
+            if not _close(x, y, rel):
+                raise AssertionError(f"row {i} column {c} differs: {x!r} vs {y!r}\n{a}\n{b}")
     return len(got)
