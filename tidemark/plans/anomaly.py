@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomaly as ops
+from ..operators import stationarity
 from ..operators.windows import difference, row_position, series_window
 from ..sources.tables import read_table
 
@@ -278,3 +279,58 @@ SELECT precision, recall,
        CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
 FROM pr
 """
+
+
+# ---------------------------------------------------------------- stationarity and the prepared dataset
+
+def stationarize_series(spark: SparkSession, root: str, max_order: int = stationarity.MAX_ORDER) -> DataFrame:
+    """Differencing order per series: KPI series and benchmark series.
+
+    A series is differenced until both unit-root tests on its first half
+    reject at 5%; ``hit_max_order`` flags series that reached the bound.
+    Missing values are left out of the test.
+    """
+    kpi = (scan_kpi_series(spark, root).filter(F.col("scaled").isNotNull())
+           .select("series_id", "ts", F.col("scaled").alias("x")))
+    bench = (scan_anomaly_families(spark, root).filter(F.col("value").isNotNull())
+             .select("series_id", "ts", F.col("value").alias("x")))
+    k = stationarity.unit_root_orders(kpi, "series_id", "ts", "x", max_order).withColumn("source", F.lit("kpi"))
+    b = stationarity.unit_root_orders(bench, "series_id", "ts", "x", max_order).withColumn("source",
+                                                                                           F.lit("benchmark"))
+    return k.unionByName(b).select("source", "series_id", "n", "order", "hit_max_order", "adf_lag1", "adf_auto")
+
+
+def prepare_anomaly_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """KPI series halved, differenced to stationarity, scaled from the train half.
+
+    Per series of ``n`` observed points: the order ``d`` comes from the
+    unit-root loop on the first ``n // 2`` points; the series is differenced
+    ``d`` times (its first ``d`` points dropped), the first ``n // 2 - d``
+    points form the train split, and all values are scaled by the train
+    mean and population deviation.  The alert delay of this dataset is
+    ``KPI_DELAY``.
+    """
+    s = (scan_kpi_series(spark, root).filter(F.col("scaled").isNotNull())
+         .select("series_id", "ts", "scaled", "label"))
+    orders = stationarity.unit_root_orders(s, "series_id", "ts", "scaled")
+    d = stationarity.apply_differencing(s, orders, "series_id", "ts", "scaled")
+    w = series_window("series_id", "ts")
+    from pyspark.sql import Window
+    d = (d.withColumn("_pos", F.row_number().over(w) - 1)
+         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("series_id")) + F.col("order")))
+    d = d.withColumn("split", F.when(F.col("_pos") < F.floor(F.col("_n") / 2) - F.col("order"), "train")
+                     .otherwise("test"))
+    stats = (d.filter(F.col("split") == "train").groupBy("series_id")
+             .agg(F.avg("diffed").alias("_m"), F.stddev_pop("diffed").alias("_s")))
+    out = d.join(stats, "series_id", "left").withColumn(
+        "value", F.try_divide(F.col("diffed") - F.col("_m"), F.when(F.col("_s") != 0, F.col("_s"))))
+    return out.select("series_id", "ts", "value", "label", "split", "order")
+
+
+def write_anomaly_dataset(spark: SparkSession, root: str, out: str) -> None:
+    """Store the prepared KPI dataset partitioned by split, with a manifest of its delay and orders."""
+    rows = prepare_anomaly_dataset(spark, root)
+    rows.write.mode("overwrite").partitionBy("split").parquet(f"{out}/series")
+    manifest = (rows.groupBy("series_id").agg(F.first("order").alias("order"), F.count(F.lit(1)).alias("n"))
+                .withColumn("delay", F.lit(KPI_DELAY)))
+    manifest.write.mode("overwrite").json(f"{out}/manifest")
