@@ -84,3 +84,12 @@ def test_training_steps_lower_the_loss():
         enc.adamw_step(params, g, state, lr=3e-3)
         (first if step < 10 else last if step >= 50 else []).append(loss)
     assert np.mean(last) < np.mean(first)
+
+
+def test_causal_gap_is_l1_of_the_two_views():
+    rng = np.random.default_rng(9)
+    params = enc.init_params(CFG, 4)
+    s = rng.normal(size=(15, 2))
+    full = enc.encode_causal_windows(params, CFG, s, padding=5)
+    hidden = enc.encode_causal_windows(params, CFG, s, padding=5, hide_last=True)
+    assert np.allclose(enc.causal_gap(params, CFG, s, padding=5), np.abs(full - hidden).sum(axis=1))

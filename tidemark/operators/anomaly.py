@@ -41,6 +41,15 @@ def relative_score(df: DataFrame, key: str = "series_id", order: str = "ts", val
             .drop("_ma"))
 
 
+def relative_score_from_err(df: DataFrame, key: str = "series_id", order: str = "ts", err: str = "err",
+                            window: int = 21) -> DataFrame:
+    """``score = (err - ma) / ma`` for a given error column (``ma`` as in ``relative_score``)."""
+    frame = series_window(key, order).rowsBetween(-window, -1)
+    ma = F.when(F.count(err).over(frame) == window, F.avg(err).over(frame))
+    return (df.withColumn("_ma", ma)
+            .withColumn("score", F.try_divide(F.col(err) - F.col("_ma"), F.col("_ma"))).drop("_ma"))
+
+
 def fixed_threshold(df: DataFrame, key: str = "series_id", skip: int = 22, k: float = 4.0) -> DataFrame:
     """Threshold from train scores (``pos >= skip``): ``mean + k * population std``.
 

@@ -367,3 +367,20 @@ def encode_causal_windows(params, cfg: EncoderConfig, series: np.ndarray, paddin
             mask[:, -1] = False
         out[idx] = forward(params, cfg, wins, mask)[:, -1]
     return out
+
+
+def causal_gap(params, cfg: EncoderConfig, series: np.ndarray, padding: int, batch: int = 256) -> np.ndarray:
+    """Per timestamp: L1 distance between the causal embeddings with and
+    without the current step (both computed on the same windows)."""
+    t_len, f = series.shape
+    padded = np.concatenate([np.full((padding, f), np.nan), series], axis=0)
+    out = np.zeros(t_len)
+    for s in range(0, t_len, batch):
+        idx = np.arange(s, min(s + batch, t_len))
+        wins = np.stack([padded[i:i + padding + 1] for i in idx])
+        keep = np.ones(wins.shape[:2], dtype=bool)
+        hide = keep.copy()
+        hide[:, -1] = False
+        both = forward(params, cfg, np.concatenate([wins, wins]), np.concatenate([keep, hide]))[:, -1]
+        out[idx] = np.abs(both[: len(idx)] - both[len(idx):]).sum(axis=1)
+    return out
