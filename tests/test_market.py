@@ -45,3 +45,8 @@ def test_job_matches_sql(spark, name, job, sql):
     path = data_dir("sf0.1" if name in LARGER else "sf0.01")
     n = assert_same(job(spark, path), duck(path), sql)
     assert n > 0
+
+
+def test_skipped_files_match_sql(spark):
+    path = data_dir("sf0.01")
+    assert assert_same(market.skipped_bar_files(spark, path), duck(path), market.SKIPPED_BAR_FILES_SQL) > 0

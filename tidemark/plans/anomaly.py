@@ -334,3 +334,10 @@ def write_anomaly_dataset(spark: SparkSession, root: str, out: str) -> None:
     manifest = (rows.groupBy("series_id").agg(F.first("order").alias("order"), F.count(F.lit(1)).alias("n"))
                 .withColumn("delay", F.lit(KPI_DELAY)))
     manifest.write.mode("overwrite").json(f"{out}/manifest")
+
+
+def write_kpi_series(spark: SparkSession, root: str, out: str) -> None:
+    """Store the scaled KPI series (partitioned by release suffix) and their scaling statistics."""
+    s = scan_kpi_series(spark, root).withColumn("release", F.substring_index("series_id", "_", -1))
+    s.write.mode("overwrite").partitionBy("release").parquet(f"{out}/series")
+    kpi_scaling_stats(spark, root).write.mode("overwrite").parquet(f"{out}/scaling")

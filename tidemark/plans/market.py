@@ -86,6 +86,22 @@ def ingest_ticker_files(spark: SparkSession, root: str) -> DataFrame:
 
 INGEST_TICKER_FILES_SQL = BARS_SQL
 
+SKIPPED_BAR_FILES_SQL = r"""
+SELECT source_file, count(DISTINCT line_no) AS bad_lines, 'malformed bar_date or bar_time' AS reason
+FROM bar_rows
+WHERE NOT (coalesce(regexp_full_match(bar_date, '[0-9]{8}') AND try_strptime(bar_date, '%Y%m%d') IS NOT NULL, false)
+           AND coalesce(regexp_full_match(bar_time, '[0-9]{6}')
+                        AND try_cast(substr(bar_time, 1, 2) AS INT) < 24
+                        AND try_cast(substr(bar_time, 3, 2) AS INT) < 60
+                        AND try_cast(substr(bar_time, 5, 2) AS INT) < 60, false))
+GROUP BY source_file
+"""
+
+
+def skipped_bar_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files left out of the bar table, with the count of malformed lines and the reason."""
+    return barsrc.unreadable_files(read_table(spark, root, "bar_rows")).select("source_file", "bad_lines", "reason")
+
 AUDIT_SOURCE_FILES_SQL = r"""
 WITH landed AS (
   SELECT source_file, count(*) AS deliveries, max(byte_size) AS byte_size
@@ -598,3 +614,28 @@ SELECT split, ticker, bucket_start,
        ELSE pv_{c} + (nv_{c} - pv_{c}) * ((pos - pp_{c}) / (np_{c} - pp_{c})) END AS {c}''' for c in FEATURES)}
 FROM r
 """
+
+
+def write_prepared_panel(spark: SparkSession, root: str, out: str) -> None:
+    """Store the prepared panels partitioned by split, a manifest of tickers,
+    bounds and settings, and one wide close table per split (CSV, a column
+    per ticker)."""
+    panel_df = prepare_panel(spark, root).persist()
+    try:
+        panel_df.write.mode("overwrite").partitionBy("split").parquet(f"{out}/panel")
+        tickers = sorted(r.ticker for r in panel_df.select("ticker").distinct().collect())
+        settings = {
+            "tickers": tickers, "features": list(FEATURES), "frequency": "1 hour",
+            "session": [SESSION_START, SESSION_END], "closed_weekdays": ["Saturday"],
+            "train": [TRAIN_START, TRAIN_END, "end exclusive"], "test": [TEST_START, TEST_LAST, "end inclusive"],
+            "fill": "linear by row position, ends nearest, per split",
+        }
+        import json
+        spark.createDataFrame([(json.dumps(settings),)], "manifest string").coalesce(1) \
+            .write.mode("overwrite").text(f"{out}/manifest")
+        for name in ("train", "test"):
+            wide = panel.wide_export(panel_df.filter(F.col("split") == name), "bucket_start", "ticker", "close",
+                                     tickers)
+            wide.write.mode("overwrite").option("header", True).csv(f"{out}/close_{name}")
+    finally:
+        panel_df.unpersist()

@@ -70,27 +70,33 @@ def ingest_bars(raw: DataFrame, keep_line_no: bool = False) -> DataFrame:
 
 
 def dedupe_bars(rows: DataFrame, keep_line_no: bool = False) -> DataFrame:
-    """Collapse rows to one per ``(ticker, ts)``, keeping the largest ``line_no``."""
-    best = F.max_by(F.struct(*BAR_FIELDS), F.col("line_no"))
+    """Collapse rows to one per ``(ticker, ts)``, keeping the largest ``line_no``.
+
+    Rows sharing the largest ``line_no`` of a ``(ticker, ts)`` are copies of
+    one line, so each field can be taken by its own ``max_by``; fixed-width
+    buffers keep the aggregate a hash aggregate.
+    """
     out = (rows.groupBy("ticker", "ts")
-           .agg(best.alias("b"), F.max("line_no").alias("line_no"))
-           .select("ticker", "ts", *[F.col(f"b.{c}").alias(c) for c in BAR_FIELDS],
-                   F.to_date("ts").alias("bar_day"), "line_no"))
+           .agg(*[F.max_by(c, "line_no").alias(c) for c in BAR_FIELDS], F.max("line_no").alias("line_no"))
+           .select("ticker", "ts", *BAR_FIELDS, F.to_date("ts").alias("bar_day"), "line_no"))
     return out if keep_line_no else out.drop("line_no")
 
 
-def write_bar_table(bars: DataFrame, path: str) -> None:
+def write_bar_table(bars: DataFrame, path: str, files_per_day: int = 16) -> None:
     """Write the bar table partitioned by ``bar_day``.
 
     Only the days present in ``bars`` are replaced (dynamic partition
     overwrite), so a rerun or a restart after a failure rewrites the same
-    partitions with the same rows and never duplicates them.
+    partitions with the same rows and never duplicates them.  Each day is
+    spread over up to ``files_per_day`` writer tasks by a hash of the ticker,
+    so a busy day is never written by a single task.
     """
     spark = bars.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (bars.repartition("bar_day")
+        spread = F.pmod(F.xxhash64("ticker"), F.lit(files_per_day))
+        (bars.repartition("bar_day", spread).sortWithinPartitions("ticker", "ts")
          .write.mode("overwrite").partitionBy("bar_day").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
