@@ -86,3 +86,39 @@ def wide_export(long: DataFrame, ts: str, key: str, value: str,
     grouped = long.groupBy(ts)
     pivoted = grouped.pivot(key, list(keys)) if keys is not None else grouped.pivot(key)
     return pivoted.agg(F.first(value, ignorenulls=True)).orderBy(ts)
+
+
+def drop_incomplete_times(values: DataFrame, key: str, ts: str, value_cols: Sequence[str]) -> DataFrame:
+    """Keep only times at which every series has all ``value_cols`` present
+    (the long-form equivalent of dropping wide rows with any missing cell)."""
+    complete = F.lit(True)
+    for c in value_cols:
+        complete = complete & F.col(c).isNotNull()
+    n_series = values.agg(F.count_distinct(key).alias("_n"))
+    per_time = values.groupBy(ts).agg(F.count_if(complete).alias("_k"))
+    keep = with_scalars(per_time, n_series).filter(F.col("_k") == F.col("_n")).select(ts)
+    return values.join(keep, ts, "left_semi")
+
+
+def select_channels(columns: Sequence[str], univariate: bool, target: str | None = None):
+    """Target and covariate column names of a multivariate table.
+
+    The univariate target is ``target`` when given, else ``OT``, else
+    ``MT_001``, else the last column; multivariate mode uses every column.
+    Returns ``(covariates, targets)``.
+    """
+    cols = list(columns)
+    if not univariate:
+        return [], cols
+    chosen = target or next((c for c in ("OT", "ot", "MT_001") if c in cols), cols[-1])
+    return [c for c in cols if c != chosen], [chosen]
+
+
+def split_by_day_ratio(df: DataFrame, ts: str, ratio: float, out: str = "split") -> DataFrame:
+    """Train before day ``round(ratio * n_days)`` of the data's calendar span
+    (half-to-even rounding), test from it on."""
+    bounds = df.agg(F.min(F.to_date(ts)).alias("_a"), F.max(F.to_date(ts)).alias("_b"))
+    bounds = bounds.withColumn("_cut", F.date_add("_a", F.bround(
+        F.lit(ratio) * (F.datediff("_b", "_a") + 1)).cast("int")))
+    return with_scalars(df, bounds.select("_cut")).withColumn(
+        out, F.when(F.to_date(ts) < F.col("_cut"), "train").otherwise("test")).drop("_cut")

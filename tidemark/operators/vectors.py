@@ -109,3 +109,36 @@ def moving_max(df: DataFrame, series: str, pos: str, row_id: str, col: str,
         *[F.max(f"_n{k}").alias(f"_len{k}") for k in maxima])
     parts = [F.slice(f"_a{k}", 1, F.col(f"_len{k}")).alias(f"{out}_{k}") for k in maxima]
     return per_row.select(row_id, series, pos, *parts)
+
+
+def flatten_vectors(df: DataFrame, col: str, dims: int, prefix: str = "emb_") -> DataFrame:
+    """One column per vector element: ``emb_0 .. emb_{dims-1}`` (missing elements NULL)."""
+    keep = [c for c in df.columns if c != col]
+    return df.select(*keep, *[F.get(F.col(col), i).alias(f"{prefix}{i}") for i in range(dims)])
+
+
+def pad_array(col, target_len, side: str = "right") -> Column:
+    """Pad an array with NULLs to ``target_len`` (never truncates).
+
+    ``side``: ``right``, ``left`` or ``both`` (an odd extra goes right).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    total = F.greatest(F.lit(target_len) - F.size(c), F.lit(0))
+    if side == "right":
+        left, right = F.lit(0), total
+    elif side == "left":
+        left, right = total, F.lit(0)
+    else:
+        left = F.floor(total / 2).cast("int")
+        right = total - left
+    null = F.lit(None).cast("double")
+    return F.concat(F.array_repeat(null, left.cast("int")), c.cast("array<double>"),
+                    F.array_repeat(null, right.cast("int")))
+
+
+def one_hot(label, n_classes: int) -> Column:
+    """Indicator array per class ``0..n-1``; two classes give a single indicator of class 1."""
+    c = F.col(label) if isinstance(label, str) else label
+    if n_classes == 2:
+        return F.array((c == 1).cast("int"))
+    return F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda i: (c == i).cast("int"))

@@ -135,3 +135,11 @@ def past_window(col: str, w, length: int) -> Column:
 def row_position(w) -> Column:
     """0-based row position within the window partition."""
     return (F.row_number().over(w) - 1).cast("int")
+
+
+def price_level_error(df: DataFrame, key: str, order: str, true_ret: str, pred_ret: str, anchor: str):
+    """Compound true and predicted returns from each series' anchor price into
+    price paths; returns ``df`` with ``true_price`` and ``pred_price`` for a
+    metric to score (rows with a missing return stay missing)."""
+    a = compound_from_anchor(df, key, order, true_ret, anchor, "true_price")
+    return compound_from_anchor(a, key, order, pred_ret, anchor, "pred_price")
