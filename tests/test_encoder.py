@@ -80,7 +80,8 @@ def test_training_steps_lower_the_loss():
     first = []
     last = []
     for step in range(60):
-        loss, g = enc.crop_pair_step(params, cfg, x, np.random.default_rng(step), dropout=0.0)
+        loss, g = enc.crop_pair_step(params, cfg, x, np.random.default_rng(step), dropout=0.0,
+                                     dtype=np.float32 if step % 2 else np.float64)
         enc.adamw_step(params, g, state, lr=3e-3)
         (first if step < 10 else last if step >= 50 else []).append(loss)
     assert np.mean(last) < np.mean(first)
@@ -93,3 +94,38 @@ def test_causal_gap_is_l1_of_the_two_views():
     full = enc.encode_causal_windows(params, CFG, s, padding=5)
     hidden = enc.encode_causal_windows(params, CFG, s, padding=5, hide_last=True)
     assert np.allclose(enc.causal_gap(params, CFG, s, padding=5), np.abs(full - hidden).sum(axis=1))
+
+
+def test_encoding_from_a_later_position_matches_the_full_pass():
+    rng = np.random.default_rng(11)
+    params = enc.init_params(CFG, 6)
+    s = rng.normal(size=(30, 2))
+    s[4, 1] = np.nan
+    full = enc.encode_causal_windows(params, CFG, s, padding=6, batch=7)
+    assert np.allclose(enc.encode_causal_windows(params, CFG, s, padding=6, batch=7, first=9), full[9:])
+    gap = enc.causal_gap(params, CFG, s, padding=6, batch=4)
+    assert np.allclose(enc.causal_gap(params, CFG, s, padding=6, batch=4, first=13), gap[13:])
+
+
+def test_chunked_spark_encoding_matches_one_pass(spark):
+    from tidemark.operators import training
+
+    rng = np.random.default_rng(13)
+    params = enc.init_params(CFG, 8)
+    model = training.TrainedEncoder(CFG, params)
+    # Made-up series of different lengths, one with a missing step.
+    lengths = {"a": 23, "b": 5, "c": 17}
+    data = {k: rng.normal(size=(n, 2)) for k, n in lengths.items()}
+    data["c"][3, 0] = np.nan
+    rows = [(k, [[None if np.isnan(v) else float(v) for v in step] for step in m]) for k, m in data.items()]
+    series = spark.createDataFrame(rows, "k string, x array<array<double>>")
+    emb = training.encode_causal(series, "k", "x", model, padding=6, chunk=4).collect()
+    gap = training.causal_gap(series, "k", "x", model, padding=6, chunk=4).collect()
+    assert len(emb) == len(gap) == sum(lengths.values())
+    for k, m in data.items():
+        want = enc.encode_causal_windows(params, CFG, m, padding=6, dtype=np.float32)
+        got = np.array([r.embedding for r in sorted((r for r in emb if r.k == k), key=lambda r: r.pos)])
+        assert np.allclose(got, want, atol=1e-5)
+        want_gap = enc.causal_gap(params, CFG, m, padding=6, dtype=np.float32)
+        got_gap = np.array([r.err for r in sorted((r for r in gap if r.k == k), key=lambda r: r.pos)])
+        assert np.allclose(got_gap, want_gap, atol=1e-5)

@@ -134,9 +134,10 @@ def conv(x, w, b, d):
 
 
 def conv_backward(x, w, d, dy):
-    dw = np.stack([np.einsum("btc,bto->co", _shift(x, d), dy),
-                   np.einsum("btc,bto->co", x, dy),
-                   np.einsum("btc,bto->co", _shift(x, -d), dy)])
+    dy2 = dy.reshape(-1, dy.shape[-1])
+    dw = np.stack([_shift(x, d).reshape(-1, x.shape[-1]).T @ dy2,
+                   x.reshape(-1, x.shape[-1]).T @ dy2,
+                   _shift(x, -d).reshape(-1, x.shape[-1]).T @ dy2])
     db = dy.sum(axis=(0, 1))
     dx = dy @ w[1].T + _shift(dy @ w[0].T, -d) + _shift(dy @ w[2].T, d)
     return dx, dw, db
@@ -163,7 +164,7 @@ def forward(params, cfg: EncoderConfig, x: np.ndarray, mask: np.ndarray | None =
         h = c2 + res
     drop = None
     if dropout > 0 and rng is not None:
-        drop = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+        drop = ((rng.random(h.shape) >= dropout) / (1.0 - dropout)).astype(h.dtype)
         h = h * drop
     cache["drop"] = drop
     return (h, cache) if keep_cache else h
@@ -204,21 +205,20 @@ def _paired_softmax_loss(z: np.ndarray, half: int):
     Returns the loss and its gradient with respect to ``z``.
     """
     g_, n, _ = z.shape
-    sim = z @ np.transpose(z, (0, 2, 1))
     idx = np.arange(n)
-    sim_m = sim.copy()
-    sim_m[:, idx, idx] = -np.inf
-    mx = sim_m.max(axis=2, keepdims=True)
-    e = np.exp(sim_m - mx)
-    denom = e.sum(axis=2, keepdims=True)
-    logp = sim_m - mx - np.log(denom)
     pos = np.where(idx < half, idx + half, idx - half)
-    loss = -logp[:, idx, pos].mean()
-    grad_sim = e / denom
-    grad_sim[:, idx, pos] -= 1.0
-    grad_sim[:, idx, idx] = 0.0
-    grad_sim /= (g_ * n)
-    dz = (grad_sim + np.transpose(grad_sim, (0, 2, 1))) @ z
+    # One (G, n, n) buffer is reused for similarities, exponentials and the
+    # gradient: at n = 6000 each such array is ~290 MB.
+    s = z @ np.transpose(z, (0, 2, 1))
+    s[:, idx, idx] = -np.inf
+    s -= s.max(axis=2, keepdims=True)
+    s_pos = s[:, idx, pos]
+    np.exp(s, out=s)
+    denom = s.sum(axis=2, keepdims=True)
+    loss = -(s_pos - np.log(denom[..., 0])).mean()
+    s /= denom * (g_ * n)
+    s[:, idx, pos] -= 1.0 / (g_ * n)
+    dz = s @ z + np.transpose(s, (0, 2, 1)) @ z
     return float(loss), dz
 
 
@@ -250,7 +250,7 @@ def _pool2(z):
 
 def _unpool2(dp, arg, t_in):
     b, t, c = dp.shape
-    out = np.zeros((b, t_in, c))
+    out = np.zeros((b, t_in, c), dtype=dp.dtype)
     view = out[:, : 2 * t].reshape(b, t, 2, c)
     np.put_along_axis(view, arg[:, :, None, :], dp[:, :, None, :], axis=2)
     out[:, : 2 * t] = view.reshape(b, 2 * t, c)
@@ -314,8 +314,14 @@ def adamw_step(params, grads, state, lr=1e-3, betas=(0.9, 0.999), eps=1e-8, weig
 
 def crop_pair_step(params, cfg: EncoderConfig, x: np.ndarray, rng: np.random.Generator,
                    temporal_unit: int = 0, max_train_length: int | None = None, dropout: float = 0.1,
-                   mask_p: float = 0.5):
-    """Loss and gradients of one training batch of two overlapping crops."""
+                   mask_p: float = 0.5, dtype=np.float64):
+    """Loss and gradients of one training batch of two overlapping crops.
+
+    The step computes in ``dtype`` (``float32`` halves the memory of the
+    temporal loss's similarity matrices); gradients come back as float64.
+    """
+    work = {k: v.astype(dtype, copy=False) for k, v in params.items()}
+    x = x.astype(dtype, copy=False)
     if max_train_length is not None and x.shape[1] > max_train_length:
         off = rng.integers(x.shape[1] - max_train_length + 1)
         x = x[:, off:off + max_train_length]
@@ -330,17 +336,17 @@ def crop_pair_step(params, cfg: EncoderConfig, x: np.ndarray, rng: np.random.Gen
     v2 = np.stack([x[i, o + left:o + eright] for i, o in enumerate(offs)])
     m1 = rng.random(v1.shape[:2]) < mask_p
     m2 = rng.random(v2.shape[:2]) < mask_p
-    o1, c1 = forward(params, cfg, v1, m1, dropout, rng, keep_cache=True)
-    o2, c2 = forward(params, cfg, v2, m2, dropout, rng, keep_cache=True)
+    o1, c1 = forward(work, cfg, v1, m1, dropout, rng, keep_cache=True)
+    o2, c2 = forward(work, cfg, v2, m2, dropout, rng, keep_cache=True)
     z1, z2 = o1[:, -crop_l:], o2[:, :crop_l]
     loss, g1, g2 = hierarchical_loss(z1, z2, 0.5, temporal_unit)
     d1 = np.zeros_like(o1)
     d1[:, -crop_l:] = g1
     d2 = np.zeros_like(o2)
     d2[:, :crop_l] = g2
-    ga = backward(params, cfg, c1, d1)
-    gb = backward(params, cfg, c2, d2)
-    return loss, {k: ga[k] + gb[k] for k in ga}
+    ga = backward(work, cfg, c1, d1)
+    gb = backward(work, cfg, c2, d2)
+    return loss, {k: (ga[k] + gb[k]).astype(np.float64) for k in ga}
 
 
 def encode(params, cfg: EncoderConfig, x: np.ndarray, batch: int = 64) -> np.ndarray:
@@ -350,37 +356,44 @@ def encode(params, cfg: EncoderConfig, x: np.ndarray, batch: int = 64) -> np.nda
 
 
 def encode_causal_windows(params, cfg: EncoderConfig, series: np.ndarray, padding: int,
-                          hide_last: bool = False, batch: int = 256) -> np.ndarray:
+                          hide_last: bool = False, batch: int = 256, first: int = 0,
+                          dtype=np.float64) -> np.ndarray:
     """One embedding per timestamp from the window ``[t - padding, t]``.
 
     ``series`` is ``(T, F)``; positions before the start are missing.  With
     ``hide_last`` the current step is masked out (the anomaly score's view).
+    Only timestamps from ``first`` on are encoded (earlier rows are context),
+    so the result has ``T - first`` rows.  The network runs in ``dtype``.
     """
+    params = {k: v.astype(dtype, copy=False) for k, v in params.items()}
     t_len, f = series.shape
-    padded = np.concatenate([np.full((padding, f), np.nan), series], axis=0)
-    out = np.zeros((t_len, cfg.output_dims))
-    for s in range(0, t_len, batch):
+    padded = np.concatenate([np.full((padding, f), np.nan), series], axis=0).astype(dtype)
+    out = np.zeros((t_len - first, cfg.output_dims))
+    for s in range(first, t_len, batch):
         idx = np.arange(s, min(s + batch, t_len))
         wins = np.stack([padded[i:i + padding + 1] for i in idx])
         mask = np.ones(wins.shape[:2], dtype=bool)
         if hide_last:
             mask[:, -1] = False
-        out[idx] = forward(params, cfg, wins, mask)[:, -1]
+        out[idx - first] = forward(params, cfg, wins, mask)[:, -1]
     return out
 
 
-def causal_gap(params, cfg: EncoderConfig, series: np.ndarray, padding: int, batch: int = 256) -> np.ndarray:
-    """Per timestamp: L1 distance between the causal embeddings with and
-    without the current step (both computed on the same windows)."""
+def causal_gap(params, cfg: EncoderConfig, series: np.ndarray, padding: int, batch: int = 256,
+               first: int = 0, dtype=np.float64) -> np.ndarray:
+    """Per timestamp from ``first`` on: L1 distance between the causal
+    embeddings with and without the current step (both computed on the same
+    windows, in ``dtype``)."""
+    params = {k: v.astype(dtype, copy=False) for k, v in params.items()}
     t_len, f = series.shape
-    padded = np.concatenate([np.full((padding, f), np.nan), series], axis=0)
-    out = np.zeros(t_len)
-    for s in range(0, t_len, batch):
+    padded = np.concatenate([np.full((padding, f), np.nan), series], axis=0).astype(dtype)
+    out = np.zeros(t_len - first)
+    for s in range(first, t_len, batch):
         idx = np.arange(s, min(s + batch, t_len))
         wins = np.stack([padded[i:i + padding + 1] for i in idx])
         keep = np.ones(wins.shape[:2], dtype=bool)
         hide = keep.copy()
         hide[:, -1] = False
         both = forward(params, cfg, np.concatenate([wins, wins]), np.concatenate([keep, hide]))[:, -1]
-        out[idx] = np.abs(both[: len(idx)] - both[len(idx):]).sum(axis=1)
+        out[idx - first] = np.abs(both[: len(idx)] - both[len(idx):]).sum(axis=1)
     return out

@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 from . import encoder as enc
 
-CHUNK = 2048
+CHUNK = 512
+# Tasks run the network in single precision, as GPU training does; weights,
+# optimiser state and averaging stay in float64.
+TASK_DTYPE = np.float32
 
 
 def _to_bytes(*arrays: np.ndarray) -> bytes:
@@ -79,9 +82,13 @@ def fit(series: DataFrame, key: str, x_col: str, cfg: enc.EncoderConfig, n_iters
     """
     spark = series.sparkSession
     present = F.exists(x_col, lambda step: F.exists(step, lambda v: v.isNotNull() & ~F.isnan(v)))
-    data = series.select(key, x_col).filter(present)
-    stats = data.agg(F.count(F.lit(1)).alias("n"),
-                     F.sum(F.size(x_col) * F.size(F.col(x_col)[0])).alias("cells")).first()
+    # The input plan runs once: it is checkpointed to reliable storage (so a
+    # lost executor re-reads it instead of recomputing), then sharded and
+    # cached for the rounds.
+    checkpoint_root(spark)
+    source = series.select(key, x_col).filter(present).checkpoint(eager=True)
+    stats = source.agg(F.count(F.lit(1)).alias("n"),
+                       F.sum(F.size(x_col) * F.size(F.col(x_col)[0])).alias("cells")).first()
     n_series, cells = int(stats["n"] or 0), int(stats["cells"] or 0)
     if n_series == 0:
         raise ValueError("no series with observed values")
@@ -90,8 +97,8 @@ def fit(series: DataFrame, key: str, x_col: str, cfg: enc.EncoderConfig, n_iters
     if shards is None:
         par = spark.sparkContext.defaultParallelism
         shards = max(1, min(par, n_series // max(2 * batch_size, 1)))
-    checkpoint_root(spark)
-    data = data.repartition(shards, key).checkpoint(eager=True)
+    data = source.repartition(shards, key).persist()
+    data.count()
     rounds = max(1, min(rounds, n_iters))
     local_steps = max(1, math.ceil(n_iters / (rounds * shards)))
 
@@ -124,7 +131,8 @@ def fit(series: DataFrame, key: str, x_col: str, cfg: enc.EncoderConfig, n_iters
             for _ in range(local_steps):
                 pick = rng.choice(len(local), size=min(batch_size, len(local)), replace=False)
                 xb = _pad_batch([local[i] for i in pick])
-                loss, g = enc.crop_pair_step(prm, cfg, xb, rng, temporal_unit, max_train_length)
+                loss, g = enc.crop_pair_step(prm, cfg, xb, rng, temporal_unit, max_train_length,
+                                             dtype=TASK_DTYPE)
                 enc.adamw_step(prm, g, state, lr=lr)
                 total += loss
             out_m = np.concatenate([state["m_" + k].ravel() for k in names])
@@ -164,11 +172,11 @@ def encode_series(series: DataFrame, key: str, x_col: str, model: TrainedEncoder
     key_type = dict(series.dtypes)[key]
 
     def run(batches):
-        prm = enc.unflatten(_from_bytes(bc.value)[0], like)
+        prm = {k: v.astype(TASK_DTYPE) for k, v in enc.unflatten(_from_bytes(bc.value)[0], like).items()}
         for pdf in batches:
             keys, pos, embs = [], [], []
             for k, x in zip(pdf[key], pdf[x_col]):
-                mat = _series_matrix(x)[None]
+                mat = _series_matrix(x)[None].astype(TASK_DTYPE)
                 mk = None
                 if mask == "mask_last":
                     mk = np.ones(mat.shape[:2], dtype=bool)
@@ -187,10 +195,39 @@ def encode_series(series: DataFrame, key: str, x_col: str, model: TrainedEncoder
                 embs.extend(list(out.astype(np.float32)))
             yield pd.DataFrame({key: keys, "pos": pos, "embedding": embs})
 
-    out = series.select(key, x_col).mapInPandas(run, f"{key} {key_type}, pos int, embedding array<float>")
+    out = (series.select(key, x_col).repartition(_encode_partitions(spark), key)
+           .mapInPandas(run, f"{key} {key_type}, pos int, embedding array<float>"))
     return out.drop("pos") if pooling == "full_series" else out
 
 
+def _encode_partitions(spark) -> int:
+    """Partition count for encoding work: at least two per core, or the
+    shuffle partition count if larger."""
+    return max(2 * spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def _causal_chunks(series: DataFrame, key: str, x_col: str, padding: int, chunk: int) -> DataFrame:
+    """Cut every series into chunks of ``chunk`` positions ``(key, _start,
+    _from, _x)``, each carrying the ``padding`` positions before it as context,
+    and spread the chunks over the cluster.
+
+    The rows are small in bytes but expensive to encode, so they are hashed
+    into an explicit number of partitions; adaptive execution would otherwise
+    coalesce them into a handful of tasks.
+    """
+    n = F.size(x_col)
+    parts = _encode_partitions(series.sparkSession)
+    return (series.select(key, x_col)
+            .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
+            .withColumn("_start", F.col("_c") * chunk)
+            .withColumn("_from", F.greatest(F.col("_start") - padding, F.lit(0)))
+            .withColumn("_x", F.slice(x_col, F.col("_from") + 1,
+                                      F.least(F.col("_start") + chunk, n) - F.col("_from")))
+            .select(key, "_start", "_from", "_x")
+            .repartition(parts, key, "_start"))
+
+
 def encode_causal(series: DataFrame, key: str, x_col: str, model: TrainedEncoder, padding: int = 200,
                   hide_last: bool = False, chunk: int = CHUNK) -> DataFrame:
     """One embedding per timestamp from the causal window ``[t - padding, t]``.
@@ -203,14 +240,7 @@ def encode_causal(series: DataFrame, key: str, x_col: str, model: TrainedEncoder
     bc = spark.sparkContext.broadcast(_to_bytes(enc.flatten(model.params)))
     like = model.params
     key_type = dict(series.dtypes)[key]
-    n = F.size(x_col)
-    chunks = (series.select(key, x_col)
-              .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
-              .withColumn("_start", F.col("_c") * chunk)
-              .withColumn("_from", F.greatest(F.col("_start") - padding, F.lit(0)))
-              .withColumn("_x", F.slice(x_col, F.col("_from") + 1,
-                                        F.least(F.col("_start") + chunk, n) - F.col("_from")))
-              .select(key, "_start", "_from", "_x"))
+    chunks = _causal_chunks(series, key, x_col, padding, chunk)
 
     def run(batches):
         prm = enc.unflatten(_from_bytes(bc.value)[0], like)
@@ -219,8 +249,8 @@ def encode_causal(series: DataFrame, key: str, x_col: str, model: TrainedEncoder
             for k, start, frm, x in zip(pdf[key], pdf["_start"], pdf["_from"], pdf["_x"]):
                 mat = _series_matrix(x)
                 lead = start - frm
-                full = enc.encode_causal_windows(prm, cfg, mat, padding, hide_last)
-                body = full[lead:]
+                body = enc.encode_causal_windows(prm, cfg, mat, padding, hide_last, first=lead,
+                                                 dtype=TASK_DTYPE)
                 keys.extend([k] * len(body))
                 pos.extend(range(start, start + len(body)))
                 embs.extend(list(body.astype(np.float32)))
@@ -238,14 +268,7 @@ def causal_gap(series: DataFrame, key: str, x_col: str, model: TrainedEncoder, p
     bc = spark.sparkContext.broadcast(_to_bytes(enc.flatten(model.params)))
     like = model.params
     key_type = dict(series.dtypes)[key]
-    n = F.size(x_col)
-    chunks = (series.select(key, x_col)
-              .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
-              .withColumn("_start", F.col("_c") * chunk)
-              .withColumn("_from", F.greatest(F.col("_start") - padding, F.lit(0)))
-              .withColumn("_x", F.slice(x_col, F.col("_from") + 1,
-                                        F.least(F.col("_start") + chunk, n) - F.col("_from")))
-              .select(key, "_start", "_from", "_x"))
+    chunks = _causal_chunks(series, key, x_col, padding, chunk)
 
     def run(batches):
         prm = enc.unflatten(_from_bytes(bc.value)[0], like)
@@ -254,7 +277,7 @@ def causal_gap(series: DataFrame, key: str, x_col: str, model: TrainedEncoder, p
             for k, start, frm, x in zip(pdf[key], pdf["_start"], pdf["_from"], pdf["_x"]):
                 mat = _series_matrix(x)
                 lead = start - frm
-                gap = enc.causal_gap(prm, cfg, mat, padding)[lead:]
+                gap = enc.causal_gap(prm, cfg, mat, padding, first=lead, dtype=TASK_DTYPE)
                 keys.extend([k] * len(gap))
                 pos.extend(range(start, start + len(gap)))
                 errs.extend(gap.tolist())

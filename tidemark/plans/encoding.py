@@ -189,7 +189,7 @@ def evaluate_classification(spark: SparkSession, root: str, protocol: str = "svm
                          "key")
              .join(codes.select("dataset", "label_num", "code"), ["dataset", "label_num"], "left")
              .select("key", "dataset", "split", F.col("code").alias("label"),
-                     F.col("embedding").cast("array<double>").alias("z")))
+                     F.col("embedding").cast("array<double>").alias("z"))).persist()
     out = []
     for ds in [r.dataset for r in feats.select("dataset").distinct().collect()]:
         part = feats.filter(F.col("dataset") == ds)
@@ -213,7 +213,11 @@ def evaluate_classification(spark: SparkSession, root: str, protocol: str = "svm
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)
-    return res.select("dataset", "protocol", "accuracy", "macro_ap")
+    # The per-dataset results are small; materialise them before releasing the features.
+    result = spark.createDataFrame(res.select("dataset", "protocol", "accuracy", "macro_ap").collect(),
+                                   "dataset string, protocol string, accuracy double, macro_ap double")
+    feats.unpersist()
+    return result
 
 
 def macro_average_precision(scored: DataFrame, classes: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ def build_session(master: str = "local[*]", app: str = "tidemark",
 
     On a cluster, use the session the platform provides; the jobs only need
     AQE and a UTC session zone, which they set themselves where missing.
+    The encoder's NumPy kernels run in every Python worker at once, so BLAS
+    is held to one thread per worker (set the same two executor variables on
+    a cluster).
     """
     spark = (
         SparkSession.builder.master(master)
@@ -36,6 +39,8 @@ def build_session(master: str = "local[*]", app: str = "tidemark",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
