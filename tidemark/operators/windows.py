@@ -119,9 +119,22 @@ def shift(col: str, w, periods: int, fill=None) -> Column:
     return F.lead(col, -periods, fill).over(w)
 
 
+def _frame_values(col: str, frame) -> Column:
+    """Values of ``col`` over a window frame in order; wrapping each value in a
+    struct keeps NULLs, which ``collect_list`` would otherwise skip."""
+    return F.transform(F.collect_list(F.struct(F.col(col).alias("v"))).over(frame), lambda s: s["v"])
+
+
 def future_values(col: str, w, horizon: int) -> Column:
-    """Array of the next ``horizon`` values of ``col`` in window order, NULLs kept."""
-    return F.array(*[F.lead(col, i).over(w) for i in range(1, horizon + 1)])
+    """Array of the next ``horizon`` values of ``col`` in window order, NULLs
+    kept and NULL past the end of the series.
+
+    One bounded frame per row (rather than ``horizon`` separate ``lead``
+    expressions) keeps the plan small for long horizons.
+    """
+    vals = _frame_values(col, w.rowsBetween(1, horizon))
+    pad = F.array_repeat(F.lit(None), F.greatest(F.lit(horizon) - F.size(vals), F.lit(0)))
+    return F.concat(vals, pad)
 
 
 def past_window(col: str, w, length: int) -> Column:
@@ -129,7 +142,9 @@ def past_window(col: str, w, length: int) -> Column:
 
     Positions before the first row are NULL.
     """
-    return F.array(*[F.lag(col, i).over(w) for i in range(length, 0, -1)], F.col(col))
+    vals = _frame_values(col, w.rowsBetween(-length, Window.currentRow))
+    pad = F.array_repeat(F.lit(None), F.greatest(F.lit(length + 1) - F.size(vals), F.lit(0)))
+    return F.concat(pad, vals)
 
 
 def row_position(w) -> Column:

@@ -259,18 +259,26 @@ def evaluate_forecasting(spark: SparkSession, root: str, size: dict = COMPACT, s
     base = emb.join(s.select("station", "recorded_at", "ot"), ["station", "recorded_at"]).persist()
     try:
         for h in horizons:
-            tgt = loads.horizon_targets(base, "ot", h)
-            tgt = tgt.filter(F.forall("target", lambda v: v.isNotNull()))
-            train = tgt.filter((F.col("split") == "train") & (F.col("pos") >= padding))
-            valid = tgt.filter(F.col("split") == "valid")
-            test = tgt.filter(F.col("split") == "test").join(stats, "station")
-            if train.limit(1).count() == 0 or valid.limit(1).count() == 0 or test.limit(1).count() == 0:
-                continue
-            path = regression.ridge_path_arrays(train, valid, "embedding", "target", h)
-            best = min(path, key=lambda p: (p[1], path.index(p)))
-            _, score, w, b = best
-            m = regression.score_arrays(test, "embedding", "target", w, b, scale=("_m", "_s"))
-            rows.append((h, best[0], *m))
+            # Each horizon's targets feed several passes (moments, validation
+            # errors, test scores), so they are computed once and kept.
+            tgt = (loads.horizon_targets(base, "ot", h)
+                   .filter(F.forall("target", lambda v: v.isNotNull())).persist())
+            try:
+                is_train = (F.col("split") == "train") & (F.col("pos") >= padding)
+                n = tgt.agg(F.count_if(is_train).alias("train"), F.count_if(F.col("split") == "valid").alias("valid"),
+                            F.count_if(F.col("split") == "test").alias("test")).first()
+                if not (n["train"] and n["valid"] and n["test"]):
+                    continue
+                train = tgt.filter(is_train)
+                valid = tgt.filter(F.col("split") == "valid")
+                test = tgt.filter(F.col("split") == "test").join(stats, "station")
+                path = regression.ridge_path_arrays(train, valid, "embedding", "target", h)
+                best = min(path, key=lambda p: (p[1], path.index(p)))
+                _, score, w, b = best
+                m = regression.score_arrays(test, "embedding", "target", w, b, scale=("_m", "_s"))
+                rows.append((h, best[0], *m))
+            finally:
+                tgt.unpersist()
     finally:
         base.unpersist()
     return spark.createDataFrame(rows, "horizon int, alpha double, mse double, mae double, mse_raw double, "
