@@ -62,3 +62,14 @@ def test_encoder_jobs_run_small(spark):
     assert emb.count() == lines.agg(F.sum("n")).first()[0]
     metrics = encoding.detect_anomalies(spark, root, size=SMALL).first()
     assert 0.0 <= metrics.precision <= 1.0 and 0.0 <= metrics.recall <= 1.0
+
+
+def test_model_comparison_without_encoder_data_keeps_lag_models(spark):
+    # The odd tables leave no observed training values for the encoder: the
+    # job must still finish, leaving out the embedding-based sets (the lag
+    # set is reported only where both of its splits have rows).
+    from tidemark.plans import market_models
+
+    df = market_models.compare_models(spark, data_dir("odd"))
+    assert df.columns == ["model", "feature_set", "mape", "n_test"]
+    assert all(r.feature_set == "lags" for r in df.collect())

@@ -35,6 +35,10 @@ CHUNK = 512
 TASK_DTYPE = np.float32
 
 
+class NoTrainingData(ValueError):
+    """Raised by ``fit`` when no series has an observed value."""
+
+
 def _to_bytes(*arrays: np.ndarray) -> bytes:
     buf = io.BytesIO()
     np.savez(buf, *arrays)
@@ -91,7 +95,7 @@ def fit(series: DataFrame, key: str, x_col: str, cfg: enc.EncoderConfig, n_iters
                        F.sum(F.size(x_col) * F.size(F.col(x_col)[0])).alias("cells")).first()
     n_series, cells = int(stats["n"] or 0), int(stats["cells"] or 0)
     if n_series == 0:
-        raise ValueError("no series with observed values")
+        raise NoTrainingData("no series with observed values")
     if n_iters is None:
         n_iters = 200 if cells <= 100000 else 600
     if shards is None:
