@@ -73,3 +73,17 @@ def test_model_comparison_without_encoder_data_keeps_lag_models(spark):
     df = market_models.compare_models(spark, data_dir("odd"))
     assert df.columns == ["model", "feature_set", "mape", "n_test"]
     assert all(r.feature_set == "lags" for r in df.collect())
+
+
+def test_boosted_regression_without_training_rows_keeps_test_rows(spark):
+    # In the odd tables the training split of the lag set is empty.
+    from tidemark.plans import market_models
+
+    data = market_models._feature_sets(spark, data_dir("odd"), with_embeddings=False)["lags"]
+    n_test = data.filter("split = 'test'").count()
+    out = market_models.boosted_regression(spark, data_dir("odd"))
+    assert out.columns == ["ticker", "bucket_start", "actual", "prediction"]
+    rows = out.collect()
+    assert len(rows) == n_test
+    if data.filter("split = 'train'").count() == 0:
+        assert all(r.prediction is None for r in rows)
