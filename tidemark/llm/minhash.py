@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tidemark.llm.words import shingle_hashes, word_blocks
 
@@ -44,31 +44,35 @@ def lane_minima(texts: pa.Array, lanes: int = LANES, width: int = WIDTH) -> np.n
     return out
 
 
-def fingerprint_column(text, lanes: int = LANES, width: int = WIDTH):
-    """Column expression for the fingerprint: one byte (the lowest of its minimum) per lane.
+def fingerprints(texts: pa.Array, lanes: int = LANES, width: int = WIDTH) -> pa.Array:
+    """The fingerprint of every text: one byte (the lowest of its minimum) per lane.
 
     Equal texts have equal fingerprints.  Words are separated by ASCII white
     space and compared without case (A-Z).  NULL counts as empty; all texts
     without words share one fingerprint.
     """
+    lows = np.ascontiguousarray(lane_minima(texts, lanes, width).astype(np.uint8))
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(lanes), len(texts), [None, pa.py_buffer(lows)]).cast(pa.binary())
 
-    @F.arrow_udf("binary")
-    def minhash(column: pa.Array) -> pa.Array:
-        lows = np.ascontiguousarray(lane_minima(column, lanes, width).astype(np.uint8))
-        return pa.FixedSizeBinaryArray.from_buffers(
-            pa.binary(lanes), len(column), [None, pa.py_buffer(lows)]).cast(pa.binary())
 
-    return minhash(text)
-
-
-@F.arrow_udf(DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Estimated Jaccard similarity of two fingerprint columns, from 0 to 1 (NULL if either is)."""
-    both = pa.compute.and_(a.is_valid(), b.is_valid()).to_numpy(zero_copy_only=False)
+    """Estimated Jaccard similarity of paired fingerprints, from 0 to 1 (NULL if either is)."""
+    both = pa.compute.and_(a.is_valid(), b.is_valid())
+    known = both.to_numpy(zero_copy_only=False)
     out = np.zeros(len(a))
-    if both.any():
-        keep = pa.array(both)
-        x, y = (np.frombuffer(b"".join(c.filter(keep).to_pylist()), np.uint8).reshape(int(both.sum()), -1) for c in (a, b))
+    if known.any():
+        x, y = (np.frombuffer(b"".join(c.filter(both).to_pylist()), np.uint8).reshape(int(known.sum()), -1) for c in (a, b))
         chance = 1 / 256  # unequal minima share their lowest byte this often
-        out[both] = np.clip(((x == y).mean(axis=1) - chance) / (1 - chance), 0, 1)
-    return pa.array(out, pa.float64(), mask=~both)
+        out[known] = np.clip(((x == y).mean(axis=1) - chance) / (1 - chance), 0, 1)
+    return pa.array(out, pa.float64(), mask=~known)
+
+
+def fingerprint_column(text, lanes: int = LANES, width: int = WIDTH):
+    """Column expression for the fingerprints of a text column."""
+
+    @F.arrow_udf("binary")
+    def minhash(column: pa.Array) -> pa.Array:
+        return fingerprints(column, lanes, width)
+
+    return minhash(text)
