@@ -17,51 +17,73 @@ from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
 
-BUCKETS = 1 << 16
-SMOOTHING = 0.1
+CERTAIN = 5.0  # standard deviations by which a word must differ in a domain to count
+TELLING = 2.0  # factor by which it must be more or less frequent there
+COMMON = 0.02  # share of a domain's texts that must have it, or would by chance
 
 
 def _words(text) -> Column:
-    """Bucket of every word of a text, in lower case and without punctuation."""
-    return F.explode(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"))
+    """Words and punctuation runs of a text, in lower case."""
+    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+|(?<=[\p{L}\p{N}])(?=\p{Punct})|(?<=\p{Punct})(?=[\p{L}\p{N}])")
+    return F.filter(parts, lambda w: w != "")
 
 
-def _word_counts(docs: DataFrame, *keys: str) -> DataFrame:
-    words = docs.select(*keys, _words(F.col("text")).alias("word")).where("word <> ''")
-    return words.select(*keys, F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket"))
+def _each(words) -> Column:
+    """One row for each different word."""
+    return F.explode(F.array_distinct(words))
 
 
 def domain_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], sample_rows: int = 20_000) -> tuple[DataFrame, list[float]]:
-    """Log-likelihood of each word bucket per domain, and the log-priors.
+    """Log-odds that a word speaks for each domain, and those of a text with no such word.
 
     ``labelled`` has ``doc_id`` and ``domain``.  At most ``sample_rows`` labelled
-    documents are counted, those of the smallest id hash.
+    documents are counted, those of the smallest id hash, and each distinct text
+    once.  A word weighs something only where the number of texts with it is
+    far from what chance gives and it isn't rare in the domain; else thousands
+    of rare words, those of one copied text or those of the domain's main language would
+    outvote the few that matter.
     """
     chosen = (labelled.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("domain").alias("domain"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    rows = {r["domain"]: r["n"] for r in chosen.groupBy("domain").agg(F.count("*").alias("n")).collect()}
-    total = sum(rows.values()) + len(domains)
-    priors = [log((rows.get(d, 0) + 1) / total) for d in domains]
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
-    counts = (_word_counts(sample, "domain").groupBy("bucket")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
+              .groupBy(F.xxhash64("text").alias("row")).agg(F.min("domain").alias("domain"), F.first(_words(F.col("text"))).alias("words")))
+    texts = {r["domain"]: r["n"] for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    sizes = [texts.get(d, 0) for d in domains]
+    priors = [log((n + 1) / (sum(sizes) + len(sizes))) for n in sizes]
+    counts = (sample.select("domain", _each(F.col("words")).alias("word")).groupBy(F.xxhash64("word").alias("word"))
               .agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"c{k}") for k, d in enumerate(domains)]))
-    sums = counts.agg(*[F.coalesce(F.sum(f"c{k}"), F.lit(0)).alias(f"s{k}") for k in range(len(domains))]).first()
-    weights = [F.log((F.col(f"c{k}") + SMOOTHING) / F.lit(float(sums[k] + SMOOTHING * BUCKETS))).alias(f"w{k}") for k in range(len(domains))]
-    return counts.select("bucket", *weights), priors
+    seen = sum((F.col(f"c{k}") for k in range(len(domains))), F.lit(0))
+    present, absent = [], []
+    for k, n in enumerate(sizes):
+        count, expected = F.col(f"c{k}"), seen * F.lit(n / max(1, sum(sizes)))
+        odds = F.log((count + 0.5) / (expected + 0.5))
+        telling = ((F.abs(count - expected) >= CERTAIN * F.sqrt(F.greatest(expected, F.lit(1.0))))
+                   & (F.greatest(count, expected) >= COMMON * n) & (F.abs(odds) >= log(TELLING)))
+        missing = F.when(telling & (odds > 0), F.log((n + 1 - count) / (n + 1 - expected))).otherwise(0.0)
+        absent.append(missing.alias(f"a{k}"))
+        present.append((F.when(telling, odds).otherwise(0.0) - missing).alias(f"w{k}"))
+    path = scratch_path(docs.sparkSession, "domain-words")
+    (counts.select("word", *present, *absent).where(" or ".join(f"w{k} <> 0" for k in range(len(domains))))
+     .write.parquet(path))
+    weights = docs.sparkSession.read.parquet(path)
+    without = weights.agg(*[F.coalesce(F.sum(f"a{k}"), F.lit(0.0)) for k in range(len(domains))]).first()
+    return weights.drop(*[f"a{k}" for k in range(len(domains))]), [p + a for p, a in zip(priors, without)]
 
 
 def domain_posteriors(docs: DataFrame, weights: DataFrame, priors: list[float]) -> DataFrame:
     """``row`` (a hash of id and text), ``n_tokens`` (words) and ``p0``, ``p1``, ... per distinct document.
 
-    Bucket weights are at most ``BUCKETS`` rows, which bounds their broadcast.
-    Words that no labelled text has say nothing.
+    The weights are few, whatever the size of the corpus: a domain has at most
+    ``1 / COMMON`` times as many common words as its average text has words.
+    That bounds their broadcast.
     """
     n = len(priors)
-    keyed = docs.select(row_key().alias("row"), "text").where("text is not null")
-    found = _word_counts(keyed, "row").join(F.broadcast(weights), "bucket", "left")
+    split = docs.where("text is not null").select(row_key().alias("row"), _words(F.col("text")).alias("words"))
+    found = (split.select("row", F.size("words").alias("size"), _each(F.col("words")).alias("word"))
+             .select("row", "size", F.xxhash64("word").alias("word")).join(F.broadcast(weights), "word", "left"))
     sums = found.groupBy("row").agg(
-        F.count("*").alias("n_tokens"), *[F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"z{k}") for k in range(n)])
+        F.max("size").cast("long").alias("n_tokens"), *[F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"z{k}") for k in range(n)])
     scores = [F.col(f"z{k}") + F.lit(priors[k]) for k in range(n)]
     top = F.greatest(*scores) if n > 1 else scores[0]
     odds = [F.exp(s - top) for s in scores]
