@@ -47,3 +47,13 @@ def test_restart_neither_loses_nor_double_counts(spark):
     # Means are summed across micro-batches in another order: compare to 7 digits.
     n = assert_same(got, duck(path), kpi_hourly.STREAM_KPI_HOURLY_SQL, digits=7)
     assert n > 0
+
+
+def test_very_late_points_count(spark):
+    work = tempfile.mkdtemp(prefix="kpi-late-")
+    day = 86_400
+    for k, ts in enumerate((100 * day, 100 * day + 60, 2 * day)):  # the last one is months late
+        row = spark.sql(f"select 'a' kpi_id, {ts}L ts, 1.0D value, 0 label, 'train' release, timestamp_ntz '2025-01-01 00:00:00' ingested_at")
+        row.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        kpi_hourly.start_stream(spark, f"{work}/in", f"{work}/sink", f"{work}/ckpt").awaitTermination()
+    assert sorted(r["n"] for r in kpi_hourly.current_table(spark, f"{work}/sink").collect()) == [1, 2]

@@ -36,7 +36,7 @@ def session_filter(df: DataFrame, ts: str = "ts", start: str = "17:30:00",
 
 def bucket_start(ts: str, freq: str = "1 hour") -> Column:
     """Left-closed bucket label of ``ts`` for a fixed-width frequency."""
-    unit = {"1 hour": "hour", "1 day": "day", "1 minute": "minute"}.get(freq)
+    unit = {"1 hour": "hour", "1 day": "day", "1 minute": "minute", "1 week": "week"}.get(freq)
     if unit:
         return F.date_trunc(unit, F.col(ts))
     return F.window(F.col(ts), freq).start

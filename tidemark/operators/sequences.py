@@ -96,7 +96,7 @@ def keep_masks(df: DataFrame, series: Sequence[str], group_len: str, seed: int,
     series = list(series)
     present = F.col(value).isNotNull()
     binom = seeded_hash(seed, *series, F.col(pos)) < F.lit(int(p * 2 ** 62))
-    span = F.greatest(F.floor(F.col(group_len) * span_share), F.lit(0)).cast("long")
+    span = F.greatest(F.floor(F.col(group_len) * span_share), F.lit(1)).cast("long")
     starts = F.transform(F.sequence(F.lit(0), F.lit(n_spans - 1)),
                          lambda i: F.pmod(seeded_hash(seed + 1, *series, i), F.col(group_len) - span + 1))
     hidden = F.exists(starts, lambda s: (F.col(pos) >= s) & (F.col(pos) < s + span))

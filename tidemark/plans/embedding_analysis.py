@@ -302,12 +302,12 @@ def to_array(col: str):
 
 
 def cluster_report(df: DataFrame, vec_col: str, key_col: str, ts_col: str, k: int = 12,
-                   seed: int = SEED, top_n: int = 3) -> DataFrame:
+                   seed: int = SEED, top_n: int | None = None) -> DataFrame:
     """K-means on standardised vectors and one profile row per cluster.
 
     ``df`` holds one vector per series key and timestamp (for example a
-    ticker and an hour).  Per cluster: its size, the ``top_n`` most frequent
-    keys, the share of each weekday (Monday first) and of each week of the
+    ticker and an hour).  Per cluster: its size, its keys with their
+    counts, most frequent first (only ``top_n`` of them if given), the share of each weekday (Monday first) and of each week of the
     month, and its even- and odd-day counts (even: Tuesday, Thursday,
     Saturday).
     """
@@ -323,7 +323,7 @@ def cluster_report(df: DataFrame, vec_col: str, key_col: str, ts_col: str, k: in
     from pyspark.sql import Window
     per_key = staged.groupBy("cluster", key_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("cluster").orderBy(F.col("_n").desc(), F.col(key_col))
-    top = (per_key.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_n)
+    top = (per_key.withColumn("_r", F.row_number().over(w)).filter(F.lit(True) if top_n is None else F.col("_r") <= top_n)
            .groupBy("cluster").agg(F.transform(F.array_sort(F.collect_list(F.struct("_r", key_col, "_n"))),
                                                lambda s: F.struct(s[key_col].alias("key"), s["_n"].alias("n")))
                                    .alias("top_keys")))

@@ -268,6 +268,7 @@ def evaluate_forecasting(spark: SparkSession, root: str, size: dict = COMPACT, s
                 n = tgt.agg(F.count_if(is_train).alias("train"), F.count_if(F.col("split") == "valid").alias("valid"),
                             F.count_if(F.col("split") == "test").alias("test")).first()
                 if not (n["train"] and n["valid"] and n["test"]):
+                    rows.append((h, None, None, None, None, None))  # a split is too short for this horizon
                     continue
                 train = tgt.filter(is_train)
                 valid = tgt.filter(F.col("split") == "valid")

@@ -51,13 +51,16 @@ def build_session(master: str = "local[*]", app: str = "tidemark",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset (a
-    local run) does it fall back to a fresh folder under the system temp dir,
-    and it registers that folder with the context so ``checkpoint()`` works.
+    Reads ``spark.checkpoint.dir`` from the session.  Only a
+    local run may leave it unset: it gets a fresh folder under the system temp
+    dir, registered with the context so that ``checkpoint()`` works.  On a
+    cluster executors couldn't share such a folder, so there it is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = os.path.join("/tmp", f"tidemark-ckpt-{uuid.uuid4().hex[:12]}")
     if not spark.sparkContext.getCheckpointDir():

@@ -96,7 +96,7 @@ def write_bar_table(bars: DataFrame, path: str, files_per_day: int = 16) -> None
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         spread = F.pmod(F.xxhash64("ticker"), F.lit(files_per_day))
-        (bars.repartition("bar_day", spread).sortWithinPartitions("ticker", "ts")
+        (bars.repartition("bar_day", spread).sortWithinPartitions("bar_day", "ticker", "ts")
          .write.mode("overwrite").partitionBy("bar_day").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)

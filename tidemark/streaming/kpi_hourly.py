@@ -1,12 +1,10 @@
 """Hourly per-KPI counts and means maintained from a stream of points.
 
-Points arrive in ingestion order; most within seconds, a few up to two days
-late.  The aggregate is keyed by ``(kpi_id, hour of ts)`` with a watermark on
-event time wide enough for the latest arrivals, so late points still update
-their bucket.  Each micro-batch's changed buckets (update mode) are written
-idempotently by batch id, and the current table is the latest version of
-every bucket.  The checkpoint holds source offsets and aggregation state, so
-a restart neither loses nor double-counts points.
+Every micro-batch stores the counts and sums of its own points by ``(kpi_id,
+hour of ts)`` under its batch id, and reading the table adds them up.  No state
+is kept between batches and no watermark is needed, so a point counts however
+late it comes.  A replayed batch overwrites its own partition, so a restart
+neither loses nor double-counts points.
 """
 
 from __future__ import annotations
@@ -17,18 +15,12 @@ from pyspark.sql import functions as F
 from ..session import pin_utc, scratch_path
 from ..sources.tables import SCHEMAS, table_path
 
-LATENESS = "50 hours"   # latest arrival is 48 hours after its timestamp
 
-
-def hourly_updates(points: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming aggregate of points into (kpi_id, hour) buckets."""
-    return (points
-            .withColumn("event_at", F.timestamp_seconds("ts"))
-            .withWatermark("event_at", lateness)
-            .groupBy("kpi_id", F.window("event_at", "1 hour").alias("w"))
+def hourly_parts(points: DataFrame) -> DataFrame:
+    """Counts and value sums of the given points per (kpi_id, hour) bucket."""
+    return (points.groupBy("kpi_id", F.date_trunc("hour", F.timestamp_seconds("ts")).alias("bucket_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n_label"),
-                 F.avg("value").alias("mean_value"))
-            .select("kpi_id", F.col("w.start").alias("bucket_start"), "n", "n_label", "mean_value"))
+                 F.count("value").alias("n_value"), F.sum("value").alias("sum_value")))
 
 
 def start_stream(spark: SparkSession, source_dir: str, sink_path: str, checkpoint_path: str,
@@ -39,7 +31,7 @@ def start_stream(spark: SparkSession, source_dir: str, sink_path: str, checkpoin
     ``source_dir`` may also be a glob of files, with ``base_path`` naming the
     folder that holds them.
 
-    Every micro-batch appends its updated buckets under ``batch_id=N`` of the
+    Every micro-batch writes the parts of its own points under ``batch_id=N`` of the
     sink, overwriting that one partition if the batch is replayed.
     """
     pin_utc(spark)
@@ -49,25 +41,23 @@ def start_stream(spark: SparkSession, source_dir: str, sink_path: str, checkpoin
     if base_path:
         reader = reader.option("basePath", base_path)
     points = reader.parquet(source_dir)
-    updates = hourly_updates(points)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
+        (hourly_parts(batch).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(sink_path))
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = (points.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_table(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The latest emitted version of every bucket."""
-    updates = spark.read.parquet(sink_path)
-    latest = F.max_by(F.struct("n", "n_label", "mean_value"), "batch_id")
-    return (updates.groupBy("kpi_id", "bucket_start").agg(latest.alias("b"))
-            .select("kpi_id", "bucket_start", "b.n", "b.n_label", "b.mean_value"))
+    """Every bucket, summed over the batches that had points of it."""
+    return (spark.read.parquet(sink_path).groupBy("kpi_id", "bucket_start")
+            .agg(F.sum("n").alias("n"), F.sum("n_label").alias("n_label"),
+                 F.try_divide(F.sum("sum_value"), F.sum("n_value")).alias("mean_value")))
 
 
 def stream_kpi_hourly(spark: SparkSession, root: str) -> DataFrame:
