@@ -87,7 +87,7 @@ RULES = [
 KEYWORDS = ["license", "permission", "redistribution", "rights", "warranty", "mpl", "copyright", "public domain"]
 
 #: White space after an end mark (not after a single letter or digit, as in "v. 2.0" or "1. Source").
-END_MARK = r"(?<=[.!?])(?<!\b\w\.)\s+"
+END_MARK = r"(?<=[.!?])(?<!\s\w\.)\s+"
 
 
 def _normalised(sentence):
