@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from tidemark.operators import contrastive
 from tidemark.operators import encoder as enc
 
 CFG = enc.EncoderConfig(input_dims=2, output_dims=4, hidden_dims=3, depth=2)
@@ -41,21 +42,61 @@ def test_network_gradients_match_finite_differences():
             assert grads[name][idx] == pytest.approx(_numeric(value, p, idx), rel=1e-4, abs=1e-6)
 
 
-def test_loss_gradients_match_finite_differences():
+@pytest.mark.parametrize("strip", [1, 1 << 22])
+def test_loss_gradients_match_finite_differences(monkeypatch, strip):
+    monkeypatch.setattr(contrastive, "STRIP_CELLS", strip)
     rng = np.random.default_rng(3)
-    z1 = rng.normal(size=(3, 5, 4))
-    z2 = rng.normal(size=(3, 5, 4))
-    _, g1, g2 = enc.hierarchical_loss(z1, z2)
-    for arr, g in [(z1, g1), (z2, g2)]:
-        for flat in rng.choice(arr.size, size=8, replace=False):
-            idx = np.unravel_index(flat, arr.shape)
-            num = _numeric(lambda: enc.hierarchical_loss(z1, z2)[0], arr, idx)
-            assert g[idx] == pytest.approx(num, rel=1e-4, abs=1e-7)
+    views = rng.normal(size=(2, 3, 5, 4))
+    present = np.ones((3, 5), bool)
+    present[1, 3:] = present[2, 0] = False
+    for here in (None, present):
+        _, grad = contrastive.view_loss(views, here)
+        for flat in rng.choice(views.size, size=20, replace=False):
+            idx = np.unravel_index(flat, views.shape)
+            num = _numeric(lambda: contrastive.view_loss(views, here)[0], views, idx)
+            assert grad[idx] == pytest.approx(num, rel=1e-4, abs=1e-7)
 
 
 def test_loss_worked_example():
-    z = np.zeros((2, 2, 3))
-    assert enc.hierarchical_loss(z, z)[0] == pytest.approx(0.75 * math.log(3))
+    assert contrastive.view_loss(np.zeros((2, 2, 2, 3)))[0] == pytest.approx(0.75 * math.log(3))
+
+
+def test_loss_equals_the_formula_written_out():
+    rng = np.random.default_rng(4)
+    views = rng.normal(size=(2, 3, 6, 2))
+
+    def term(vectors, partner):
+        logits = vectors @ vectors.T
+        np.fill_diagonal(logits, -np.inf)
+        return np.mean([np.log(np.exp(row).sum()) - row[partner(i)] for i, row in enumerate(logits)])
+
+    want, levels = 0.0, 0
+    z = views
+    while z.shape[2]:
+        _, b, t, _ = z.shape
+        want += 0.5 * np.mean([term(z[:, :, k].reshape(2 * b, -1), lambda i: (i + b) % (2 * b)) for k in range(t)])
+        want += 0.5 * np.mean([term(z[:, k].reshape(2 * t, -1), lambda i: (i + t) % (2 * t)) for k in range(b)])
+        levels += 1
+        z = z[:, :, :t // 2 * 2].reshape(2, b, t // 2, 2, 2).max(axis=3)
+    assert contrastive.view_loss(views)[0] == pytest.approx(want / levels)
+
+
+def test_missing_steps_change_nothing_for_the_others():
+    rng = np.random.default_rng(6)
+    views = rng.normal(size=(2, 3, 4, 2))
+    longer = np.concatenate([views, rng.normal(size=(2, 1, 4, 2))], axis=1)
+    present = np.ones((4, 4), bool)
+    present[3] = False
+    assert contrastive.view_loss(longer, present)[0] == pytest.approx(contrastive.view_loss(views)[0])
+
+
+def test_views_overlap_within_the_series():
+    rng = np.random.default_rng(8)
+    for length in (1, 2, 3, 17):
+        for _ in range(50):
+            starts, lead, overlap, tail = contrastive.draw_views(length, 4, rng)
+            assert overlap >= min(2, length) and min(lead, tail, starts.min()) >= 0
+            assert starts.max() + lead + overlap + tail <= length
 
 
 def test_causal_windows_ignore_the_future():
@@ -80,8 +121,8 @@ def test_training_steps_lower_the_loss():
     first = []
     last = []
     for step in range(60):
-        loss, g = enc.crop_pair_step(params, cfg, x, np.random.default_rng(step), dropout=0.0,
-                                     dtype=np.float32 if step % 2 else np.float64)
+        loss, g = contrastive.training_gradients(params, cfg, x, np.random.default_rng(step), dropout=0.0,
+                                                 dtype=np.float32 if step % 2 else np.float64)
         enc.adamw_step(params, g, state, lr=3e-3)
         (first if step < 10 else last if step >= 50 else []).append(loss)
     assert np.mean(last) < np.mean(first)

@@ -27,6 +27,13 @@ def test_job_matches_sql(spark, name, job, sql, scale):
     assert n > 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("longest", [loads.SECTION, 70])
+def test_training_set_matches_sql(spark, scale, longest):
+    path = data_dir(scale)
+    assert assert_same(loads.prepare_load_training_set(spark, path, longest), duck(path), loads.training_set_sql(longest)) > 0
+
+
 def test_linear_regression_matches_lstsq(spark):
     path = data_dir("sf0.01")
     rows = duck(path).execute(

@@ -11,10 +11,7 @@ embedding per timestamp ``(B, T, D)``:
   skip path;
 * dropout on the output in training.
 
-Training pairs two overlapping crops of each series and minimises the
-hierarchical contrastive loss: instance (other series at the same time are
-negatives) and temporal (other times of the same series are negatives)
-terms, averaged over levels of max-pooling by two.
+``operators.contrastive`` holds the objective that it is trained for.
 
 These kernels run inside Spark tasks (see ``plans.encoding``): Spark shards
 the series, the tasks run the steps, and only weights cross the network.
@@ -195,105 +192,6 @@ def backward(params, cfg: EncoderConfig, cache, dout: np.ndarray) -> dict[str, n
     return g
 
 
-# ---------------------------------------------------------------- contrastive loss
-
-def _paired_softmax_loss(z: np.ndarray, half: int):
-    """Mean over groups and rows of -log softmax of the positive.
-
-    ``z`` is ``(G, 2 * half, C)``: in each group, row ``r`` pairs with
-    ``r + half`` (or ``r - half``); candidates are all other rows.
-    Returns the loss and its gradient with respect to ``z``.
-    """
-    g_, n, _ = z.shape
-    idx = np.arange(n)
-    pos = np.where(idx < half, idx + half, idx - half)
-    # One (G, n, n) buffer is reused for similarities, exponentials and the
-    # gradient: at n = 6000 each such array is ~290 MB.
-    s = z @ np.transpose(z, (0, 2, 1))
-    s[:, idx, idx] = -np.inf
-    s -= s.max(axis=2, keepdims=True)
-    s_pos = s[:, idx, pos]
-    np.exp(s, out=s)
-    denom = s.sum(axis=2, keepdims=True)
-    loss = -(s_pos - np.log(denom[..., 0])).mean()
-    s /= denom * (g_ * n)
-    s[:, idx, pos] -= 1.0 / (g_ * n)
-    dz = s @ z + np.transpose(s, (0, 2, 1)) @ z
-    return float(loss), dz
-
-
-def instance_loss(z1, z2):
-    b, t, _ = z1.shape
-    if b == 1:
-        return 0.0, np.zeros_like(z1), np.zeros_like(z2)
-    z = np.transpose(np.concatenate([z1, z2], axis=0), (1, 0, 2))   # (T, 2B, C)
-    loss, dz = _paired_softmax_loss(z, b)
-    dz = np.transpose(dz, (1, 0, 2))
-    return loss, dz[:b], dz[b:]
-
-
-def temporal_loss(z1, z2):
-    b, t, _ = z1.shape
-    if t == 1:
-        return 0.0, np.zeros_like(z1), np.zeros_like(z2)
-    z = np.concatenate([z1, z2], axis=1)                              # (B, 2T, C)
-    loss, dz = _paired_softmax_loss(z, t)
-    return loss, dz[:, :t], dz[:, t:]
-
-
-def _pool2(z):
-    t = z.shape[1] // 2
-    pairs = z[:, : 2 * t].reshape(z.shape[0], t, 2, z.shape[2])
-    arg = pairs.argmax(axis=2)
-    return pairs.max(axis=2), arg
-
-
-def _unpool2(dp, arg, t_in):
-    b, t, c = dp.shape
-    out = np.zeros((b, t_in, c), dtype=dp.dtype)
-    view = out[:, : 2 * t].reshape(b, t, 2, c)
-    np.put_along_axis(view, arg[:, :, None, :], dp[:, :, None, :], axis=2)
-    out[:, : 2 * t] = view.reshape(b, 2 * t, c)
-    return out
-
-
-def hierarchical_loss(z1, z2, alpha: float = 0.5, temporal_unit: int = 0):
-    """Hierarchical contrastive loss and its gradients with respect to both views."""
-    levels = []
-    loss, d = 0.0, 0
-    a, b = z1, z2
-    grads = []
-    while a.shape[1] > 1:
-        la, g1a, g2a = instance_loss(a, b) if alpha != 0 else (0.0, 0 * a, 0 * b)
-        g1, g2 = alpha * g1a, alpha * g2a
-        lv = alpha * la
-        if d >= temporal_unit and 1 - alpha != 0:
-            lt, g1t, g2t = temporal_loss(a, b)
-            lv += (1 - alpha) * lt
-            g1, g2 = g1 + (1 - alpha) * g1t, g2 + (1 - alpha) * g2t
-        loss += lv
-        grads.append((g1, g2))
-        d += 1
-        pa, arg_a = _pool2(a)
-        pb, arg_b = _pool2(b)
-        levels.append((a.shape[1], arg_a, arg_b))
-        a, b = pa, pb
-    last = None
-    if a.shape[1] == 1:
-        if alpha != 0:
-            la, g1a, g2a = instance_loss(a, b)
-            loss += alpha * la
-            last = (alpha * g1a, alpha * g2a)
-        d += 1
-    # Back through the pooling levels, deepest first.
-    g1 = last[0] if last is not None else np.zeros_like(a)
-    g2 = last[1] if last is not None else np.zeros_like(b)
-    for (t_in, arg_a, arg_b), (lg1, lg2) in zip(reversed(levels), reversed(grads)):
-        g1 = _unpool2(g1, arg_a, t_in) + lg1
-        g2 = _unpool2(g2, arg_b, t_in) + lg2
-    return loss / d, g1 / d, g2 / d
-
-
 # ---------------------------------------------------------------- training steps
 
 def adamw_step(params, grads, state, lr=1e-3, betas=(0.9, 0.999), eps=1e-8, weight_decay=1e-2):
@@ -312,43 +210,6 @@ def adamw_step(params, grads, state, lr=1e-3, betas=(0.9, 0.999), eps=1e-8, weig
         params[k] -= lr * mhat / (np.sqrt(vhat) + eps)
 
 
-def crop_pair_step(params, cfg: EncoderConfig, x: np.ndarray, rng: np.random.Generator,
-                   temporal_unit: int = 0, max_train_length: int | None = None, dropout: float = 0.1,
-                   mask_p: float = 0.5, dtype=np.float64):
-    """Loss and gradients of one training batch of two overlapping crops.
-
-    The step computes in ``dtype`` (``float32`` halves the memory of the
-    temporal loss's similarity matrices); gradients come back as float64.
-    """
-    work = {k: v.astype(dtype, copy=False) for k, v in params.items()}
-    x = x.astype(dtype, copy=False)
-    if max_train_length is not None and x.shape[1] > max_train_length:
-        off = rng.integers(x.shape[1] - max_train_length + 1)
-        x = x[:, off:off + max_train_length]
-    ts_l = x.shape[1]
-    crop_l = int(rng.integers(2 ** (temporal_unit + 1), ts_l + 1)) if ts_l >= 2 ** (temporal_unit + 1) else ts_l
-    left = int(rng.integers(ts_l - crop_l + 1))
-    right = left + crop_l
-    eleft = int(rng.integers(left + 1))
-    eright = int(rng.integers(right, ts_l + 1))
-    offs = rng.integers(-eleft, ts_l - eright + 1, size=x.shape[0])
-    v1 = np.stack([x[i, o + eleft:o + right] for i, o in enumerate(offs)])
-    v2 = np.stack([x[i, o + left:o + eright] for i, o in enumerate(offs)])
-    m1 = rng.random(v1.shape[:2]) < mask_p
-    m2 = rng.random(v2.shape[:2]) < mask_p
-    o1, c1 = forward(work, cfg, v1, m1, dropout, rng, keep_cache=True)
-    o2, c2 = forward(work, cfg, v2, m2, dropout, rng, keep_cache=True)
-    z1, z2 = o1[:, -crop_l:], o2[:, :crop_l]
-    loss, g1, g2 = hierarchical_loss(z1, z2, 0.5, temporal_unit)
-    d1 = np.zeros_like(o1)
-    d1[:, -crop_l:] = g1
-    d2 = np.zeros_like(o2)
-    d2[:, :crop_l] = g2
-    ga = backward(work, cfg, c1, d1)
-    gb = backward(work, cfg, c2, d2)
-    return loss, {k: (ga[k] + gb[k]).astype(np.float64) for k in ga}
-
-
 def encode(params, cfg: EncoderConfig, x: np.ndarray, batch: int = 64) -> np.ndarray:
     """Inference embeddings ``(B, T, D)`` with every observed timestamp kept."""
     out = [forward(params, cfg, x[i:i + batch]) for i in range(0, len(x), batch)]

@@ -1,13 +1,13 @@
 """Data-parallel training and batch inference of the contrastive encoder.
 
 Series are rows ``(key, x)`` with ``x`` an ``array<array<double>>`` of shape
-``(T, F)``.  Training is local SGD with model averaging: the series are
-hash-partitioned into shards and checkpointed; every round broadcasts the
-current weights and optimiser state, each shard runs a few AdamW steps on
-batches of its own series inside one Arrow task, and the driver averages the
-returned weights.  Only weights travel; the series never leave the
-executors.  The inference weights are the running average of the initial
-weights and the weights after every round.
+``(T, F)``.  Training is local SGD with model averaging.  Series are cut into
+short sections, and these are dealt into shards of about equal size, so that one
+long series trains in many tasks and a task holds a bounded number of sections.
+Every round broadcasts the current weights and optimiser state; each shard goes
+through all of its sections in AdamW steps, and Spark sums the shards' weights,
+so that one vector reaches the driver.  The inference weights are the average of
+the initial weights and the weights after every round.
 
 Inference maps over series rows.  Causal sliding encoding cuts each series
 into chunks that carry the ``padding`` steps before them, so one long series
@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from . import contrastive
 from . import encoder as enc
 
 CHUNK = 512
+SECTION = 512  # longest training section; wider than the causal windows that are encoded
 # Tasks run the network in single precision, as GPU training does; weights,
 # optimiser state and averaging stay in float64.
 TASK_DTYPE = np.float32
@@ -64,101 +66,90 @@ def _series_matrix(x) -> np.ndarray:
     return np.array([np.array(step, dtype=float) for step in x], dtype=float)
 
 
-def _pad_batch(mats: list[np.ndarray]) -> np.ndarray:
-    t = max(m.shape[0] for m in mats)
-    f = mats[0].shape[1]
-    out = np.full((len(mats), t, f), np.nan)
-    for i, m in enumerate(mats):
-        out[i, : m.shape[0]] = m
+def _centred_batch(sections: list[np.ndarray]) -> np.ndarray:
+    """Sections as one array; shorter ones stand in the middle, with missing steps around."""
+    steps = max(len(m) for m in sections)
+    out = np.full((len(sections), steps, sections[0].shape[1]), np.nan)
+    for row, m in zip(out, sections):
+        begin = (steps - len(m)) // 2
+        row[begin:begin + len(m)] = m
     return out
 
 
-def fit(series: DataFrame, key: str, x_col: str, cfg: enc.EncoderConfig, n_iters: int | None = None,
-        batch_size: int = 8, lr: float = 1e-3, rounds: int = 8, seed: int = 0,
-        max_train_length: int | None = 3000, temporal_unit: int = 0, shards: int | None = None,
+def sections(series: DataFrame, key: str, x_col: str, longest: int = SECTION) -> DataFrame:
+    """Series cut into near-equal sections of at most ``longest`` steps: ``(key, section, x)``.
+
+    Sections without an observed value are left out, as they teach nothing.
+    """
+    n = F.size(x_col)
+    count = F.ceil(n / F.lit(longest)).cast("int")
+    begin = lambda k: F.floor(k * n / count).cast("int")
+    cut = F.slice(x_col, begin(F.col("section")) + 1, begin(F.col("section") + 1) - begin(F.col("section")))
+    return (series.where(n > 0).select(key, x_col, F.explode(F.sequence(F.lit(0), count - 1)).alias("section"))
+            .select(key, "section", cut.alias(x_col))
+            .where(F.exists(x_col, lambda step: F.exists(step, lambda v: v.isNotNull() & ~F.isnan(v)))))
+
+
+def fit(series: DataFrame, key: str, x_col: str, cfg: enc.EncoderConfig, batch_size: int = 8, lr: float = 1e-3,
+        rounds: int = 8, shard_steps: int = 12, seed: int = 0, longest: int = SECTION, temporal_unit: int = 0,
         on_round=None) -> TrainedEncoder:
-    """Train the encoder on every series of ``series``.
+    """Train the encoder on every section of every series of ``series``.
 
-    ``n_iters`` counts optimiser steps over all shards (default 200, or 600
-    above 100,000 cells), spread over ``rounds`` averaging rounds (one Spark
-    job each).  ``on_round(round, encoder)`` is called after every round,
-    e.g. to write periodic checkpoints.
+    A shard holds about ``batch_size * shard_steps`` sections.  In each round it
+    makes ``shard_steps`` steps, or more if its sections need more, and every
+    section is used at least once.  The number of shards follows from the data
+    alone, so the result doesn't depend on the cluster.  ``on_round(round,
+    encoder)`` is called after every round, e.g. to write periodic checkpoints.
     """
     spark = series.sparkSession
-    present = F.exists(x_col, lambda step: F.exists(step, lambda v: v.isNotNull() & ~F.isnan(v)))
-    # The input plan runs once: it is checkpointed to reliable storage (so a
-    # lost executor re-reads it instead of recomputing), then sharded and
-    # cached for the rounds.
+    # Written to reliable storage once: a lost executor reads it again.
     checkpoint_root(spark)
-    source = series.select(key, x_col).filter(present).checkpoint(eager=True)
-    stats = source.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum(F.size(x_col) * F.size(F.col(x_col)[0])).alias("cells")).first()
-    n_series, cells = int(stats["n"] or 0), int(stats["cells"] or 0)
-    if n_series == 0:
+    source = sections(series, key, x_col, longest).checkpoint(eager=True)
+    total = source.count()
+    if not total:
         raise NoTrainingData("no series with observed values")
-    if n_iters is None:
-        n_iters = 200 if cells <= 100000 else 600
-    if shards is None:
-        par = spark.sparkContext.defaultParallelism
-        shards = max(1, min(par, n_series // max(2 * batch_size, 1)))
-    data = source.repartition(shards, key).persist()
-    data.count()
-    rounds = max(1, min(rounds, n_iters))
-    local_steps = max(1, math.ceil(n_iters / (rounds * shards)))
-
-    params = enc.init_params(cfg, seed)
-    names = sorted(params)
-    flat = enc.flatten(params)
-    m = np.zeros_like(flat)
-    v = np.zeros_like(flat)
-    t = 0
-    swa = flat.copy()
-    n_avg = 1
-    losses = []
-    schema = "blob binary, t long, loss double, steps long"
+    shards = max(1, round(total / (batch_size * shard_steps)))
+    data = source.repartition(shards, key, "section").sortWithinPartitions(key, "section").persist()
+
+    like = enc.init_params(cfg, seed)
+    names, size = sorted(like), enc.param_count(like)
+    state = np.concatenate([enc.flatten(like), np.zeros(2 * size)])  # weights and both AdamW moments
+    average, steps_done, losses = state[:size].copy(), 0, []
     for r in range(rounds):
-        bc = spark.sparkContext.broadcast(_to_bytes(flat, m, v, np.array([t])))
+        sent = spark.sparkContext.broadcast(_to_bytes(state))
 
-        def run(batches, r=r, bc=bc):
-            p_flat, p_m, p_v, p_t = _from_bytes(bc.value)
-            local = [_series_matrix(x) for pdf in batches for x in pdf[x_col]]
-            if not local:
+        def run(batches, r=r, sent=sent, steps_done=steps_done):
+            own = [_series_matrix(x) for pdf in batches for x in pdf[x_col]]
+            if not own:
                 return
-            pid = TaskContext.get().partitionId() if TaskContext.get() else 0
-            rng = np.random.default_rng([seed, r, pid])
-            like = enc.init_params(cfg, 0)
-            prm = enc.unflatten(p_flat, like)
-            state = {"t": int(p_t[0])}
-            state.update({"m_" + k: a for k, a in enc.unflatten(p_m, like).items()})
-            state.update({"v_" + k: a for k, a in enc.unflatten(p_v, like).items()})
-            total = 0.0
-            for _ in range(local_steps):
-                pick = rng.choice(len(local), size=min(batch_size, len(local)), replace=False)
-                xb = _pad_batch([local[i] for i in pick])
-                loss, g = enc.crop_pair_step(prm, cfg, xb, rng, temporal_unit, max_train_length,
-                                             dtype=TASK_DTYPE)
-                enc.adamw_step(prm, g, state, lr=lr)
-                total += loss
-            out_m = np.concatenate([state["m_" + k].ravel() for k in names])
-            out_v = np.concatenate([state["v_" + k].ravel() for k in names])
-            yield pd.DataFrame({"blob": [_to_bytes(enc.flatten(prm), out_m, out_v)], "t": [state["t"]],
-                                "loss": [total], "steps": [local_steps]})
-
-        rows = data.mapInPandas(run, schema).collect()
-        bc.unpersist()
-        weights = np.array([row.steps for row in rows], dtype=float)
-        parts = [_from_bytes(row.blob) for row in rows]
-        flat = sum(w * p[0] for w, p in zip(weights, parts)) / weights.sum()
-        m = sum(w * p[1] for w, p in zip(weights, parts)) / weights.sum()
-        v = sum(w * p[2] for w, p in zip(weights, parts)) / weights.sum()
-        t = max(row.t for row in rows)
-        swa = (swa * n_avg + flat) / (n_avg + 1)
-        n_avg += 1
-        losses.append((r, float(sum(row.loss for row in rows) / weights.sum()), int(weights.sum())))
+            weights, first, second = (enc.unflatten(v, like) for v in np.split(_from_bytes(sent.value)[0], 3))
+            adam = {"t": steps_done} | {f"m_{k}": v for k, v in first.items()} | {f"v_{k}": v for k, v in second.items()}
+            rng = np.random.default_rng([seed, r, TaskContext.get().partitionId()])
+            steps = max(shard_steps, math.ceil(len(own) / batch_size))
+            order = np.concatenate([rng.permutation(len(own)) for _ in range(math.ceil(steps * batch_size / len(own)))])
+            loss = 0.0
+            for k in range(steps):
+                chosen = np.unique(order[k * batch_size:(k + 1) * batch_size])
+                value, grads = contrastive.training_gradients(weights, cfg, _centred_batch([own[i] for i in chosen]), rng,
+                                                              temporal_unit, dtype=TASK_DTYPE)
+                enc.adamw_step(weights, grads, adam, lr=lr)
+                loss += value
+            moments = [adam[f"{m}_{k}"].ravel() for m in "mv" for k in names]
+            result = np.concatenate([enc.flatten(weights), *moments, [loss / steps, 1]]) * steps
+            yield pd.DataFrame({"at": np.arange(len(result)), "value": result, "shard": 1})
+
+        sums = (data.mapInPandas(run, "at int, value double, shard int").groupBy("at")
+                .agg(F.sum("value").alias("value"), F.sum("shard").alias("shards")).toPandas().sort_values("at"))
+        sent.unpersist()
+        values, steps = sums["value"].to_numpy(), sums["value"].iloc[-1]
+        state = values[:3 * size] / steps
+        steps_done += round(steps / sums["shards"].iloc[0])
+        average += (state[:size] - average) / (r + 2)
+        losses.append((r, float(values[-2] / steps), int(steps)))
         if on_round is not None:
-            on_round(r, TrainedEncoder(cfg, enc.unflatten(swa, params), list(losses)))
+            on_round(r, TrainedEncoder(cfg, enc.unflatten(average, like), list(losses)))
     data.unpersist()
-    return TrainedEncoder(cfg, enc.unflatten(swa, params), losses)
+    return TrainedEncoder(cfg, enc.unflatten(average, like), losses)
 
 
 def encode_series(series: DataFrame, key: str, x_col: str, model: TrainedEncoder,

@@ -22,6 +22,7 @@ CHANNELS = ("load_a", "load_b", "load_c", "load_d", "load_e", "load_f", "ot")
 LOADS = CHANNELS[:-1]
 HORIZON = 24
 CONTEXT = 200
+SECTION = 3000
 HOLDOUT, SHOWN = 24, 96
 EPS = 2.220446049250313e-16   # float64 machine epsilon, the MAPE denominator floor
 COVARIATES = ("minute", "hour", "weekday", "day", "day_of_year", "month", "week")
@@ -140,6 +141,48 @@ def attach_covariates(spark: SparkSession, root: str) -> DataFrame:
     return scaling.apply_stats(s, stats, ["station"], COVARIATES).select("station", "recorded_at", *COVARIATES)
 
 
+def training_set_sql(longest: int = SECTION) -> str:
+    """SQL of ``prepare_load_training_set``."""
+    return f"""
+WITH z AS (SELECT * FROM ({SCALED_SQL}) WHERE split = 'train'),
+c AS ({ATTACH_COVARIATES_SQL}),
+t AS (SELECT max(n) AS T, greatest(1, max(n) // {longest}) AS S FROM (SELECT count(*) AS n FROM z GROUP BY station)),
+cuts AS (SELECT k AS section, k * (T // S) + least(k, T % S) AS first, T // S + CAST(k < T % S AS INT) AS size,
+                T // S + CAST(T % S > 0 AS INT) AS L FROM t, unnest(range(S)) u(k)),
+p AS (SELECT z.*, section, L, count(*) OVER (PARTITION BY station, section) AS m,
+             row_number() OVER (PARTITION BY station, section ORDER BY recorded_at) - 1 AS nth
+      FROM z JOIN cuts ON pos >= first AND pos < first + size)
+SELECT p.station, p.recorded_at, section, (L - m) // 2 + nth AS pos,
+       [{", ".join([f"c.{x}" for x in COVARIATES] + [f"p.{x}" for x in CHANNELS])}] AS features
+FROM p JOIN c ON c.station = p.station AND c.recorded_at = p.recorded_at
+"""
+
+
+def prepare_load_training_set(spark: SparkSession, root: str, longest: int = SECTION) -> DataFrame:
+    """Training rows as encoder input: 14 scaled features, and each row's section and place in it.
+
+    Features are the calendar covariates and the channels, scaled per station.
+    The stations form one set whose time axis, as long as the longest station, is
+    cut into near-equal sections of about ``longest`` steps; a station that fills
+    only part of a section stands in its middle.
+    """
+    rows, covariates = split_readings(spark, root), cal.covariates("recorded_at")
+    rows = rows.withColumns({c: covariates[c].cast("double") for c in COVARIATES})
+    columns = [*COVARIATES, *CHANNELS]
+    stats = scaling.fit_stats(rows, ["station"], columns, F.col("split") == "train", ddof=0)
+    train = scaling.apply_stats(rows, stats, ["station"], columns).where("split = 'train'")
+    sizes = train.groupBy("station").agg(F.count(F.lit(1)).alias("n"))
+    axis = (sizes.agg(F.max("n").alias("T")).withColumn("S", F.greatest(F.lit(1), F.floor(F.col("T") / longest)))
+            .select(F.expr("T div S").alias("step"), F.expr("T % S").alias("longer")))  # the first sections are one longer
+    placed = (train.join(sizes, "station").crossJoin(F.broadcast(axis))
+              .withColumn("section", F.expr("if(pos < longer * (step + 1), pos div (step + 1), (pos - longer) div step)"))
+              .withColumn("first", F.expr("section * step + least(section, longer)"))
+              .withColumn("m", F.expr("least(step + if(section < longer, 1, 0), n - first)")))
+    middle = F.expr("(step + if(longer > 0, 1, 0) - m) div 2 + pos - first")
+    return placed.select("station", "recorded_at", F.col("section").cast("int"), middle.cast("int").alias("pos"),
+                         F.array(*columns).alias("features"))
+
+
 HORIZON_LABELS_SQL = f"""
 WITH r AS ({READINGS_SQL}),
 h AS (SELECT station, recorded_at, split,

@@ -192,6 +192,22 @@ def resample_ohlcv(spark: SparkSession, root: str) -> DataFrame:
     return hourly_bars(spark, root)
 
 
+WEEKLY_OHLCV_SQL = f"""
+SELECT ticker, CAST(date_trunc('week', ts) AS DATE) + 6 AS week_end,
+       arg_min(open, ts) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, ts) FILTER (WHERE close IS NOT NULL) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume
+FROM ({SESSION_FILTER_SQL}) GROUP BY 1, 2
+"""
+
+
+def weekly_ohlcv(spark: SparkSession, root: str) -> DataFrame:
+    """OHLCV bars per ticker and calendar week, labelled by the Sunday that closes the week."""
+    weeks = resample.resample_ohlcv(session_bars(spark, root), "ticker", "ts", "1 week")
+    return weeks.select("ticker", F.date_add("bucket_start", 6).alias("week_end"), *FEATURES)
+
+
 PCT_CHANGE_SQL = f"""
 WITH h AS ({HOURLY_SQL}),
 f AS (
@@ -562,12 +578,13 @@ def price_from_returns(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- composed preprocessing job
 
-def prepare_panel(spark: SparkSession, root: str) -> DataFrame:
+def prepare_panel(spark: SparkSession, root: str, causal: bool = False) -> DataFrame:
     """Interpolated hourly train and test panels for the watchlist tickers.
 
     Session filter, watchlist universe (a list is given, so no missing-share
     filter), hourly OHLCV, date split, alignment on each split's union of hours
-    and per-split linear interpolation of every feature.
+    and per-split linear interpolation of every feature.  With ``causal``, gaps
+    repeat the value before them instead, so that no hour knows a later one.
     """
     watch = _instruments(spark, root).filter("on_watchlist").select("ticker")
     h = resample.resample_ohlcv(session_bars(spark, root).join(watch, "ticker", "left_semi"))
@@ -577,7 +594,11 @@ def prepare_panel(spark: SparkSession, root: str) -> DataFrame:
     for name in ("train", "test"):
         part = h.filter(F.col("split") == name)
         aligned = panel.align_on_axis(part, "ticker", "bucket_start", list(FEATURES))
-        filled = windows.interpolate_linear(aligned, "ticker", "bucket_start", list(FEATURES))
+        if causal:
+            order = windows.series_window("ticker", "bucket_start")
+            filled = aligned.select("ticker", "bucket_start", *[windows.forward_fill(c, order).alias(c) for c in FEATURES])
+        else:
+            filled = windows.interpolate_linear(aligned, "ticker", "bucket_start", list(FEATURES))
         parts.append(filled.withColumn("split", F.lit(name)))
     out = parts[0].unionByName(parts[1])
     return out.select("split", "ticker", "bucket_start", *FEATURES)
