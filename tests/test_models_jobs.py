@@ -57,22 +57,23 @@ def test_encoder_jobs_run_small(spark):
     fitted = encoding.fit_encoder(spark, root, size=SMALL)
     kinds = {r.kind for r in fitted.select("kind").distinct().collect()}
     assert kinds == {"loss", "weight"}
+    assert {r.source for r in fitted.collect()} == {"labelled_lines", "transformer_loads", "kpi_points"}
     emb = encoding.encode_series(spark, root, size=SMALL)
-    lines = encoding.labelled_series(spark, root).select("key", F.size("x").alias("n"))
-    assert emb.count() == lines.agg(F.sum("n")).first()[0]
+    want = {r.key: r.n for r in encoding.labelled_series(spark, root).select("key", F.size("x").alias("n")).collect()}
+    want |= {r.station: r.n for r in encoding.load_series(spark, root).select("station", F.size("x").alias("n")).collect()}
+    assert {r.series: r["count"] for r in emb.groupBy("series").count().collect()} == want
     metrics = encoding.detect_anomalies(spark, root, size=SMALL).first()
     assert 0.0 <= metrics.precision <= 1.0 and 0.0 <= metrics.recall <= 1.0
 
 
 def test_model_comparison_without_encoder_data_keeps_lag_models(spark):
-    # The odd tables leave no observed training values for the encoder: the
-    # job must still finish, leaving out the embedding-based sets (the lag
-    # set is reported only where both of its splits have rows).
+    # In the odd tables some splits are empty: every feature set is still reported.
     from tidemark.plans import market_models
 
     df = market_models.compare_models(spark, data_dir("odd"))
     assert df.columns == ["model", "feature_set", "mape", "n_test"]
-    assert all(r.feature_set == "lags" for r in df.collect())
+    assert {(r.model, r.feature_set) for r in df.collect()} == {
+        (m, f) for m in ("linear", "boosted") for f in ("lags", "embeddings", "lags_and_embeddings")}
 
 
 def test_boosted_regression_without_training_rows_keeps_test_rows(spark):
@@ -87,3 +88,58 @@ def test_boosted_regression_without_training_rows_keeps_test_rows(spark):
     assert len(rows) == n_test
     if data.filter("split = 'train'").count() == 0:
         assert all(r.prediction is None for r in rows)
+
+
+def test_price_backtest_matches_numpy(spark):
+    import pandas as pd
+    from pyspark.sql import Observation
+
+    from compare import duck
+    from tidemark.plans import market, market_models
+
+    path, report = data_dir("sf0.01"), Observation()
+    got = market_models.backtest_price_forecast(spark, path, report).toPandas()
+    con = duck(path)
+    rows = con.execute(f"""SELECT r.ticker, r.bucket_start, r_close, close FROM ({market.PCT_CHANGE_SQL}) r
+        JOIN ({market.HOURLY_SQL}) h USING (ticker, bucket_start) JOIN instruments i ON i.ticker = r.ticker AND on_watchlist
+        ORDER BY 1, 2""").fetchdf()
+    lags = [rows.groupby("ticker").r_close.shift(k) for k in range(1, 19)]
+    rows = rows.assign(close=rows.groupby("ticker").close.ffill(), **{f"x{k}": v for k, v in enumerate(lags)})
+    rows = rows.dropna(subset=["r_close", *[f"x{k}" for k in range(18)]])
+    day = rows.bucket_start.dt.strftime("%Y-%m-%d")
+    x = np.column_stack([np.ones(len(rows)), rows[[f"x{k}" for k in range(18)]]])
+    train, test = (day >= "2025-10-01") & (day < "2025-11-01"), (day >= "2025-11-01") & (day <= "2025-11-07")
+    weights = np.linalg.lstsq(x[train], rows.r_close[train].to_numpy(), rcond=None)[0]
+    rows = rows.assign(guess=x @ weights)
+    want = rows[test].join(rows[train].groupby("ticker").close.last().rename("anchor"), on="ticker", how="inner")
+    want = want.assign(actual_price=want.anchor * (1 + want.r_close).groupby(want.ticker).cumprod(),
+                       predicted_price=want.anchor * (1 + want.guess).groupby(want.ticker).cumprod())
+    both = pd.merge(got, want, on=["ticker", "bucket_start"])
+    assert len(both) == len(got) == len(want) > 0
+    assert np.allclose(both.actual_price_x, both.actual_price_y) and np.allclose(both.predicted_price_x, both.predicted_price_y, rtol=1e-5)
+    assert report.get["mape"] == pytest.approx((got.predicted_price / got.actual_price - 1).abs().mean())
+
+
+def test_panel_embeddings_are_causal_and_complete(spark):
+    from tidemark.plans import market_models
+
+    hours = [(s, t, 3600 * (h + 100 * (s == "test")), None if h == 3 else 10.0 + h * k % 7)
+             for s in ("train", "test") for k, t in ((2, "A"), (2, "B"), (3, "C")) for h in range(30)]
+    panel = (spark.createDataFrame(hours, "split string, ticker string, at long, v double")
+             .select("split", "ticker", F.timestamp_seconds("at").alias("bucket_start"),
+                     *[F.col("v").alias(c) for c in ("open", "high", "low", "close", "volume")]))
+    got = {(r.split, r.ticker, r.bucket_start): r.embedding for r in market_models.panel_embeddings(panel, SMALL).collect()}
+    assert len(got) == len(hours) and all(np.isfinite(v).all() for v in got.values())
+    assert all(np.allclose(v, got[s, "B", at], atol=1e-5) for (s, t, at), v in got.items() if t == "A")
+
+
+def test_cluster_profile_counts_every_hour_and_fills_all_clusters(spark):
+    from tidemark.plans.embedding_analysis import cluster_profile
+
+    rows = [(["A", "B"][k % 2], 3600 * 7 * k, [float(k % 12), 1e6 if k % 12 == 0 else 0.0]) for k in range(96)]
+    table = spark.createDataFrame(rows, "ticker string, at long, v array<float>").withColumn("at", F.timestamp_seconds("at"))
+    got = cluster_profile(table, "v", "ticker", "at").toPandas()
+    assert (got.groupby(["dimension", "value"]).size() == 12).all()
+    assert got[got.dimension == "ticker"].groupby("value").n.sum().tolist() == [48, 48]
+    sizes = got.groupby(["cluster", "dimension"]).n.sum().unstack()
+    assert (sizes.nunique(axis=1) == 1).all() and (sizes > 0).all().all()

@@ -334,6 +334,46 @@ def cluster_report(df: DataFrame, vec_col: str, key_col: str, ts_col: str, k: in
         "even_days", "odd_days")
 
 
+def full_clusters(df: DataFrame, col: str, k: int, seed: int = SEED) -> DataFrame:
+    """K-means of standardised vectors with no empty cluster, if at least ``k`` vectors differ.
+
+    K-means can leave clusters empty.  Each of them takes over the vector that
+    lies farthest from its centre, among all but the nearest of every cluster.
+    """
+    assigned = kmeans_assign(df, col, k, seed).withColumn("cluster", F.col("cluster").cast("int")).checkpoint()
+    used = {r.cluster for r in assigned.select("cluster").distinct().collect()}
+    free = [c for c in range(k) if c not in used]
+    if not free or not used:
+        return assigned
+    kinds = assigned.groupBy("cluster", col).count()
+    centres = kinds.groupBy("cluster").agg(F.array(*[F.avg(F.col(col)[i]) for i in range(len(assigned.first()[col]))]).alias("centre"))
+    gap = F.zip_with(F.col(col).cast("array<double>"), "centre", lambda a, b: (a - b) * (a - b))
+    far = kinds.join(centres, "cluster").withColumn("far", F.aggregate(gap, F.lit(0.0), lambda a, b: a + b))
+    nearest = far.groupBy("cluster").agg(F.min_by(col, F.struct("far", col)).alias("stays"))
+    moved = (far.join(nearest, "cluster").where(F.col(col) != F.col("stays")).orderBy(F.desc("far"), col).limit(len(free)).collect())
+    if not moved:
+        return assigned
+    rows = [(r[col], c) for r, c in zip(moved, free)]
+    return (assigned.join(F.broadcast(assigned.sparkSession.createDataFrame(rows, f"{col} {dict(df.dtypes)[col]}, _new int")), col, "left")
+            .withColumn("cluster", F.coalesce("_new", "cluster")).drop("_new"))
+
+
+def cluster_profile(df: DataFrame, vec_col: str, key_col: str, ts_col: str, k: int = 12, seed: int = SEED) -> DataFrame:
+    """Rows per cluster and value of four dimensions: key, weekday, week of month and even day.
+
+    Every value that occurs has one row per cluster, with 0 where the cluster lacks it.
+    """
+    from ..functions import calendar as cal
+    facts = {key_col: F.col(key_col), "weekday": F.date_format(ts_col, "EEEE"),
+             "week_of_month": cal.week_of_month(ts_col).cast("string"), "even_day": cal.even_day(ts_col).cast("string")}
+    pairs = F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("value")) for name, value in facts.items()])
+    counts = (full_clusters(df, vec_col, k, seed).select("cluster", F.inline(pairs))
+              .groupBy("cluster", "dimension", "value").agg(F.count(F.lit(1)).alias("n")))
+    cells = counts.select("dimension", "value").distinct().withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    return cells.join(counts, ["cluster", "dimension", "value"], "left").select(
+        "cluster", "dimension", "value", F.coalesce("n", F.lit(0)).alias("n"))
+
+
 def cluster_crosstab(assigned: DataFrame, key_col: str, k: int) -> DataFrame:
     """Key-by-cluster counts, zero-filled, one ``count_in_{c}cluster`` column per cluster."""
     pivoted = assigned.groupBy(key_col).pivot("cluster", list(range(k))).count().fillna(0)

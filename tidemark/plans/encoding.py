@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomaly as aops
+from ..operators import contrastive
 from ..operators import encoder as enc
 from ..operators import models, probes, regression, training
 from ..operators.windows import series_window
@@ -60,6 +61,19 @@ def benchmark_series(spark: SparkSession, root: str) -> DataFrame:
                     F.floor(F.size("_r") / 2).cast("int").alias("n_train"))
 
 
+def kpi_release_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each KPI release as one series of scaled values, ``(series_id, release, x, times)``."""
+    rows = F.array_sort(F.collect_list(F.struct("ts", "scaled")))
+    return (anomaly.kpi_series(spark, root).groupBy("series_id", "release").agg(rows.alias("_r"))
+            .select("series_id", "release", F.transform("_r", lambda r: F.array(r["scaled"])).alias("x"),
+                    F.transform("_r", lambda r: r["ts"]).alias("times")))
+
+
+def training_steps(series: DataFrame) -> DataFrame:
+    """The first ``n_train`` steps of every series; those without any are left out."""
+    return series.where("n_train > 0").withColumn("x", F.slice("x", 1, F.col("n_train").cast("int")))
+
+
 def kpi_train_series(spark: SparkSession, root: str) -> DataFrame:
     """Training halves of the prepared KPI series, ``(series_id, x)``."""
     p = anomaly.prepare_anomaly_dataset(spark, root).filter(F.col("split") == "train")
@@ -75,55 +89,85 @@ def _cfg(input_dims: int, size: dict) -> enc.EncoderConfig:
 # ---------------------------------------------------------------- training and encoding
 
 def train_labelled(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
-                   n_iters: int | None = None, on_round=None) -> training.TrainedEncoder:
+                   on_round=None) -> training.TrainedEncoder:
     train = labelled_series(spark, root).filter(F.col("split") == "TRAIN")
-    return training.fit(train, "key", "x", _cfg(1, size), n_iters=n_iters, seed=seed, on_round=on_round)
+    return training.fit(train, "key", "x", _cfg(1, size), seed=seed, on_round=on_round)
+
+
+def train_loads(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED) -> training.TrainedEncoder:
+    return training.fit(training_steps(load_series(spark, root)), "station", "x", _cfg(len(loads.CHANNELS), size), seed=seed)
+
+
+def train_kpis(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED) -> training.TrainedEncoder:
+    released = kpi_release_series(spark, root).where("release = 'train'")
+    return training.fit(released, "series_id", "x", _cfg(1, size), seed=seed)
 
 
 def fit_encoder(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED) -> DataFrame:
-    """Train on crop pairs of every training line; loss per round and averaged weights.
+    """Train one encoder per table of series; loss per round and averaged weights.
 
-    Rows of kind ``loss`` carry ``round``/``loss``; rows of kind ``weight``
-    carry a parameter's ``name``, ``shape`` and ``values``.
+    ``source`` names the table: labelled lines, station loads or KPI points, each
+    with its training series.  Rows of kind ``loss`` carry ``round``/``loss``;
+    rows of kind ``weight`` carry a parameter's ``name``, ``shape`` and ``values``.
+    A table without an observed training value has no rows.
     """
-    model = train_labelled(spark, root, size, seed)
-    lossdf = training.loss_table(spark, model).select(
-        F.lit("loss").alias("kind"), "round", "loss", F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("array<int>").alias("shape"), F.lit(None).cast("array<double>").alias("values"))
-    wdf = training.weights_table(spark, model).select(
-        F.lit("weight").alias("kind"), F.lit(None).cast("int").alias("round"), F.lit(None).cast("double").alias("loss"),
-        "name", "shape", "values")
-    return lossdf.unionByName(wdf)
+    schema = "source string, kind string, round int, loss double, name string, shape array<int>, values array<double>"
+    rows = []
+    for source, train in (("labelled_lines", train_labelled), ("transformer_loads", train_loads), ("kpi_points", train_kpis)):
+        try:
+            model = train(spark, root, size, seed)
+        except training.NoTrainingData:
+            continue
+        rows += [(source, "loss", r, loss, None, None, None) for r, loss, _ in model.losses]
+        rows += [(source, "weight", None, None, *weight) for weight in model.weights_rows()]
+    return spark.createDataFrame(rows, schema)
 
 
 def encode_series(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
                   pooling: str | int | None = None) -> DataFrame:
-    """Embed every timestamp of every labelled line with an encoder trained on the training lines."""
-    model = train_labelled(spark, root, size, seed)
-    series = labelled_series(spark, root)
-    emb = training.encode_series(series, "key", "x", model, pooling)
-    meta = series.select("key", "dataset", "split", "line_no")
-    cols = ["dataset", "split", "line_no"] + ([] if pooling == "full_series" else ["pos"]) + ["embedding"]
-    return emb.join(meta, "key").select(*cols)
+    """Embed every timestamp of every labelled line and station.
+
+    Each table has an encoder trained on its training series.  ``series`` is the
+    station, or dataset, split and line number joined by ``|``.
+    """
+    columns = ["source", "series"] + ([] if pooling == "full_series" else ["pos"]) + ["embedding"]
+    parts = []
+    for source, series, key, train in (("labelled_lines", labelled_series, "key", train_labelled),
+                                       ("transformer_loads", load_series, "station", train_loads)):
+        table = training.encode_series(series(spark, root), key, "x", train(spark, root, size, seed), pooling)
+        parts.append(table.withColumnRenamed(key, "series").withColumn("source", F.lit(source)).select(*columns))
+    return parts[0].unionByName(parts[1])
 
 
 def write_embeddings(df: DataFrame, path: str) -> None:
-    """Store an embedding table partitioned by dataset and split."""
-    df.write.mode("overwrite").partitionBy("dataset", "split").parquet(path)
+    """Store an embedding table partitioned by the table that its series are from."""
+    df.write.mode("overwrite").partitionBy("source").parquet(path)
+
+
+def encode_loads(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
+                 padding: int = PADDING) -> DataFrame:
+    """Causal embedding of every station reading, with its time and split."""
+    emb = training.encode_causal(load_series(spark, root), "station", "x", train_loads(spark, root, size, seed), padding)
+    times = loads.split_readings(spark, root).select("station", "pos", "recorded_at", "split")
+    return emb.join(times, ["station", "pos"]).select("station", "recorded_at", "split", "pos", "embedding")
 
 
 def encode_sliding(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
                    padding: int = PADDING) -> DataFrame:
-    """Causal sliding-window encoding of every station reading, one embedding per timestamp.
+    """Causal sliding-window encoding of every station reading and KPI point.
 
-    The encoder is trained on the stations' training rows (scaled channels).
+    One embedding per timestamp, from an encoder trained on the training rows of
+    the same table (``source``); ``series`` is the station or KPI series.
     """
-    series = load_series(spark, root)
-    train = series.select("station", F.slice("x", 1, F.greatest(F.col("n_train"), F.lit(1))).alias("x"))
-    model = training.fit(train, "station", "x", _cfg(len(loads.CHANNELS), size), seed=seed)
-    emb = training.encode_causal(series, "station", "x", model, padding)
-    times = loads.split_readings(spark, root).select("station", "pos", "recorded_at", "split")
-    return emb.join(times, ["station", "pos"]).select("station", "recorded_at", "split", "pos", "embedding")
+    stations = encode_loads(spark, root, size, seed, padding).select(
+        F.lit("transformer_loads").alias("source"), F.col("station").alias("series"), F.col("recorded_at").alias("at"), "pos", "embedding")
+    released = kpi_release_series(spark, root)
+    times = released.select("series_id", F.posexplode("times").alias("pos", "ts"))
+    kpis = (training.encode_causal(released, "series_id", "x", train_kpis(spark, root, size, seed), padding)
+            .join(times, ["series_id", "pos"])
+            .select(F.lit("kpi_points").alias("source"), F.col("series_id").alias("series"),
+                    F.timestamp_seconds("ts").alias("at"), "pos", "embedding"))
+    return stations.unionByName(kpis)
 
 
 # ---------------------------------------------------------------- runs on storage
@@ -251,7 +295,7 @@ def evaluate_forecasting(spark: SparkSession, root: str, size: dict = COMPACT, s
     on the validation rows, first 200 training rows dropped), and MSE / MAE on
     the test rows, scaled and in raw units.
     """
-    emb = encode_sliding(spark, root, size, seed, padding)
+    emb = encode_loads(spark, root, size, seed, padding)
     s = loads.scaled_readings(spark, root)
     stats = loads.channel_stats(loads.split_readings(spark, root)).select(
         "station", F.col("ot__mean").alias("_m"), F.col("ot__std").alias("_s"))
@@ -319,8 +363,7 @@ def detect_anomalies(spark: SparkSession, root: str, size: dict = COMPACT, seed:
     densifying and point adjustment.
     """
     series = benchmark_series(spark, root)
-    train = series.select("series_id", F.slice("x", 1, F.greatest("n_train", F.lit(1))).alias("x"))
-    model = training.fit(train, "series_id", "x", _cfg(1, size), seed=seed)
+    model = training.fit(training_steps(series), "series_id", "x", _cfg(1, size), seed=seed)
     gap = _embedding_gap(series.select("series_id", "x"), "series_id", model, padding)
     pts = _benchmark_points(spark, root).join(gap, ["series_id", "pos"])
     scored = aops.relative_score_from_err(pts, "series_id", "ts", "err")
@@ -355,18 +398,20 @@ def contrastive_loss(views: DataFrame, batch: str, series: str, t: str, z1: str,
 
     ``views`` holds one row per (batch, series, t) with the two views'
     vectors.  Each batch (bounded by the training batch size) is scored in
-    one Arrow task; series of a batch must share their length.
+    one Arrow task.  A step that some series of the batch lack counts for the others.
     """
     import pandas as pd
 
-    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([series, t])
-        keys = pdf[series].unique()
-        a = np.stack([np.stack(pdf[pdf[series] == k][z1].to_numpy()) for k in keys])
-        b = np.stack([np.stack(pdf[pdf[series] == k][z2].to_numpy()) for k in keys])
-        loss, _, _ = enc.hierarchical_loss(a.astype(float), b.astype(float), alpha, temporal_unit)
-        return pd.DataFrame({batch: [pdf[batch].iloc[0]], "n_series": [len(keys)], "length": [a.shape[1]],
-                             "loss": [loss]})
-
-    btype = dict(views.dtypes)[batch]
-    return views.groupBy(batch).applyInPandas(per_batch, f"{batch} {btype}, n_series int, length int, loss double")
+    def per_batch(rows: pd.DataFrame) -> pd.DataFrame:
+        names, who = np.unique(rows[series].to_numpy(), return_inverse=True)
+        when = (rows[t] - rows[t].min()).to_numpy()
+        both = np.stack([np.stack(rows[z].to_numpy()) for z in (z1, z2)]).astype(float)
+        stacked = np.zeros((2, len(names), when.max() + 1, both.shape[2]))
+        present = np.zeros(stacked.shape[1:3], bool)
+        stacked[:, who, when], present[who, when] = both, True
+        loss, _ = contrastive.view_loss(stacked, present, alpha, temporal_unit)
+        return pd.DataFrame({batch: [rows[batch].iloc[0]], "n_series": [len(names)], "length": [stacked.shape[2]],
+                             "n_steps": [len(rows)], "loss": [loss]})
+
+    kind = dict(views.dtypes)[batch]
+    return views.groupBy(batch).applyInPandas(per_batch, f"{batch} {kind}, n_series int, length int, n_steps int, loss double")

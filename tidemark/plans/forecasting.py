@@ -49,26 +49,25 @@ def embed_with_model(spark: SparkSession, root: str, size: dict = encoding.COMPA
     """One embedding per consecutive ``context``-reading block of every station.
 
     Each block is divided by its mean absolute value (1 when that is 0 or
-    missing), embedded by an encoder trained on the stations' training rows,
-    and max-pooled over time; ``scale`` is the divisor.
+    missing), embedded by an encoder trained on blocks of training rows that are
+    scaled in the same way, and max-pooled over time; ``scale`` is the divisor.
     """
     s = loads.split_readings(spark, root)
-    series = encoding.load_series(spark, root)
-    train = series.select("station", F.slice("x", 1, F.greatest(F.col("n_train"), F.lit(1))).alias("x"))
-    model = training.fit(train, "station", "x", encoding._cfg(len(loads.CHANNELS), size), seed=seed)
     blocks = (s.withColumn("block", (F.col("pos") / context).cast("int"))
               .groupBy("station", "block")
               .agg(F.array_sort(F.collect_list(F.struct("pos", F.array(*[F.col(c) for c in loads.CHANNELS])
-                                                        .alias("v"), "recorded_at"))).alias("_r")))
+                                                        .alias("v"), "recorded_at"))).alias("_r"),
+                   F.bool_and(F.col("split") == "train").alias("known")))
     absmean = F.aggregate(F.transform("_r", lambda r: F.aggregate(
         F.transform(r["v"], lambda v: F.coalesce(F.abs(v), F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)),
         F.lit(0.0), lambda a, b: a + b) / (F.size("_r") * len(loads.CHANNELS))
     blocks = blocks.withColumn("scale", F.when(absmean > 0, absmean).otherwise(F.lit(1.0)))
     blocks = blocks.select(F.concat_ws("|", "station", F.col("block").cast("string")).alias("key"),
-                           "station", "block", "scale",
+                           "station", "block", "scale", "known",
                            F.element_at("_r", -1)["recorded_at"].alias("context_end"),
                            F.transform("_r", lambda r: F.transform(r["v"], lambda v: v / F.col("scale")))
                            .alias("x"))
+    model = training.fit(blocks.where("known"), "key", "x", encoding._cfg(len(loads.CHANNELS), size), seed=seed)
     emb = training.encode_series(blocks.select("key", "x"), "key", "x", model, "full_series")
     return (emb.join(blocks.select("key", "station", "block", "context_end", "scale"), "key")
             .select("station", "block", "context_end", "scale", "embedding"))
