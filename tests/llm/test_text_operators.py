@@ -74,6 +74,24 @@ def test_fingerprints_estimate_jaccard():
     assert abs(minhash.likeness(prints[:1], prints[1:2])[0].as_py() - 396 / 596) < 0.15
 
 
+def test_signature_classes_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = [None, "", "one two", "One  two"]
+    for group in range(12):  # copies with more and more words changed, down to a similarity near the threshold
+        words = [f"g{group}w{k}" for k in range(200)]
+        for changes in (0, 0, 1, 2, 4, 6, 9):
+            edited = list(words)
+            for k in rng.sample(range(200), changes):
+                edited[k] = f"new{rng.random()}"
+            texts.append(" ".join(edited))
+    sets = [set(s) for s in minhash.shingle_sets(pa.array(texts)).to_pylist()]
+    want = list(range(len(texts)))
+    for _ in texts:
+        want = [min(want[j] for j, b in enumerate(sets) if not (a | b) or len(a & b) >= 0.8 * len(a | b)) for a in sets]
+    got = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(spark, docs_of(spark, texts)).collect()}
+    assert got == dict(enumerate(want))
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes <|end|>"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes <|end|>"),
             (4, 0, "user", "ho"), (4, 0, "user", "ho"), (None, 7, None, None)]  # made-up turns
@@ -131,7 +149,7 @@ def test_languages_and_quality_are_learned(spark):
 
 
 @pytest.mark.parametrize("run", [
-    lambda s, d: simhash.near_duplicates(s, d), lambda s, d: licenses.scan_licenses(d),
+    lambda s, d: simhash.near_duplicates(s, d), lambda s, d: minhash.near_duplicates(s, d), lambda s, d: licenses.scan_licenses(d),
     lambda s, d: bpe.encode_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")),
     lambda s, d: mixing.mix_documents(s, d, s.createDataFrame([], "doc_id long, domain string"), {"a": 1.0, "b": 1.0}),
     lambda s, d: d.select(language.language_column(F.col("text"), *language.learn_prototypes(d)))])

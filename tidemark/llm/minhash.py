@@ -11,9 +11,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import shingle_hashes, word_blocks
+from tidemark.llm.components import connected_components
+from tidemark.llm.words import BASE, mix, shingle_hashes, word_blocks
+from tidemark.session import scratch_path
 
 LANES = 128
 WIDTH = 5
@@ -76,3 +79,68 @@ def fingerprint_column(text, lanes: int = LANES, width: int = WIDTH):
         return fingerprints(column, lanes, width)
 
     return minhash(text)
+
+
+def band_keys(texts: pa.Array, rows: int = 5) -> pa.Array:
+    """One number per band of ``rows`` neighbouring lanes; texts that agree on a whole band share its number."""
+    minima = lane_minima(texts).astype(np.uint64)
+    bands = LANES // rows
+    keys = np.zeros((len(texts), bands), np.uint64)
+    for k in range(rows):
+        keys = mix(keys * BASE + minima[:, k:bands * rows:rows])
+    return pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), bands).cast(pa.list_(pa.int64()))
+
+
+def shingle_sets(texts: pa.Array, width: int = WIDTH) -> pa.Array:
+    """The distinct shingle hashes of every text."""
+    sets = []
+    for block in word_blocks(texts):
+        hashes, bounds = shingle_hashes(block, width)
+        sets += [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:])]
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
+def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Classes of documents linked by a Jaccard similarity of at least ``similarity``: ``(doc_id, class_id)``.
+
+    Equal texts are one text from the start.  Texts that share a band of their
+    signatures are candidates; each is compared with the two texts of least and
+    greatest digest in the band, by its whole shingle set, so the work grows with
+    the texts and not with the pairs among them.  Two like texts stay apart only
+    if no chain of such comparisons joins them; a test measures this.
+
+    ``class_id`` is the smallest ``doc_id`` of the class.  NULL counts as an empty
+    text, and texts without words are alike.  Repeated rows stay repeated.
+    """
+
+    @F.arrow_udf("array<long>")
+    def bands(column: pa.Array) -> pa.Array:
+        return band_keys(column)
+
+    @F.arrow_udf("array<long>")
+    def shingles(column: pa.Array) -> pa.Array:
+        return shingle_sets(column)
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        path = scratch_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    text = F.coalesce("text", F.lit(""))
+    marks = stored("signatures", docs.select("doc_id", F.md5(text).alias("node"), bands(text).alias("bands")))
+    texts = marks.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
+    keyed = texts.select("node", F.posexplode("bands").alias("band", "key"))
+    ends = keyed.groupBy("band", "key").agg(F.array(F.min("node"), F.max("node")).alias("ends")).where("ends[0] < ends[1]")
+    pairs = stored("candidates", keyed.join(ends, ["band", "key"]).select("node", F.explode("ends").alias("other"))
+                   .where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stored("shingles", docs.select(F.md5(text).alias("node"), text.alias("text")).join(compared, "node", "left_semi")
+                  .dropDuplicates(["node"]).select("node", shingles("text").alias("set")))
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"))
+    shared = F.size(F.array_intersect("x", "y"))
+    jaccard = F.coalesce(F.try_divide(shared, F.size("x") + F.size("y") - shared), F.lit(1.0))
+    roots = connected_components(spark, both.where(jaccard >= similarity).select("a", "b"))
+    rooted = marks.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return rooted.join(classes, "root").select("doc_id", "class_id")
