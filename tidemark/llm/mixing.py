@@ -79,9 +79,12 @@ def domain_posteriors(docs: DataFrame, weights: DataFrame, priors: list[float])
     That bounds their broadcast.
     """
     n = len(priors)
-    split = docs.where("text is not null").select(row_key().alias("row"), _words(F.col("text")).alias("words"))
-    found = (split.select("row", F.size("words").alias("size"), _each(F.col("words")).alias("word"))
-             .select("row", "size", F.xxhash64("word").alias("word")).join(F.broadcast(weights), "word", "left"))
+    split = (docs.where("text is not null").select(row_key().alias("row"), _words(F.col("text")).alias("words"))
+             .where(F.size("words") > 0))
+    # Only weighted words are aggregated; an empty one, of weight 0, keeps documents without any.
+    none = docs.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("word"), *[F.lit(0.0).alias(f"w{k}") for k in range(n)])
+    found = (split.select("row", F.size("words").alias("size"), _each(F.concat("words", F.array(F.lit("")))).alias("word"))
+             .select("row", "size", F.xxhash64("word").alias("word")).join(F.broadcast(weights.unionByName(none)), "word"))
     sums = found.groupBy("row").agg(
         F.max("size").cast("long").alias("n_tokens"), *[F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"z{k}") for k in range(n)])
     scores = [F.col(f"z{k}") + F.lit(priors[k]) for k in range(n)]
