@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -35,6 +36,29 @@ def test_write_rerun_and_merge(spark):
     assert got.close == key.close + 1
 
 
+def test_merge_stopped_during_the_swap_is_finished_by_the_next_call(spark, monkeypatch, tmp_path):
+    ingested = bars.ingest_bars(read_table(spark, data_dir("sf0.001"), "bar_rows"), keep_line_no=True)
+    table, stage, write = str(tmp_path / "table"), str(tmp_path / "stage"), bars.write_bar_table
+    write(ingested, table)
+    first = _rows(spark.read.parquet(table))
+    delivery = ingested.orderBy("ticker", "ts").limit(1)
+    day = delivery.first().bar_day
+
+    def stops_at_the_table(rows, path, **options):
+        if path != table:
+            return write(rows, path, **options)
+        (tmp_path / "table" / f"bar_day={day}").rename(tmp_path / "lost")  # the stored day is gone, the new one not there yet
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(bars, "write_bar_table", stops_at_the_table)
+    with pytest.raises(KeyboardInterrupt):
+        bars.merge_deliveries(spark, table, delivery, stage)
+    monkeypatch.undo()
+    assert len(_rows(spark.read.parquet(table))) < len(first)
+    bars.merge_deliveries(spark, table, delivery, stage)
+    assert _rows(spark.read.parquet(table)) == first
+
+
 def test_prepared_panel_outputs(spark):
     from tidemark.plans import market
     work = tempfile.mkdtemp(prefix="panel-")

@@ -17,6 +17,9 @@ Scale notes
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,17 +111,28 @@ def merge_deliveries(spark: SparkSession, table_path: str, new_bars: DataFrame,
 
     ``new_bars`` must carry ``line_no`` (``ingest_bars(..., keep_line_no=True)``).
     Only the days touched by the delivery are read, merged with the same
-    largest-line rule as ingestion, staged under ``staging_path`` (a new folder
-    the caller owns) and then swapped in with a dynamic partition overwrite.
-    Running it twice with the same delivery leaves the table unchanged.
+    largest-line rule as ingestion, staged in a new folder under ``staging_path``
+    and then swapped in with a dynamic partition overwrite.  Running it twice
+    with the same delivery leaves the table unchanged.
+
+    Use one ``staging_path`` per delivery.  After a stop, call again with the
+    same one: the swap deletes stored days before it brings in the new ones, so
+    a copy that was staged whole is swapped in as it is, never merged anew from
+    a table that may lack days.
     """
-    stored = spark.read.parquet(table_path)
-    touched = new_bars.select("bar_day").distinct()
-    old = stored.join(touched, "bar_day", "left_semi")
-    merged = dedupe_bars(
-        old.select("ticker", "ts", "line_no", *BAR_FIELDS)
-        .unionByName(new_bars.select("ticker", "ts", "line_no", *BAR_FIELDS)),
-        keep_line_no=True,
-    )
-    write_bar_table(merged, staging_path)
-    write_bar_table(spark.read.parquet(staging_path), table_path)
+    ready = f"{staging_path}/ready"
+    try:
+        copy = spark.read.parquet(ready).first()["copy"]
+    except AnalysisException:  # nothing is staged whole yet, so the table is untouched
+        copy = f"{staging_path}/{uuid.uuid4().hex}"
+        stored = spark.read.parquet(table_path)
+        touched = new_bars.select("bar_day").distinct()
+        old = stored.join(touched, "bar_day", "left_semi")
+        merged = dedupe_bars(
+            old.select("ticker", "ts", "line_no", *BAR_FIELDS)
+            .unionByName(new_bars.select("ticker", "ts", "line_no", *BAR_FIELDS)),
+            keep_line_no=True,
+        )
+        write_bar_table(merged, copy)
+        spark.createDataFrame([(copy,)], "copy string").coalesce(1).write.mode("append").parquet(ready)
+    write_bar_table(spark.read.parquet(copy), table_path)
