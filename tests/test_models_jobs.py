@@ -62,8 +62,30 @@ def test_encoder_jobs_run_small(spark):
     want = {r.key: r.n for r in encoding.labelled_series(spark, root).select("key", F.size("x").alias("n")).collect()}
     want |= {r.station: r.n for r in encoding.load_series(spark, root).select("station", F.size("x").alias("n")).collect()}
     assert {r.series: r["count"] for r in emb.groupBy("series").count().collect()} == want
-    metrics = encoding.detect_anomalies(spark, root, size=SMALL).first()
-    assert 0.0 <= metrics.precision <= 1.0 and 0.0 <= metrics.recall <= 1.0
+    metrics = {r.source: r for r in encoding.detect_anomalies(spark, root, size=SMALL).collect()}
+    assert set(metrics) == {"anomaly_files", "kpi_points"}
+    assert all(0.0 <= v <= 1.0 for r in metrics.values() for v in (r.precision, r.recall, r.f1))
+
+
+def test_run_outputs_have_metrics_of_every_dataset(spark):
+    root = data_dir("sf0.001")
+    rows = encoding.write_run_outputs(spark, root, size=SMALL).collect()
+    datasets = {r.dataset for r in encoding.labelled_series(spark, root).where("split = 'TEST'").select("dataset").distinct().collect()}
+    assert {r.dataset for r in rows if r.kind == "metric"} == datasets
+    assert {r.kind for r in rows} == {"metric", "loss", "checkpoints"}
+
+
+def test_neighbours_and_metrics_stay_within_a_group(spark):
+    from tidemark.operators import probes
+
+    schema = "k long, g string, z array<double>, y int"
+    train = spark.createDataFrame([(1, "a", [0.0], 0), (2, "b", [9.0], 1), (3, "b", [8.0], 0)], schema)
+    test = spark.createDataFrame([(4, "a", [9.0], 0), (5, "b", [0.0], 1), (6, "c", [0.0], 1)], schema)
+    found = probes.nearest_neighbours(train, test, "k", "z", "y", within="g")
+    assert {r.k: r.nn_id for r in found.collect()} == {4: 1, 5: 3}
+    scored = found.join(test.select("k", "g", "y"), "k")
+    metrics = probes.accuracy_and_macro_ap(scored, train.select("g", F.col("y").alias("cls")), "y", by=("g",))
+    assert {r.g: r.accuracy for r in metrics.collect()} == {"a": 1.0, "b": 0.0}
 
 
 def test_model_comparison_without_encoder_data_keeps_lag_models(spark):

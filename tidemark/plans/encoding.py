@@ -178,7 +178,9 @@ def write_run_outputs(spark: SparkSession, root: str, size: dict = COMPACT, seed
     metrics under one run folder, then reload everything from storage.
 
     The run folder is a new folder under the session's checkpoint directory.
-    Returns the reloaded metrics and losses as rows ``(kind, name, value)``.
+    Test lines are compared with the training lines of their own dataset.
+    Returns the reloaded metrics and losses as rows ``(kind, dataset, name,
+    value)``; only metrics have a dataset.
     """
     run = scratch_path(spark, "run")
     cfg = _cfg(1, size)
@@ -195,24 +197,30 @@ def write_run_outputs(spark: SparkSession, root: str, size: dict = COMPACT, seed
     reloaded = training.from_weights_table(spark.read.parquet(f"{run}/weights"), cfg)
     series = labelled_series(spark, root)
     pooled = training.encode_series(series, "key", "x", reloaded, "full_series")
-    feats = pooled.join(series.select("key", "split", F.col("label").try_cast("double").cast("int").alias("label")),
-                        "key")
-    pred = probes.nearest_neighbours(feats.filter("split = 'TRAIN'"), feats.filter("split = 'TEST'"),
-                                     "key", "embedding", "label")
-    pred = pred.join(feats.select("key", "label"), "key")
+    feats = pooled.join(series.select("key", "dataset", "split", F.col("label").try_cast("double").alias("label")), "key")
+    codes = labelled.label_codes(series.select("dataset", "split", "label")).select(
+        "dataset", F.col("label_num").alias("label"), F.col("code").cast("int").alias("code"))
+    feats = (feats.join(codes, ["dataset", "label"], "left")
+             .select("key", "dataset", "split", "embedding", F.coalesce("code", F.lit(-1)).alias("label")))  # -1: not a training label
+    known = feats.filter("split = 'TRAIN' AND label >= 0")
+    pred = probes.nearest_neighbours(known, feats.filter("split = 'TEST'"),
+                                     "key", "embedding", "label", within="dataset")
+    pred = pred.join(feats.select("key", "dataset", "label"), "key")
     pred.write.mode("overwrite").parquet(f"{run}/predictions")
-    classes = feats.filter("split = 'TRAIN'").select(F.col("label").alias("cls")).distinct()
-    probes.accuracy_and_macro_ap(spark.read.parquet(f"{run}/predictions"), classes) \
+    classes = known.select("dataset", F.col("label").alias("cls")).distinct()
+    probes.accuracy_and_macro_ap(spark.read.parquet(f"{run}/predictions"), classes, by=("dataset",)) \
         .write.mode("overwrite").parquet(f"{run}/metrics")
     metrics = spark.read.parquet(f"{run}/metrics")
     losses = spark.read.parquet(f"{run}/losses")
     n_ckpt = spark.read.parquet(f"{run}/checkpoints").select("round").distinct().count()
-    m_rows = metrics.select(F.inline(F.array(
+    m_rows = metrics.select("dataset", F.inline(F.array(
         F.struct(F.lit("metric").alias("kind"), F.lit("accuracy").alias("name"), F.col("accuracy").alias("value")),
-        F.struct(F.lit("metric").alias("kind"), F.lit("macro_ap").alias("name"), F.col("macro_ap").alias("value")))))
-    l_rows = losses.select(F.lit("loss").alias("kind"), F.concat(F.lit("round_"), F.col("round").cast("string"))
+        F.struct(F.lit("metric").alias("kind"), F.lit("macro_ap").alias("name"), F.col("macro_ap").alias("value"))))
+                            ).select("kind", "dataset", "name", "value")
+    l_rows = losses.select(F.lit("loss").alias("kind"), F.lit(None).cast("string").alias("dataset"), F.concat(F.lit("round_"), F.col("round").cast("string"))
                            .alias("name"), F.col("loss").alias("value"))
-    c_rows = spark.createDataFrame([("checkpoints", "saved", float(n_ckpt))], "kind string, name string, value double")
+    c_rows = spark.createDataFrame([("checkpoints", None, "saved", float(n_ckpt))],
+                                   "kind string, dataset string, name string, value double")
     return m_rows.unionByName(l_rows).unionByName(c_rows)
 
 
@@ -333,7 +341,11 @@ def evaluate_forecasting(spark: SparkSession, root: str, size: dict = COMPACT, s
 # ---------------------------------------------------------------- anomaly protocol
 
 def _embedding_gap(series: DataFrame, key: str, model: training.TrainedEncoder, padding: int) -> DataFrame:
-    return training.causal_gap(series, key, "x", model, padding)
+    """Gap of every point, written once: scoring and suppression read it several times."""
+    spark = series.sparkSession
+    path = scratch_path(spark, "embedding-gaps")
+    training.causal_gap(series, key, "x", model, padding).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _benchmark_points(spark: SparkSession, root: str) -> DataFrame:
@@ -351,26 +363,50 @@ def _ad_metrics(alerts: DataFrame, delay: int) -> DataFrame:
     return aops.precision_recall_f1(adj, "label", "adjusted")
 
 
-def detect_anomalies(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
-                     delay: int = anomaly.BENCH_DELAY, padding: int = PADDING) -> DataFrame:
-    """Embedding-gap anomaly detection on the benchmark series.
-
-    The encoder trains on the train halves; each point is scored by the L1
-    gap between its causal embedding with and without its own step, turned
-    into a relative score against the mean of the 21 previous gaps; test
-    points above the train mean plus four deviations alert, repeats within
-    ``delay`` are suppressed, and precision, recall and F1 are pooled after
-    densifying and point adjustment.
-    """
-    series = benchmark_series(spark, root)
+def _halves_metrics(series: DataFrame, points: DataFrame, size: dict, seed: int, delay: int, padding: int) -> DataFrame:
+    """Train on the first halves, alert on the second: ``series`` as vectors, ``points`` with ``pos`` and ``split``."""
     model = training.fit(training_steps(series), "series_id", "x", _cfg(1, size), seed=seed)
     gap = _embedding_gap(series.select("series_id", "x"), "series_id", model, padding)
-    pts = _benchmark_points(spark, root).join(gap, ["series_id", "pos"])
-    scored = aops.relative_score_from_err(pts, "series_id", "ts", "err")
+    scored = aops.relative_score_from_err(points.join(gap, ["series_id", "pos"]), "series_id", "ts", "err")
     alerts = aops.fixed_threshold(scored, "series_id", 22, 4.0)
     alerts = alerts.withColumn("pos", F.row_number().over(series_window("series_id", "ts")) - 1)
-    alerts = aops.suppress_repeats(alerts, delay, "series_id", "pos", "alert")
-    return _ad_metrics(alerts, delay)
+    return _ad_metrics(aops.suppress_repeats(alerts, delay, "series_id", "pos", "alert"), delay)
+
+
+def _prepared_kpis(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The prepared KPI series as vectors and as points."""
+    path = scratch_path(spark, "prepared-kpis")
+    anomaly.prepare_anomaly_dataset(spark, root).write.parquet(path)
+    points = aops.positions(spark.read.parquet(path), "series_id", "ts")
+    rows = F.array_sort(F.collect_list(F.struct("ts", "value")))
+    series = (points.groupBy("series_id").agg(rows.alias("_r"), F.count_if(F.col("split") == "train").alias("n_train"))
+              .select("series_id", F.transform("_r", lambda r: F.array(r["value"])).alias("x"), "n_train"))
+    return series, points
+
+
+def detect_anomalies(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
+                     delay: int = anomaly.BENCH_DELAY, kpi_delay: int = anomaly.KPI_DELAY,
+                     padding: int = PADDING) -> DataFrame:
+    """Embedding-gap anomaly detection on the benchmark series and the prepared KPI series.
+
+    For each table (``source``) an encoder trains on the train halves; each point
+    is scored by the L1 gap between its causal embedding with and without its own
+    step, turned into a relative score against the mean of the 21 previous gaps;
+    test points above the train mean plus four deviations alert, repeats within
+    the table's delay are suppressed, and precision, recall and F1 are pooled
+    after densifying and point adjustment.  A table without an observed training
+    value has NULL metrics.
+    """
+    tables = {"anomaly_files": (benchmark_series(spark, root), _benchmark_points(spark, root), delay),
+              "kpi_points": (*_prepared_kpis(spark, root), kpi_delay)}
+    parts = []
+    for source, (series, points, wait) in tables.items():
+        try:
+            metrics = _halves_metrics(series, points, size, seed, wait, padding)
+        except training.NoTrainingData:
+            metrics = spark.createDataFrame([(None, None, None)], "precision double, recall double, f1 double")
+        parts.append(metrics.select(F.lit(source).alias("source"), "precision", "recall", "f1"))
+    return parts[0].unionByName(parts[1])
 
 
 def detect_anomalies_coldstart(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
