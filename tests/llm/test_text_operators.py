@@ -92,6 +92,18 @@ def test_signature_classes_equal_brute_force(spark):
     assert got == dict(enumerate(want))
 
 
+def template_pairs(pairs):
+    """Texts 2k and 2k + 1 have a similarity of 0.83; all others share a template and have 0.79."""
+    words = lambda name, n: [f"{name}w{k}" for k in range(n)]
+    return [" ".join(words("all", 180) + words(f"pair{k // 2}", 6) + words(f"own{k}", 18)) for k in range(2 * pairs)]
+
+
+def test_pairs_are_found_among_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 20_000)  # several blocks
+    got = {r["doc_id"]: r["class_id"] for r in minhash.near_duplicates(spark, docs_of(spark, template_pairs(400))).collect()}
+    assert got == {k: k - k % 2 for k in range(800)}
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes <|end|>"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes <|end|>"),
             (4, 0, "user", "ho"), (4, 0, "user", "ho"), (None, 7, None, None)]  # made-up turns

@@ -20,6 +20,8 @@ from tidemark.session import scratch_path
 
 LANES = 128
 WIDTH = 5
+BLOCK_SHINGLES = 500_000  # two blocks of texts of about this size meet in a task
+TEXT_COST = 100  # what a text counts besides its shingles
 
 
 def permutations(lanes: int = LANES) -> tuple[np.ndarray, np.ndarray]:
@@ -100,14 +102,79 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> pa.Array:
     return pa.array(sets, pa.list_(pa.int64()))
 
 
+def links_between(nodes: list[str], labels: np.ndarray, bands: np.ndarray, band: int, sets: pa.ListArray,
+                  first: int | None, similarity: float) -> list[tuple[str, str]]:
+    """Links that join the classes (``labels``) of texts with a Jaccard similarity of at least ``similarity``.
+
+    The ``first`` texts are compared with the others, or all with each other if
+    it is None.  Left out are pairs within one class, also one joined here, and
+    those that agree on an earlier band, where they meet as well.
+    """
+    bounds = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+    values, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    sizes, held, labels, links = np.diff(bounds), np.zeros(len(values), bool), labels.copy(), []
+    for k in range(len(nodes) if first is None else first):
+        start = k + 1 if first is None else first
+        met = (bands[start:, :band] == bands[k, :band]).any(axis=1)
+        others = start + np.flatnonzero((labels[start:] != labels[k]) & ~met)
+        if not len(others):
+            continue
+        own = codes[bounds[k]:bounds[k + 1]]
+        held[own] = True
+        ends = np.cumsum(sizes[others])
+        at = np.arange(ends[-1]) + np.repeat(bounds[others] - ends + sizes[others], sizes[others])
+        sums = np.concatenate([[0], np.cumsum(held[codes[at]])])
+        held[own] = False
+        shared = sums[ends] - sums[ends - sizes[others]]
+        union = sizes[k] + sizes[others] - shared
+        alike = others[np.where(union > 0, shared / np.maximum(union, 1), 1.0) >= similarity]
+        joined, one_each = np.unique(labels[alike], return_index=True)
+        links += [(nodes[k], nodes[j]) for j in alike[one_each]]
+        labels[np.isin(labels, joined)] = labels[k]
+    return links
+
+
+def _links_within_bands(texts: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between texts that share a band but are in different classes so far.
+
+    The texts of a band are dealt into blocks, and every two blocks meet in a
+    task of their own, so no task grows with the band.  Bands of up to three
+    texts are complete once all are compared with both ends.
+    """
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        band, _, low, high = (k.as_py() for k in key)
+        table = table.combine_chunks().sort_by("block")
+        column = lambda name: table[name].combine_chunks()
+        bands = column("bands").flatten().to_numpy().reshape(len(table), -1)
+        labels = np.unique(column("root").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)[1]
+        first = None if low == high else int(pa.compute.sum(pa.compute.equal(table["block"], low)).as_py() or 0)
+        links = links_between(column("node").to_pylist(), labels, bands, band, column("set"), first, similarity)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.string()), "b": pa.array([b for _, b in links], pa.string())})
+
+    placed = (texts.join(sets.select("node", (F.size("set") + TEXT_COST).alias("cost")), "node").join(roots, "node", "left")
+              .select("node", F.coalesce("root", "node").alias("root"), "cost", F.posexplode("bands").alias("band", "key")))
+    mixed = (placed.groupBy("band", "key")
+             .agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+                  F.ceil(F.sum("cost") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+             .where("n > 3 and low < high").select("band", "key", "blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (placed.join(mixed, ["band", "key"]).withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("node", "root", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .join(texts, "node").join(sets, "node")
+            .groupBy("band", "key", "low", "high").applyInArrow(compare, "a string, b string"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of at least ``similarity``: ``(doc_id, class_id)``.
 
     Equal texts are one text from the start.  Texts that share a band of their
-    signatures are candidates; each is compared with the two texts of least and
-    greatest digest in the band, by its whole shingle set, so the work grows with
-    the texts and not with the pairs among them.  Two like texts stay apart only
-    if no chain of such comparisons joins them; a test measures this.
+    signatures are candidates, compared by their whole shingle sets: first each
+    with the two texts of least and greatest digest in the band, which joins most
+    copies, then all that are still in different classes with each other.  The
+    second step takes time by the square of the classes only where many texts
+    share much of their wording without being alike.
 
     ``class_id`` is the smallest ``doc_id`` of the class.  NULL counts as an empty
     text, and texts without words are alike.  Repeated rows stay repeated.
@@ -128,7 +195,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.
 
     text = F.coalesce("text", F.lit(""))
     marks = stored("signatures", docs.select("doc_id", F.md5(text).alias("node"), bands(text).alias("bands")))
-    texts = marks.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
+    texts = marks.groupBy("node").agg(F.first("bands").alias("bands"))
     keyed = texts.select("node", F.posexplode("bands").alias("band", "key"))
     ends = keyed.groupBy("band", "key").agg(F.array(F.min("node"), F.max("node")).alias("ends")).where("ends[0] < ends[1]")
     pairs = stored("candidates", keyed.join(ends, ["band", "key"]).select("node", F.explode("ends").alias("other"))
@@ -141,6 +208,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = 0.
     shared = F.size(F.array_intersect("x", "y"))
     jaccard = F.coalesce(F.try_divide(shared, F.size("x") + F.size("y") - shared), F.lit(1.0))
     roots = connected_components(spark, both.where(jaccard >= similarity).select("a", "b"))
+    links = _links_within_bands(texts, roots, sets, similarity)
+    roots = connected_components(spark, roots.select("node", "root").union(links))
     rooted = marks.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rooted.join(classes, "root").select("doc_id", "class_id")
