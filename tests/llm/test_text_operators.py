@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -120,6 +121,25 @@ def test_licences_are_found_in_order(spark):
     assert all(any(w in s.lower() for w in licenses.KEYWORDS) for s in licenses.SENTENCES.values())
 
 
+def full_text(*names):
+    return [licenses.SENTENCES[n] for n in names]
+
+
+def test_licences_are_found_in_comments_and_lists(spark):
+    grant, notice = full_text("mit-grant", "mit-notice")
+    forms, source, binary = full_text("bsd-forms", "bsd-source", "bsd-binary")
+    mit = [*textwrap.wrap(grant + ":", 70), "", *textwrap.wrap(notice + ".", 70)]
+    bsd = [*textwrap.wrap(forms + ":", 70), *textwrap.wrap("1. " + source + ".", 70), *textwrap.wrap("2. " + binary + ".", 70)]
+    bare = [*textwrap.wrap(forms + ":", 70), *textwrap.wrap("(a) " + source, 70), *textwrap.wrap("(b) " + binary, 70)]
+    gpl = textwrap.wrap(". ".join(full_text("gpl-free", "gpl-hope", "gpl-details")) + ".", 60)
+    texts, want = [], set()
+    for name, n, lines in (("MIT", 2, mit), ("BSD-2-Clause", 3, bsd), ("BSD-2-Clause", 3, bare), ("GPL-3.0-or-later", 3, gpl)):
+        for mark in ("", "# ", " * ", "// ", "dnl "):
+            want.add((len(texts), name, n))
+            texts.append("\n".join((mark + line).rstrip() for line in ["Copyright 2020 Somebody", "", *lines, "", "code = 1"]))
+    assert {tuple(r) for r in licenses.scan_licenses(docs_of(spark, texts)).collect()} == want
+
+
 def test_neighbours_find_nearly_all_and_ties_are_exact(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)

@@ -88,24 +88,33 @@ KEYWORDS = ["license", "permission", "redistribution", "rights", "warranty", "mp
 
 #: White space after an end mark (not after a single letter or digit, as in "v. 2.0" or "1. Source").
 END_MARK = r"(?<=[.!?])(?<!\s\w\.)\s+"
+#: A line without a letter or digit is empty, also one with just a comment mark ("#", "*", "//").
+EMPTY_LINE = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+#: The start of a list entry on a new line, also in a comment: "2.", "(b)", "-" or "# *".  A lone "*" may be a comment mark.
+LIST_MARK = r"\n[^\p{L}\p{N}\n]*(?=\b(?:\d{1,2}|[a-zA-Z])[.)]\s)|\n\s*(?:[-•]|(?:#+|//+|[*;]+)[ \t]+[-*•])[ \t]"
+#: Comment marks made of letters.
+COMMENT_WORD = r"(?im)^[ \t]*(?:dnl|@?rem)\b"
 
 
 def _normalised(sentence):
     """Lower case without list number; every run of other characters than letters and digits is one space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"^\s*\d+\.\s", ""), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"^[^\p{L}\p{N}]*(?:\d{1,2}|[a-z])[.)]\s", ""), r"[^\p{L}\p{N}]+", " "))
 
 
 def known_sentences(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``reading``, ``place`` and ``sentence`` (identifier) of every known sentence.
 
-    Licence texts are often wrapped, so each text is read twice: with every line
-    break as a sentence end, and with only empty lines as such.
+    Licence texts are often wrapped, also within source comments, so each text is
+    read three times: with every line break as a sentence end, with only empty
+    lines as such, and with empty lines, colons and list marks.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, words string").select("sentence", _normalised(F.col("words")).alias("words"))
     candidates = (docs.select("doc_id", "text").where(" or ".join(f"contains(lower(text), '{w}')" for w in KEYWORDS))
                   .select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text"))
-    readings = F.array(F.split("text", END_MARK + r"|\n"), F.split("text", END_MARK + r"|\n\s*\n"))
+    text = F.regexp_replace("text", COMMENT_WORD, "")
+    ends = [r"\n", EMPTY_LINE, EMPTY_LINE + r"|(?<=:)\s+|" + LIST_MARK]
+    readings = F.array(*[F.split(text, f"{END_MARK}|{end}") for end in ends])
     return (candidates.select("doc_id", "row", F.posexplode(readings).alias("reading", "sentences"))
             .select("doc_id", "row", "reading", F.posexplode("sentences").alias("place", "words"))
             .withColumn("words", _normalised(F.col("words"))).where("words <> ''")
