@@ -131,7 +131,7 @@ def test_licences_are_found_in_comments_and_lists(spark):
     mit = [*textwrap.wrap(grant + ":", 70), "", *textwrap.wrap(notice + ".", 70)]
     bsd = [*textwrap.wrap(forms + ":", 70), *textwrap.wrap("1. " + source + ".", 70), *textwrap.wrap("2. " + binary + ".", 70)]
     bare = [*textwrap.wrap(forms + ":", 70), *textwrap.wrap("(a) " + source, 70), *textwrap.wrap("(b) " + binary, 70)]
-    gpl = textwrap.wrap(". ".join(full_text("gpl-free", "gpl-hope", "gpl-details")) + ".", 60)
+    gpl = textwrap.wrap(". ".join(full_text("General 3 later", "gpl-hope", "General details")) + ".", 60)
     texts, want = [], set()
     for name, n, lines in (("MIT", 2, mit), ("BSD-2-Clause", 3, bsd), ("BSD-2-Clause", 3, bare), ("GPL-3.0-or-later", 3, gpl)):
         for mark in ("", "# ", " * ", "// ", "dnl "):
@@ -140,6 +140,25 @@ def test_licences_are_found_in_comments_and_lists(spark):
     assert {tuple(r) for r in licenses.scan_licenses(docs_of(spark, texts)).collect()} == want
 
 
+def test_licences_with_holders_programs_and_tags(spark):
+    bsd = ". ".join(full_text("bsd-forms", "bsd-source", "bsd-binary")).replace("are met.", "are met:")
+    tail = " may be used to endorse or promote products derived from this software without specific prior written permission."
+    gnu = ("{0} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {1} Public\nLicense as published by the Free Software "
+           "Foundation; either\nversion {2} of the License, or (at your option) any later version.\n\n{0} is distributed in the hope that it will be useful,\n"
+           "but WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU\n{1} Public License for more details.\n")
+    cases = [
+        (f"{bsd}. Neither the name of Google Inc. nor the names of its\ncontributors{tail}", {("BSD-3-Clause", 4)}),
+        (f"{bsd}. Neither the name of the University nor the names of its contributors{tail}", {("BSD-3-Clause", 4)}),
+        (gnu.format("This program", "General", "2"), {("GPL-2.0-or-later", 3)}),
+        (gnu.format("This library", "Lesser General", "2.1"), {("LGPL-2.1-or-later", 3)}),
+        (gnu.format("Some Tool", "Affero General", "3"), {("AGPL-3.0-or-later", 3)}),
+        ("# SPDX-License-Identifier: mit\nx = 1", {("MIT", 1)}),
+        ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR EPL-2.0 */", {("GPL-2.0-or-later", 1), ("EPL-2.0", 1)}),
+    ]
+    found = {(r["doc_id"], r["license"], r["n_sentences"]) for r in licenses.scan_licenses(docs_of(spark, [text for text, _ in cases])).collect()}
+    assert found == {(k, *each) for k, (_, want) in enumerate(cases) for each in want}
+
+
 def test_neighbours_find_nearly_all_and_ties_are_exact(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)

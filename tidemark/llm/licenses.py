@@ -27,9 +27,8 @@ SENTENCES = {
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3",
     "gpl3-short": "Licensed under the GNU General Public License v3.0",
     "gpl2-short": "Licensed under the GNU General Public License v2.0",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
-    "gpl-details": "See the GNU General Public License for more details",
+    "lgpl2-short": "Licensed under the GNU Lesser General Public License v2.1",
     "lgpl3-short": "Licensed under the GNU Lesser General Public License v3.0",
     "agpl3-short": "Licensed under the GNU Affero General Public License v3.0",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0",
@@ -63,8 +62,7 @@ RULES = [
     ("GPL-3.0-only", ["gpl3-work"]),
     ("GPL-3.0-only", ["gpl3-short"]),
     ("GPL-2.0-only", ["gpl2-short"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-hope", "gpl-details"]),
+    ("LGPL-2.1-only", ["lgpl2-short"]),
     ("LGPL-3.0-only", ["lgpl3-short"]),
     ("AGPL-3.0-only", ["agpl3-short"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
@@ -83,6 +81,38 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
+#: The GNU licences with a standard notice: SPDX identifier, name and version.
+GNU_LICENSES = [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.0", "Lesser General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]
+for _spdx, _name, _version in GNU_LICENSES:
+    _terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    _by = "as published by the Free Software Foundation"
+    _details = f"{_name} details"
+    SENTENCES[_details] = f"See the GNU {_name} Public License for more details"
+    for _form, _end, _words in (
+            ("later", "or-later", f"{_terms} {_by}, either version {_version} of the License, or (at your option) any later version"),
+            ("only", "only", f"{_terms} {_by}, version {_version} of the License"),
+            ("short only", "only", f"{_terms} {_by}, version {_version}"),
+            ("version first", "only", f"{_terms} version {_version} {_by}")):
+        _key = f"{_name} {_version} {_form}"
+        SENTENCES[_key] = _words
+        RULES += [(f"{_spdx}-{_end}", [_key]), (f"{_spdx}-{_end}", [_key, "gpl-hope", _details])]
+
+#: Parts of normalised sentences that name a program, a holder or more detail, and the wording looked up instead.
+VARIANTS = [
+    (r"^.*\bis free software you (?:can|may) redistribute it", "this program is free software you can redistribute it"),
+    (r"^.*\bis distributed in the hope that it will be useful but without any warranty.*$",
+     "this program is distributed in the hope that it will be useful but without any warranty"),
+    (r"^.*\bnames? of .{1,200} may (?:not )?be used to endorse or promote",
+     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"),
+]
+
+#: An SPDX tag and its expression, such as "(MIT OR GPL-2.0-only WITH Classpath-exception-2.0)".
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*(?<![.-])\)*"
+SPDX_TAG = rf"(?i:SPDX-License-Identifier):[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
+
 #: Every known sentence has one of these words; a text without them is done.
 KEYWORDS = ["license", "permission", "redistribution", "rights", "warranty", "mpl", "copyright", "public domain"]
 
@@ -98,7 +128,26 @@ COMMENT_WORD = r"(?im)^[ \t]*(?:dnl|@?rem)\b"
 
 def _normalised(sentence):
     """Lower case without list number; every run of other characters than letters and digits is one space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"^[^\p{L}\p{N}]*(?:\d{1,2}|[a-z])[.)]\s", ""), r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"^[^\p{L}\p{N}]*(?:\d{1,2}|[a-z])[.)]\s", ""), r"[^\p{L}\p{N}]+", " "))
+    for pattern, wording in VARIANTS:
+        words = F.regexp_replace(words, pattern, wording)
+    return words
+
+
+def tagged_licenses(docs: DataFrame) -> DataFrame:
+    """``row``, ``doc_id`` and ``license`` of every licence in an SPDX tag, whether known here or not.
+
+    Exceptions ("WITH ...") are left out.  Names are written as in ``RULES``, and
+    the older "GPL-2.0" and "GPL-2.0+" as "GPL-2.0-only" and "GPL-2.0-or-later".
+    """
+    names = F.create_map(*[F.lit(x) for name in sorted({name for name, _ in RULES}) for x in (name.lower(), name)])
+    tags = F.explode(F.regexp_extract_all("text", F.lit(SPDX_TAG), F.lit(1)))
+    parts = F.regexp_extract_all(F.regexp_replace("tag", r"\sWITH\s+\S+", ""), F.lit(r"[A-Za-z0-9.+-]+"), F.lit(0))
+    name = F.regexp_replace(F.regexp_replace("name", r"(?i)^([AL]?GPL-\d\.\d)\+$", "$1-or-later"), r"(?i)^([AL]?GPL-\d\.\d)$", "$1-only")
+    return (docs.where("contains(lower(text), 'spdx-license-identifier')")
+            .select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", tags.alias("tag"))
+            .select("row", "doc_id", F.explode(parts).alias("name")).where("name not in ('AND', 'OR', 'NONE', 'NOASSERTION')")
+            .select("row", "doc_id", F.coalesce(F.try_element_at(names, F.lower(name)), name).alias("license")))
 
 
 def known_sentences(docs: DataFrame) -> DataFrame:
@@ -128,7 +177,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``.  Sentences are compared without case and
     punctuation; unknown ones in between are passed over.  Where several rules
     start at one sentence, the longest counts; ``n_sentences`` is the length of
-    the longest rule met for a licence.  Texts that are NULL, empty or free of
+    the longest rule met for a licence, and an SPDX tag counts as one sentence.  Texts that are NULL, empty or free of
     licences give no row; exactly repeated rows give one.
     """
     rules = docs.sparkSession.createDataFrame([(name, ids[0], ids) for name, ids in RULES], "license string, sentence string, rule array<string>")
@@ -140,5 +189,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             .where(F.slice("following", F.lit(1), F.size("rule")) == F.col("rule")))
     best = hits.groupBy("row", "reading", "place").agg(
         F.first("doc_id").alias("doc_id"), F.max(F.struct(F.size("rule").alias("n_sentences"), "license")).alias("best"))
-    return (best.groupBy("row", "best.license").agg(F.first("doc_id").alias("doc_id"), F.max("best.n_sentences").alias("n_sentences"))
+    found = best.select("row", "doc_id", "best.license", "best.n_sentences").union(tagged_licenses(docs).withColumn("n_sentences", F.lit(1)))
+    return (found.groupBy("row", "license").agg(F.first("doc_id").alias("doc_id"), F.max("n_sentences").alias("n_sentences"))
             .select("doc_id", "license", "n_sentences"))
