@@ -184,6 +184,16 @@ def test_mixture_thins_out_the_marked_domain(spark):
     assert 20 < sum(k % 4 == 0 for k in kept if k < 800) < 120 and sum(k % 4 > 0 for k in kept if k < 800) >= 570
 
 
+def test_mixture_repeats_a_rare_domain_up_to_its_target(spark):
+    texts = [f"plain text number {k}" + (" awful nasty vile" if k % 50 == 0 else "") for k in range(2000)]
+    labels = spark.createDataFrame([(k, "good" if k % 50 else "bad") for k in range(2000)], "doc_id long, domain string")
+    rates = mixing.mixing_rates(spark, docs_of(spark, texts), labels, {"good": 0.8, "bad": 0.2}).toPandas()
+    tokens = rates.n_tokens * rates.rate
+    assert abs((tokens * rates.p1).sum() / tokens.sum() - 0.2) < 0.005
+    capped, misses = mixing.fit_rates(spark.createDataFrame(rates[["n_tokens", "p0", "p1"]]), [0.8, 0.2], most=2.0)
+    assert misses[1] < -0.1
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(1)
     make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(30))

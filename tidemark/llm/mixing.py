@@ -10,6 +10,7 @@ per domain and step comes back.
 
 from __future__ import annotations
 
+import warnings
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,15 +99,19 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def fit_rates(posteriors: DataFrame, shares: list[float], most: float = 4.0, steps: int = 40, tolerance: float = 1e-3) -> Column:
-    """Column expression for each document's rate (0 to ``most``), over the columns of ``posteriors``.
+def fit_rates(posteriors: DataFrame, shares: list[float], most: float | None = None, steps: int = 40,
+              tolerance: float = 1e-3) -> tuple[Column, list[float]]:
+    """Each document's rate, an expression over the columns of ``posteriors``, and what each domain misses.
+
+    Rates are at least 0, and at most ``most`` if given.  A miss is the share of
+    the total by which a domain has more (or, if negative, less) than its target.
 
     The domain with the largest target is used once in full, which sets the
     total; the others are thinned out or repeated to suit.  Rates start at 1.
     Each step moves them against the gradient of the squared misses, every
     domain scaled by its tokens, and projects them back into their range; with
-    that scaling a step of 1 always converges.  It stops when all misses, or
-    their last changes, are below ``tolerance`` of the total.
+    that scaling a step of 1 always converges.  It stops when all misses are below
+    ``tolerance`` of the total, or no longer change by a hundredth of that.
     """
     n = len(shares)
     mass = [F.col("n_tokens") * F.col(f"p{k}") for k in range(n)]
@@ -118,17 +123,22 @@ def fit_rates(posteriors: DataFrame, shares: list[float], most: float = 4.0, ste
     main = max(range(n), key=lambda k: shares[k])
     budget = available[main] * sum(shares) / shares[main]
     if not budget:
-        return F.lit(1.0)
-    rate, reached, before = F.lit(1.0), available, None
+        return F.lit(1.0), [0.0] * n
+
+    def missed(reached: list[float]) -> list[float]:
+        return [r - budget * s / sum(shares) for r, s in zip(reached, shares)]
+
+    rate, misses, before = F.lit(1.0), missed(available), None
     for _ in range(steps):
-        misses = [r - budget * s / sum(shares) for r, s in zip(reached, shares)]
         moves = [m - b for m, b in zip(misses, before)] if before else misses
-        if min(max(map(abs, misses)), max(map(abs, moves))) <= tolerance * budget:
+        if max(map(abs, misses)) <= tolerance * budget or max(map(abs, moves)) <= tolerance * budget / 100:
             break
         slope = sum((F.col(f"p{k}") * F.lit(misses[k] / available[k]) for k in range(n) if available[k]), F.lit(0.0))
-        rate = F.least(F.lit(most), F.greatest(F.lit(0.0), rate - slope))
-        before, reached = misses, domain_tokens(rate)
-    return rate
+        rate = F.greatest(F.lit(0.0), rate - slope)
+        if most is not None:
+            rate = F.least(F.lit(most), rate)
+        before, misses = misses, missed(domain_tokens(rate))
+    return rate, [m / budget for m in misses]
 
 
 def mixing_rates(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
@@ -137,13 +147,17 @@ def mixing_rates(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targ
 
     ``copies`` rounds the rate up or down at random, by a hash of the document,
     so that its expected value is the rate.  Documents without a word have no
-    row here: they weigh nothing.
+    row here: they weigh nothing.  A warning names the domains that miss their
+    target by more than half a percent of all tokens.
     """
     weights, priors = domain_weights(docs, labelled, list(targets), sample_rows)
     path = scratch_path(spark, "domain-posteriors")
     domain_posteriors(docs, weights, priors).write.parquet(path)
     posteriors = spark.read.parquet(path)
-    rated = posteriors.withColumn("rate", fit_rates(posteriors, list(targets.values())))
+    rate, misses = fit_rates(posteriors, list(targets.values()))
+    if far := {d: round(m, 4) for d, m in zip(targets, misses) if abs(m) > 0.005}:
+        warnings.warn(f"domains miss their target by these shares of all tokens: {far}", stacklevel=2)
+    rated = posteriors.withColumn("rate", rate)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "row"), F.lit(1 << 30)) / float(1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
