@@ -194,6 +194,11 @@ def test_mixture_repeats_a_rare_domain_up_to_its_target(spark):
     assert misses[1] < -0.1
 
 
+def test_letters_beyond_the_basic_plane_count():
+    texts = ["𐌰𐍄𐍄𐌰 𐌿𐌽𐍃𐌰𐍂", "𞤀𞤣𞤤𞤢𞤥", "𠀀𠀁𠀂", "𝐚𝐛𝐜", "😀 123"]
+    assert language.Profiles().bundle(texts).any(axis=1).tolist() == [True] * 4 + [False]
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(1)
     make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(30))

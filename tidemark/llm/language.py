@@ -23,9 +23,9 @@ MOST_GRAMS = 12_000
 
 
 def _letter_slots() -> np.ndarray:
-    """Slot of every character below U+10000: 0 for what isn't a letter."""
-    slots = np.zeros(1 << 16, np.uint8)
-    letters = np.array([c for c in range(1 << 16) if chr(c).isalpha()])
+    """Slot of every character: 0 for what isn't a letter."""
+    slots = np.zeros(0x110000, np.uint8)
+    letters = np.flatnonzero(np.char.isalpha(np.arange(len(slots), dtype=np.uint32).view("U1")))
     slots[letters] = 27 + (letters * 37) % (SLOTS - 27)
     slots[ord("a"):ord("z") + 1] = np.arange(1, 27)
     return slots
@@ -59,7 +59,7 @@ class Profiles:
     def _bundle(self, texts: list[str]) -> np.ndarray:
         """One vector per text; zero where a text has no letter."""
         joined = np.frombuffer("".join(f"  {t} " for t in texts).encode("utf-32-le", "replace"), np.uint32)
-        slots = self.slots[np.minimum(joined, 0xFFFF)].astype(np.int32)
+        slots = self.slots[joined].astype(np.int32)
         ends = np.cumsum([len(t) + 3 for t in texts])
         codes = (slots[:-2] * SLOTS + slots[1:-1]) * SLOTS + slots[2:]
         held = np.flatnonzero(slots[1:-1])  # a gram belongs to its middle letter
