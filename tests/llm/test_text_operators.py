@@ -214,6 +214,12 @@ def test_languages_and_quality_are_learned(spark):
     assert quality.fit_quality(spark, docs.limit(0), labels) is None
 
 
+def test_words_of_unlabelled_texts_have_vectors(spark):
+    docs = docs_of(spark, ["good plain words", "bad poor words", "unlabelled zebra text"])
+    model = quality.fit_quality(spark, docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    assert quality.pooled(pa.array(["zebra"]), model.words).any()
+
+
 @pytest.mark.parametrize("run", [
     lambda s, d: simhash.near_duplicates(s, d), lambda s, d: minhash.near_duplicates(s, d), lambda s, d: licenses.scan_licenses(d),
     lambda s, d: bpe.encode_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")),

@@ -127,8 +127,9 @@ def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_
 
     At most ``sample_rows`` labelled rows are used, those of the smallest id
     hash, so the choice doesn't depend on how the tables are stored.  Every
-    fifth of them is held back for the temperature.  Returns None where no
-    labelled row has a text.
+    fifth of them is held back for the temperature.  Word vectors are summed
+    over all of ``docs``, labelled or not.  Returns None where no labelled row
+    has a text.
     """
     chosen = (labels.select("doc_id", "quality").where("doc_id is not null and quality in (0, 1)")
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -145,7 +146,15 @@ def fit_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_
             sums += _neighbour_sums(batch.column(0), index)
         yield pa.RecordBatch.from_arrays([pa.array([sums.astype("<f4").tobytes()])], ["sums"])
 
-    parts = sample.select("text").coalesce(8).mapInArrow(sum_neighbours, "sums binary").collect()  # 8 parts of 1 MB
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS * SIZE)
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_buffer(), "<f4")
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<f4").tobytes()])], ["sums"])
+
+    parts = (docs.select("text").mapInArrow(sum_neighbours, "sums binary")
+             .repartition(8).mapInArrow(add_up, "sums binary").collect())  # 8 parts of 1 MB
     words = sum((np.frombuffer(p.sums, "<f4").reshape(BUCKETS, SIZE).astype(np.float64) for p in parts), np.zeros((BUCKETS, SIZE)))
     words = (words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
