@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, chat, language, licenses, mixing, neighbours, quality, simhash, token_counts
+from tidemark.llm import bpe, chat, clusters, language, licenses, mixing, neighbours, packing, quality, simhash, token_counts
 from tidemark.session import scratch_path
 
 TOKEN_LIMIT = 4096
@@ -112,3 +112,15 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read(spark, root, "embeddings")
     return neighbours.nearest_neighbours(spark, vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster and squared distance of every vector, with a digest of its centroid."""
+    found = clusters.cluster_vectors(spark, read(spark, root, "embeddings"), clusters=40, rounds=5, seed=2)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's tokens lie in training windows of up to 4096 tokens, with a checksum of each piece."""
+    pieces = packing.pack_documents(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step_id")
