@@ -39,12 +39,14 @@ def folded_root(leaf: Column, siblings: Column) -> Column:
 def _ranked(spark: SparkSession, leaves: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
     """Leaves with their interval ``lo``-``hi`` in their tree and its ``size``; and the largest size.
 
-    A sorted table is written once.  A leaf's rank is its place in its part of
+    The leaves are written before they are sorted, as finding the bounds of the
+    sorted parts takes a pass of its own.  A leaf's rank is its place in its part of
     the table plus the leaves of its tree in earlier parts, so no task holds a
     whole tree.
     """
-    path, sums = scratch_path(spark, "leaves"), scratch_path(spark, "leaf-counts")
-    (leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+    given, path, sums = (scratch_path(spark, name) for name in ("leaves", "sorted-leaves", "leaf-counts"))
+    leaves.write.parquet(given)
+    (spark.read.parquet(given).repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
      .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
      .write.parquet(path))
     placed = spark.read.parquet(path)
@@ -123,7 +125,7 @@ def prove_rows(spark: SparkSession, rows: DataFrame, group: str, order: list[str
         roots = roots.union(more)
     groups, count = _ranked(spark, roots.select(F.lit("").alias("tree"), F.col("tree").alias("member"), "leaf"), ["member"])
     upper = _levels(spark, groups, count, fanout)
-    root = (upper[-1] if upper else groups).select(F.lit("").alias("tree"), F.col("leaf").alias("root"))
+    root = (upper[-1] if upper else groups).select("tree", F.col("leaf").alias("root"))
     tops = root.select("tree", no_siblings.alias("siblings"), F.lit("").alias("subroot"), "root")
     path = scratch_path(spark, "groups")
     _proved(groups, upper, tops, fanout).select(F.col("member").alias("tree"), "siblings", F.col("leaf").alias("subroot"), "root").write.parquet(path)
