@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import forecast, training
-from . import encoding, loads
+from ..operators import forecast, training, transitions
+from ..session import checkpoint_root
+from . import encoding, loads, market
 
 CONTEXT = 32
 HORIZON = 24
 N_SAMPLES = 100
+CLOSE_HORIZON = 12
+N_PATHS = 20
 SEED = 42
 
 
@@ -44,6 +47,38 @@ def sample_forecast(spark: SparkSession, root: str, n_samples: int = N_SAMPLES,
             .select("station", "step", "recorded_at", "actual", "q10", "q50", "q90"))
 
 
+def _backtest(rows: DataFrame, key: str, order: str, value: str, horizon: int, **sampling) -> DataFrame:
+    """Each series' last ``horizon`` rows beside paths sampled from the rows before them."""
+    back = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).desc()))
+    placed = rows.withColumn("back", back)
+    samples = transitions.sample_transitions(placed.where(F.col("back") > horizon), key, order, value, horizon, **sampling)
+    held = placed.where(F.col("back") <= horizon).select(key, order, F.col(value).alias("actual"), (horizon + 1 - F.col("back")).alias("step"))
+    return transitions.with_spread(held.join(samples, [key, "step"])).select(key, order, "step", "actual", "samples", "low", "median", "high")
+
+
+def backtest_sampled_closes(spark: SparkSession, root: str, paths: int = N_PATHS, seed: int = SEED, temperature: float = 1.0,
+                            top_k: int = 50, top_p: float = 1.0) -> DataFrame:
+    """Sampled paths of every watchlist ticker's last 12 hourly closes, and their 0.1, 0.5 and 0.9 quantiles.
+
+    The next close is drawn from those that followed a similar one in the
+    ticker's history; see ``operators/transitions.py``.  Tickers with 12 closes
+    or fewer have no history and are left out.
+    """
+    checkpoint_root(spark)
+    watch = market._instruments(spark, root).filter("on_watchlist").select("ticker")
+    bars = market.session_bars(spark, root).join(watch, "ticker", "left_semi")
+    closes = (market.resample.resample_ohlcv(bars, "ticker", "ts").where("close is not null").select("ticker", "bucket_start", "close")
+              .checkpoint())  # history and held-out rows come from one pass over the minute bars
+    return _backtest(closes, "ticker", "bucket_start", "close", CLOSE_HORIZON, paths=paths, seed=seed, temperature=temperature, top_k=top_k, top_p=top_p)
+
+
+def sample_station_paths(spark: SparkSession, root: str, paths: int = N_PATHS, seed: int = SEED, temperature: float = 1.0,
+                         top_k: int = 50, top_p: float = 1.0) -> DataFrame:
+    """Sampled paths of every station's last 24 oil temperatures, and their 0.1, 0.5 and 0.9 quantiles."""
+    readings = loads.readings(spark, root).select("station", "recorded_at", "ot")
+    return _backtest(readings, "station", "recorded_at", "ot", HORIZON, paths=paths, seed=seed, temperature=temperature, top_k=top_k, top_p=top_p)
+
+
 def embed_with_model(spark: SparkSession, root: str, size: dict = encoding.COMPACT, seed: int = SEED,
                      context: int = CONTEXT) -> DataFrame:
     """One embedding per consecutive ``context``-reading block of every station.
