@@ -4,11 +4,13 @@ small hand-built series against plain Python loops."""
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import assert_same, duck
 from conftest import data_dir
 from tidemark.operators import anomaly as ops
+from tidemark.operators.suppression import suppress_repeats
 from tidemark.plans import anomaly
 
 CASES = [
@@ -48,22 +50,23 @@ def _series_df(spark, rows, schema):
 def test_suppress_worked_example(spark):
     alerts = [1, 1, 1, 1, 1, 1, 0, 1]
     df = _series_df(spark, [("s", i, a) for i, a in enumerate(alerts)], "series_id string, pos int, alert int")
-    got = [r.alert for r in ops.suppress_repeats(df, 2).orderBy("pos").collect()]
+    got = [r.alert for r in suppress_repeats(df, 2).orderBy("pos").collect()]
     assert got == [1, 1, 0, 0, 1, 0, 0, 1]
 
 
-def test_suppress_matches_loop_on_random_series(spark):
+@pytest.mark.parametrize("chunk_rows", [4, 7, 1000])
+def test_suppress_matches_loop_on_random_series(spark, chunk_rows):
     rng = random.Random(7)
     rows, expect = [], {}
     for s in range(30):
         n = rng.randint(1, 60)
-        a = [1 if rng.random() < 0.4 else 0 for _ in range(n)]
+        a = [1 if rng.random() < rng.choice([0.1, 0.4, 1]) else 0 for _ in range(n)]
         delay = 3
         expect[f"s{s}"] = _suppress_loop(a, delay)
         rows += [(f"s{s}", i, x) for i, x in enumerate(a)]
     df = _series_df(spark, rows, "series_id string, pos int, alert int")
     got = {}
-    for r in ops.suppress_repeats(df, 3).orderBy("series_id", "pos").collect():
+    for r in suppress_repeats(df, 3, chunk_rows=chunk_rows).orderBy("series_id", "pos").collect():
         got.setdefault(r.series_id, []).append(r.alert)
     assert got == expect
 
@@ -93,7 +96,7 @@ def test_relative_score_worked_example(spark):
     df = _series_df(spark, [("s", i, v) for i, v in enumerate(values)],
                     T.StructType([T.StructField("series_id", T.StringType()), T.StructField("ts", T.LongType()),
                                   T.StructField("value", T.DoubleType())]))
-    scores = [r.score for r in ops.relative_score(df).orderBy("ts").collect()]
+    scores = [r.score for r in ops.relative_score(df.withColumn("pos", F.col("ts"))).orderBy("ts").collect()]
     assert scores[:22] == [None] * 22 and scores[22] == pytest.approx(2.0)
 
 

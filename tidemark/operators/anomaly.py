@@ -1,10 +1,8 @@
 """Anomaly scoring rules on long series tables ``(series_id, ts, ...)``.
 
-Scores, thresholds and run adjustment are window expressions partitioned by
-series.  Alert suppression, which reads its own output, is decomposed into
-independent clusters of nearby alerts: alerts are sparse, a cluster ends
-wherever the gap to the next alert exceeds the delay, and only the alerts of
-one cluster are folded together, never a whole series.
+Positions, scores and thresholds are worked out in chunks of a series, so a long
+one spreads over many tasks (see ``chunks``).  Alert suppression, which reads its
+own output, has a module of its own (``suppression``).
 """
 
 from __future__ import annotations
@@ -12,42 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import chunks
 from .windows import row_position, series_window
 
 
-def positions(df: DataFrame, key: str = "series_id", order: str = "ts") -> DataFrame:
-    """Add 0-based ``pos`` and series length ``n``."""
-    w = series_window(key, order)
-    return (df.withColumn("pos", row_position(w))
-            .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(key))))
-
-
-def half_split(df: DataFrame, key: str = "series_id", order: str = "ts") -> DataFrame:
-    """``split`` = train for the first ``floor(n / 2)`` rows of a series, else test."""
-    p = positions(df, key, order)
+def half_split(df: DataFrame, key: str = "series_id", order: str = "ts", chunk_rows: int = chunks.CHUNK_ROWS) -> DataFrame:
+    """Add ``pos``, ``n`` and ``split``: train for the first ``floor(n / 2)`` rows of a series, else test."""
+    p = chunks.number_rows(df, key, order, chunk_rows)
     return p.withColumn("split", F.when(F.col("pos") < F.floor(F.col("n") / 2), "train").otherwise("test"))
 
 
-def relative_score(df: DataFrame, key: str = "series_id", order: str = "ts", value: str = "value",
-                   window: int = 21) -> DataFrame:
+def relative_score(df: DataFrame, key: str = "series_id", value: str = "value", window: int = 21,
+                   chunk_rows: int = chunks.CHUNK_ROWS) -> DataFrame:
     """``err = |x - previous x|``; ``score = (err - ma) / ma`` with ``ma`` the mean of
-    the previous ``window`` errors, all of which must exist and be non-NULL."""
-    w = series_window(key, order)
-    frame = w.rowsBetween(-window, -1)
-    with_err = df.withColumn("err", F.abs(F.col(value) - F.lag(value, 1).over(w)))
-    ma = F.when(F.count("err").over(frame) == window, F.avg("err").over(frame))
-    return (with_err.withColumn("_ma", ma)
-            .withColumn("score", F.try_divide(F.col("err") - F.col("_ma"), F.col("_ma")))
-            .drop("_ma"))
+    the previous ``window`` errors, all of which must exist and be non-NULL.  Expects ``pos``."""
+    lead_in = chunks.with_lead_in(df, window + 1, "pos", chunk_rows)
+    before = F.lag(value, 1).over(series_window([key, "chunk"], "pos"))
+    return chunks.own_rows(_scored(lead_in.withColumn("err", F.abs(F.col(value) - before)), key, window), "pos", chunk_rows)
+
 
+def relative_score_from_err(df: DataFrame, key: str = "series_id", window: int = 21, chunk_rows: int = chunks.CHUNK_ROWS) -> DataFrame:
+    """``score`` as in ``relative_score`` for a given column ``err``."""
+    return chunks.own_rows(_scored(chunks.with_lead_in(df, window, "pos", chunk_rows), key, window), "pos", chunk_rows)
 
-def relative_score_from_err(df: DataFrame, key: str = "series_id", order: str = "ts", err: str = "err",
-                            window: int = 21) -> DataFrame:
-    """``score = (err - ma) / ma`` for a given error column (``ma`` as in ``relative_score``)."""
-    frame = series_window(key, order).rowsBetween(-window, -1)
-    ma = F.when(F.count(err).over(frame) == window, F.avg(err).over(frame))
-    return (df.withColumn("_ma", ma)
-            .withColumn("score", F.try_divide(F.col(err) - F.col("_ma"), F.col("_ma"))).drop("_ma"))
+
+def _scored(df: DataFrame, key: str, window: int) -> DataFrame:
+    frame = series_window([key, "chunk"], "pos").rowsBetween(-window, -1)
+    ma = F.when(F.count("err").over(frame) == window, F.avg("err").over(frame))
+    return (df.withColumn("_ma", ma).withColumn("score", F.try_divide(F.col("err") - F.col("_ma"), F.col("_ma"))).drop("_ma"))
 
 
 def fixed_threshold(df: DataFrame, key: str = "series_id", skip: int = 22, k: float = 4.0) -> DataFrame:
@@ -65,49 +55,17 @@ def fixed_threshold(df: DataFrame, key: str = "series_id", skip: int = 22, k: fl
             .drop("_m", "_s"))
 
 
-def expanding_threshold(df: DataFrame, key: str = "series_id", order: str = "ts",
-                        k: float = 4.0, min_share: int = 10) -> DataFrame:
+def expanding_threshold(df: DataFrame, key: str = "series_id", k: float = 4.0, min_share: int = 10,
+                        chunk_rows: int = chunks.CHUNK_ROWS) -> DataFrame:
     """Running ``mean + k * population std`` including the current score.
 
-    NULL until ``floor(n / min_share)`` non-NULL scores are seen.  Expects ``n``.
-    """
-    w = series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = F.count("score").over(w)
-    thr = F.avg("score").over(w) + F.lit(k) * F.stddev_pop("score").over(w)
-    return (df.withColumn("threshold", F.when(seen >= F.floor(F.col("n") / min_share), thr))
-            .withColumn("alert", F.coalesce((F.col("score") > F.col("threshold")).cast("int"), F.lit(0))))
-
-
-def suppress_repeats(df: DataFrame, delay: int, key: str = "series_id", pos: str = "pos",
-                     alert: str = "alert") -> DataFrame:
-    """Clear an alert if a surviving alert lies in the previous ``delay`` rows.
-
-    The first ``delay`` rows of a series are never cleared.  Alerts further
-    than ``delay`` rows apart cannot interact, so alert rows are grouped into
-    clusters split at such gaps and each cluster is folded on its own.
+    NULL until ``floor(n / min_share)`` non-NULL scores are seen.  Expects ``pos`` and ``n``.
     """
-    alerts = df.filter(F.col(alert) == 1).select(key, pos)
-    w = Window.partitionBy(key).orderBy(pos)
-    gap = F.col(pos) - F.lag(pos, 1).over(w)
-    clustered = (alerts.withColumn("_new", F.when(gap.isNull() | (gap > delay), 1).otherwise(0))
-                 .withColumn("_cluster", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    # Fold each cluster's sorted positions: keep p if p < delay or p - last kept > delay.
-    folded = (clustered.groupBy(key, "_cluster")
-              .agg(F.array_sort(F.collect_list(pos)).alias("_ps"))
-              .select(key, F.explode(F.aggregate(
-                  "_ps",
-                  F.struct(F.lit(-(delay + 1)).cast("long").alias("last"),
-                           F.array().cast("array<long>").alias("kept")),
-                  lambda acc, p: F.when(
-                      (p < delay) | (p - acc["last"] > delay),
-                      F.struct(p.cast("long").alias("last"),
-                               F.array_append(acc["kept"], p.cast("long")).alias("kept")))
-                  .otherwise(acc))["kept"]).alias(pos)))
-    kept = folded.withColumn("_kept", F.lit(1))
-    out = df.join(kept.withColumn(pos, F.col(pos).cast(df.schema[pos].dataType)), [key, pos], "left")
-    return (out.withColumn(alert, F.when((F.col(alert) == 1) & F.col("_kept").isNull(), 0)
-                           .otherwise(F.col(alert)))
-            .drop("_kept"))
+    known = chunks.running_moments(df, key, "score", "pos", chunk_rows)
+    enough = F.col("seen") >= F.greatest(F.floor(F.col("n") / min_share), F.lit(1))
+    return (known.withColumn("threshold", F.when(enough, F.col("mean") + F.lit(k) * F.col("deviation")))
+            .withColumn("alert", F.coalesce((F.col("score") > F.col("threshold")).cast("int"), F.lit(0)))
+            .drop("seen", "mean", "deviation"))
 
 
 def point_adjust(df: DataFrame, delay: int, key: str = "series_id", order: str = "ts",

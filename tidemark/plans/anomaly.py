@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomaly as ops
-from ..operators import stationarity
-from ..operators.windows import difference, row_position, series_window
+from ..operators import stationarity, suppression
+from ..operators.windows import difference, series_window
 from ..sources.tables import read_table
 
 SCORE_WINDOW = 21
@@ -151,7 +151,7 @@ def family_series_counts(spark: SparkSession, root: str) -> DataFrame:
 def scored_families(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark series split in halves and scored by relative jump."""
     s = ops.half_split(scan_anomaly_families(spark, root))
-    return ops.relative_score(s, "series_id", "ts", "value", SCORE_WINDOW)
+    return ops.relative_score(s, "series_id", "value", SCORE_WINDOW)
 
 
 SCORED_SQL = f"""
@@ -208,14 +208,17 @@ FROM x
 def expanding_threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Points above an expanding mean plus four deviations that includes the point."""
     s = scored_families(spark, root)
-    return ops.expanding_threshold(s, "series_id", "ts", THRESHOLD_K).select(
+    return ops.expanding_threshold(s, "series_id", THRESHOLD_K).select(
         "series_id", "ts", "threshold", "alert")
 
 
+def from_test_start(halves: DataFrame) -> DataFrame:
+    """Number the rows of each test half from 0."""
+    return halves.withColumn("pos", (F.col("pos") - F.floor(F.col("n") / 2)).cast("int"))
+
+
 def suppressed_alerts(spark: SparkSession, root: str, delay: int = BENCH_DELAY) -> DataFrame:
-    a = fixed_alerts(spark, root)
-    a = a.withColumn("pos", row_position(series_window("series_id", "ts")))
-    return ops.suppress_repeats(a, delay, "series_id", "pos", "alert")
+    return suppression.suppress_repeats(from_test_start(fixed_alerts(spark, root)), delay)
 
 
 def suppress_repeat_alerts(spark: SparkSession, root: str) -> DataFrame:

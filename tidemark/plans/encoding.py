@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomaly as aops
-from ..operators import contrastive
+from ..operators import chunks, contrastive
 from ..operators import encoder as enc
-from ..operators import models, probes, regression, training
-from ..operators.windows import series_window
+from ..operators import models, probes, regression, suppression, training
 from ..session import scratch_path
 from . import anomaly, labelled, loads
 
@@ -367,17 +366,18 @@ def _halves_metrics(series: DataFrame, points: DataFrame, size: dict, seed: int,
     """Train on the first halves, alert on the second: ``series`` as vectors, ``points`` with ``pos`` and ``split``."""
     model = training.fit(training_steps(series), "series_id", "x", _cfg(1, size), seed=seed)
     gap = _embedding_gap(series.select("series_id", "x"), "series_id", model, padding)
-    scored = aops.relative_score_from_err(points.join(gap, ["series_id", "pos"]), "series_id", "ts", "err")
+    scored = aops.relative_score_from_err(points.join(gap, ["series_id", "pos"]))
     alerts = aops.fixed_threshold(scored, "series_id", 22, 4.0)
-    alerts = alerts.withColumn("pos", F.row_number().over(series_window("series_id", "ts")) - 1)
-    return _ad_metrics(aops.suppress_repeats(alerts, delay, "series_id", "pos", "alert"), delay)
+    first = alerts.groupBy("series_id").agg(F.min("pos").alias("_first"))
+    alerts = alerts.join(first, "series_id").withColumn("pos", F.col("pos") - F.col("_first")).drop("_first")
+    return _ad_metrics(suppression.suppress_repeats(alerts, delay), delay)
 
 
 def _prepared_kpis(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The prepared KPI series as vectors and as points."""
     path = scratch_path(spark, "prepared-kpis")
     anomaly.prepare_anomaly_dataset(spark, root).write.parquet(path)
-    points = aops.positions(spark.read.parquet(path), "series_id", "ts")
+    points = chunks.number_rows(spark.read.parquet(path), "series_id", "ts")
     rows = F.array_sort(F.collect_list(F.struct("ts", "value")))
     series = (points.groupBy("series_id").agg(rows.alias("_r"), F.count_if(F.col("split") == "train").alias("n_train"))
               .select("series_id", F.transform("_r", lambda r: F.array(r["value"])).alias("x"), "n_train"))
@@ -417,11 +417,11 @@ def detect_anomalies_coldstart(spark: SparkSession, root: str, size: dict = COMP
     model = training.fit(kpi_train_series(spark, root), "series_id", "x", _cfg(1, size), seed=seed)
     series = benchmark_series(spark, root)
     gap = _embedding_gap(series.select("series_id", "x"), "series_id", model, padding)
-    pts = aops.positions(anomaly.scan_anomaly_families(spark, root), "series_id", "ts").join(
+    pts = chunks.number_rows(anomaly.scan_anomaly_families(spark, root), "series_id", "ts").join(
         gap, ["series_id", "pos"])
-    scored = aops.relative_score_from_err(pts, "series_id", "ts", "err")
-    alerts = aops.expanding_threshold(scored, "series_id", "ts", 4.0)
-    alerts = aops.suppress_repeats(alerts, delay, "series_id", "pos", "alert")
+    scored = aops.relative_score_from_err(pts)
+    alerts = aops.expanding_threshold(scored, "series_id", 4.0)
+    alerts = suppression.suppress_repeats(alerts, delay)
     kept = alerts.filter(F.col("pos") >= F.floor(F.col("n") / 10))
     return _ad_metrics(kept, delay)
 
