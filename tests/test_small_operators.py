@@ -1,5 +1,7 @@
 """Small operators checked on rows built here, including odd rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tidemark.operators import panel, vectors, windows
@@ -39,6 +41,21 @@ def test_pad_flatten_one_hot(spark):
     assert oh == [[0, 0, 1], [1, 0, 0]]
 
 
+def test_moving_maxima_equal_a_loop(spark):
+    rng = random.Random(9)
+    rows = [(k, "a", k, [rng.choice([None, rng.random()]) for _ in range(rng.randint(0, 3))]) for k in rng.sample(range(60), 35)]
+    rows += [(900, "a", 60, None), (901, "b", 5, [1.0])]
+    radii = [(0, 0), (2, 1), (4, 4), (0, 9), (16, 16)]
+    table = spark.createDataFrame(rows, "id int, s string, p int, v array<double>")
+    got = vectors.moving_max(table, "s", "p", "id", "v", radii).collect()
+    assert len(got) == 36
+    for r in got:
+        for k, (before, after) in enumerate(radii):
+            near = [v for _, s, p, v in rows if s == r.s and v is not None and r.p - before <= p <= r.p + after]
+            want = [max((v[i] for v in near if i < len(v) and v[i] is not None), default=None) for i in range(max(map(len, near)))]
+            assert r[f"pooled_{k}"] == want
+
+
 def test_price_level_error(spark):
     df = spark.createDataFrame([("s", 1, 0.1, 0.0, 100.0), ("s", 2, None, 0.1, 100.0), ("s", 3, -0.5, 0.1, 100.0)],
                                "k string, t int, r double, p double, a double")

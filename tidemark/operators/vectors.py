@@ -78,37 +78,41 @@ def elementwise_max_by_group(df: DataFrame, keys: Sequence[str], col: str, out:
         F.transform(F.array_sort(F.collect_list(F.struct("_i", "_m"))), lambda s: s["_m"]).alias(out))
 
 
-def _ordered_values(index: str, value: str) -> Column:
-    """Aggregate: the group's ``value`` column as an array ordered by ``index``."""
-    return F.transform(F.array_sort(F.collect_list(F.struct(F.col(index).alias("i"), F.col(value).alias("v")))),
-                       lambda s: s["v"])
-
-
 def moving_max(df: DataFrame, series: str, pos: str, row_id: str, col: str,
                radii: Sequence[tuple[int, int]], out: str = "pooled") -> DataFrame:
     """Element-wise maxima over position windows, one column ``{out}_{k}`` per scale.
 
     For each ``(before, after)`` in ``radii`` the window holds the series'
-    rows with ``pos - before <= p <= pos + after``.  Each scale's vector is as
-    long as the longest vector in its window.  Windows are partitioned by
-    ``(series, dimension)``, so one long series spreads over many tasks.
+    rows with ``pos - before <= p <= pos + after``; positions are unique in a
+    series.  Each scale's vector is as long as the longest vector in its window.
+
+    Maxima of 1, 2, 4, ... positions are built from two shifted ones of half the
+    length, and any window is the union of two of those on each side.  So all
+    frames are single rows, and work grows with the logarithm of the width.
     """
-    rows = df.filter(F.col(col).isNotNull()).select(series, pos, row_id, col)
-    longest = rows.groupBy(series).agg(F.max(F.size(col)).alias("_L"))
-    grid = (rows.join(longest, series)
-            .select(series, pos, row_id, col, F.explode(F.sequence(F.lit(0), F.col("_L") - 1)).alias("_i"))
-            .select(series, pos, row_id, "_i", F.get(F.col(col), F.col("_i")).alias("_v"),
-                    F.size(col).alias("_n")))
-    maxima = []
-    for k, (before, after) in enumerate(radii):
-        w = Window.partitionBy(series, "_i").orderBy(pos).rangeBetween(-before, after)
-        grid = grid.withColumn(f"_m{k}", F.max("_v").over(w)).withColumn(f"_n{k}", F.max("_n").over(w))
-        maxima.append(k)
-    per_row = grid.groupBy(row_id, series, pos).agg(
-        *[_ordered_values("_i", f"_m{k}").alias(f"_a{k}") for k in maxima],
-        *[F.max(f"_n{k}").alias(f"_len{k}") for k in maxima])
-    parts = [F.slice(f"_a{k}", 1, F.col(f"_len{k}")).alias(f"{out}_{k}") for k in maxima]
-    return per_row.select(row_id, series, pos, *parts)
+    rows = df.where(F.col(col).isNotNull()).select(series, pos, row_id, col)
+    spans = rows.groupBy(series).agg(F.min(pos).alias("_first"), F.max(pos).alias("_last"))
+    every = F.explode(F.sequence("_first", "_last")).alias(pos)
+    grid = spans.select(series, every).join(rows, [series, pos], "left").withColumns({"_ahead0": F.col(col), "_back0": F.col(col)})
+    order = Window.partitionBy(series).orderBy(pos)
+    shifts = {"_ahead": lambda table, n: F.lead(table, n).over(order), "_back": lambda table, n: F.lag(table, n).over(order)}
+
+    def larger(a: Column, b: Column) -> Column:
+        return F.coalesce(F.zip_with(a, b, lambda x, y: F.greatest(x, y)), a, b)
+
+    widest = max(max(r) for r in radii) + 1
+    for level in range(1, widest.bit_length()):
+        halves = {side: F.col(f"{side}{level - 1}") for side in shifts}
+        grid = grid.withColumns({f"{side}{level}": larger(half, shifts[side](half, 1 << level - 1)) for side, half in halves.items()})
+
+    def reach(side: str, length: int) -> Column:
+        """The maximum of ``length`` positions from this one on."""
+        level = length.bit_length() - 1
+        table, rest = F.col(f"{side}{level}"), length - (1 << level)
+        return larger(table, shifts[side](table, rest)) if rest else table
+
+    pooled = [larger(reach("_ahead", after + 1), reach("_back", before + 1)).alias(f"{out}_{k}") for k, (before, after) in enumerate(radii)]
+    return grid.select(row_id, series, pos, col, *pooled).where(F.col(col).isNotNull()).drop(col)
 
 
 def flatten_vectors(df: DataFrame, col: str, dims: int, prefix: str = "emb_") -> DataFrame:
