@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import anomaly as aops
 from ..operators import chunks, contrastive
 from ..operators import encoder as enc
-from ..operators import models, probes, regression, suppression, training
+from ..operators import models, probes, suppression, training
 from ..session import scratch_path
 from . import anomaly, labelled, loads
 
@@ -27,7 +27,6 @@ REFERENCE = dict(output_dims=320, hidden_dims=64, depth=10)
 COMPACT = dict(output_dims=32, hidden_dims=16, depth=6)
 SEED = 42
 PADDING = 200
-FORECAST_HORIZONS = (24, 48, 168, 336, 720)
 
 # ---------------------------------------------------------------- series builders
 
@@ -293,50 +292,6 @@ def macro_average_precision(scored: DataFrame, classes: DataFrame) -> DataFrame:
     return n.crossJoin(ap.agg(F.avg("ap").alias("macro_ap"))).select("accuracy", "macro_ap")
 
 
-# ---------------------------------------------------------------- forecasting protocol
-
-def evaluate_forecasting(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
-                         horizons=FORECAST_HORIZONS, padding: int = PADDING) -> DataFrame:
-    """Causal embeddings (padding 200) of the scaled station channels, one ridge
-    model per horizon on the next ``H`` scaled oil temperatures (penalty chosen
-    on the validation rows, first 200 training rows dropped), and MSE / MAE on
-    the test rows, scaled and in raw units.
-    """
-    emb = encode_loads(spark, root, size, seed, padding)
-    s = loads.scaled_readings(spark, root)
-    stats = loads.channel_stats(loads.split_readings(spark, root)).select(
-        "station", F.col("ot__mean").alias("_m"), F.col("ot__std").alias("_s"))
-    rows = []
-    base = emb.join(s.select("station", "recorded_at", "ot"), ["station", "recorded_at"]).persist()
-    try:
-        for h in horizons:
-            # Each horizon's targets feed several passes (moments, validation
-            # errors, test scores), so they are computed once and kept.
-            tgt = (loads.horizon_targets(base, "ot", h)
-                   .filter(F.forall("target", lambda v: v.isNotNull())).persist())
-            try:
-                is_train = (F.col("split") == "train") & (F.col("pos") >= padding)
-                n = tgt.agg(F.count_if(is_train).alias("train"), F.count_if(F.col("split") == "valid").alias("valid"),
-                            F.count_if(F.col("split") == "test").alias("test")).first()
-                if not (n["train"] and n["valid"] and n["test"]):
-                    rows.append((h, None, None, None, None, None))  # a split is too short for this horizon
-                    continue
-                train = tgt.filter(is_train)
-                valid = tgt.filter(F.col("split") == "valid")
-                test = tgt.filter(F.col("split") == "test").join(stats, "station")
-                path = regression.ridge_path_arrays(train, valid, "embedding", "target", h)
-                best = min(path, key=lambda p: (p[1], path.index(p)))
-                _, score, w, b = best
-                m = regression.score_arrays(test, "embedding", "target", w, b, scale=("_m", "_s"))
-                rows.append((h, best[0], *m))
-            finally:
-                tgt.unpersist()
-    finally:
-        base.unpersist()
-    return spark.createDataFrame(rows, "horizon int, alpha double, mse double, mae double, mse_raw double, "
-                                       "mae_raw double")
-
-
 # ---------------------------------------------------------------- anomaly protocol
 
 def _embedding_gap(series: DataFrame, key: str, model: training.TrainedEncoder, padding: int) -> DataFrame:
