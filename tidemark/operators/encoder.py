@@ -59,13 +59,12 @@ class EncoderConfig:
     depth: int = 10
 
     def blocks(self):
-        chans = [self.hidden_dims] * self.depth + [self.output_dims]
-        out = []
-        for i, c in enumerate(chans):
-            cin = self.hidden_dims if i == 0 else chans[i - 1]
-            final = i == len(chans) - 1
-            out.append((cin, c, 2 ** i, cin != c or final))
-        return out
+        """Channels in and out, dilation and whether the skip path has a projection, per block.
+
+        ``depth`` blocks keep the hidden width; one more widens it to the output.
+        """
+        keeping = [(self.hidden_dims, self.hidden_dims, 2 ** k, False) for k in range(self.depth)]
+        return keeping + [(self.hidden_dims, self.output_dims, 2 ** self.depth, True)]
 
     def receptive_radius(self) -> int:
         return 2 * sum(2 ** i for i in range(self.depth + 1))

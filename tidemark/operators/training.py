@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from . import contrastive
+from . import contrastive, vectors
 from . import encoder as enc
 
 CHUNK = 512
@@ -152,16 +152,16 @@ def fit(series: DataFrame, key: str, x_col: str, cfg: enc.EncoderConfig, batch_s
     return TrainedEncoder(cfg, enc.unflatten(average, like), losses)
 
 
-def encode_series(series: DataFrame, key: str, x_col: str, model: TrainedEncoder,
-                  pooling: str | int | None = None, mask: str | None = None) -> DataFrame:
-    """Embeddings per timestamp ``(key, pos, embedding)``, or per series when pooled.
+def encode_series(series: DataFrame, key: str, x_col: str, model: TrainedEncoder, full_series: bool = False,
+                  chunk: int | None = None) -> DataFrame:
+    """Embeddings per timestamp ``(key, pos, embedding)``, or per series with ``full_series`` (element-wise maximum over time).
 
-    ``pooling``: None (per timestamp), ``"full_series"`` (element-wise max
-    over time, one row per series) or an odd/even width ``k`` (moving max,
-    even widths lean backward).  ``mask``: None or ``"mask_last"``.
+    Long series are cut into chunks that carry as many steps on either side as an
+    embedding can see, so the result is that of the whole series.
     """
     spark = series.sparkSession
     cfg = model.cfg
+    around = cfg.receptive_radius()
     bc = spark.sparkContext.broadcast(_to_bytes(enc.flatten(model.params)))
     like = model.params
     key_type = dict(series.dtypes)[key]
@@ -170,29 +170,17 @@ def encode_series(series: DataFrame, key: str, x_col: str, model: TrainedEncoder
         prm = {k: v.astype(TASK_DTYPE) for k, v in enc.unflatten(_from_bytes(bc.value)[0], like).items()}
         for pdf in batches:
             keys, pos, embs = [], [], []
-            for k, x in zip(pdf[key], pdf[x_col]):
-                mat = _series_matrix(x)[None].astype(TASK_DTYPE)
-                mk = None
-                if mask == "mask_last":
-                    mk = np.ones(mat.shape[:2], dtype=bool)
-                    mk[:, -1] = False
-                out = enc.forward(prm, cfg, mat, mk)[0]
-                if pooling == "full_series":
-                    keys.append(k)
-                    pos.append(-1)
-                    embs.append(out.max(axis=0).astype(np.float32))
-                    continue
-                if isinstance(pooling, int):
-                    before, after = pooling // 2, (pooling - 1) // 2
-                    out = np.stack([out[max(0, i - before): i + after + 1].max(axis=0) for i in range(len(out))])
+            for k, start, frm, size, x in zip(pdf[key], pdf["_start"], pdf["_from"], pdf["_size"], pdf["_x"]):
+                out = enc.forward(prm, cfg, _series_matrix(x)[None].astype(TASK_DTYPE), None)[0][start - frm:start - frm + size]
+                out = out.max(axis=0, keepdims=True) if full_series else out
                 keys.extend([k] * len(out))
-                pos.extend(range(len(out)))
+                pos.extend(range(start, start + len(out)))
                 embs.extend(list(out.astype(np.float32)))
             yield pd.DataFrame({key: keys, "pos": pos, "embedding": embs})
 
-    out = (series.select(key, x_col).repartition(_encode_partitions(spark), key)
-           .mapInPandas(run, f"{key} {key_type}, pos int, embedding array<float>"))
-    return out.drop("pos") if pooling == "full_series" else out
+    chunks = _chunks_in_context(series, key, x_col, around, around, chunk or max(SECTION, 4 * around))
+    out = chunks.mapInPandas(run, f"{key} {key_type}, pos int, embedding array<float>")
+    return vectors.elementwise_max_by_group(out, [key], "embedding", "embedding") if full_series else out
 
 
 def _encode_partitions(spark) -> int:
@@ -202,9 +190,9 @@ def _encode_partitions(spark) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _causal_chunks(series: DataFrame, key: str, x_col: str, padding: int, chunk: int) -> DataFrame:
+def _chunks_in_context(series: DataFrame, key: str, x_col: str, before: int, after: int, chunk: int) -> DataFrame:
     """Cut every series into chunks of ``chunk`` positions ``(key, _start,
-    _from, _x)``, each carrying the ``padding`` positions before it as context,
+    _from, _size, _x)``, each carrying the positions around it as context,
     and spread the chunks over the cluster.
 
     The rows are small in bytes but expensive to encode, so they are hashed
@@ -213,13 +201,14 @@ def _causal_chunks(series: DataFrame, key: str, x_col: str, padding: int, chunk:
     """
     n = F.size(x_col)
     parts = _encode_partitions(series.sparkSession)
-    return (series.select(key, x_col)
+    return (series.select(key, x_col).where(n > 0)
             .withColumn("_c", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
             .withColumn("_start", F.col("_c") * chunk)
-            .withColumn("_from", F.greatest(F.col("_start") - padding, F.lit(0)))
+            .withColumn("_size", F.least(F.lit(chunk), n - F.col("_start")))
+            .withColumn("_from", F.greatest(F.col("_start") - before, F.lit(0)))
             .withColumn("_x", F.slice(x_col, F.col("_from") + 1,
-                                      F.least(F.col("_start") + chunk, n) - F.col("_from")))
-            .select(key, "_start", "_from", "_x")
+                                      F.least(F.col("_start") + chunk + after, n) - F.col("_from")))
+            .select(key, "_start", "_from", "_size", "_x")
             .repartition(parts, key, "_start"))
 
 
@@ -235,7 +224,7 @@ def encode_causal(series: DataFrame, key: str, x_col: str, model: TrainedEncoder
     bc = spark.sparkContext.broadcast(_to_bytes(enc.flatten(model.params)))
     like = model.params
     key_type = dict(series.dtypes)[key]
-    chunks = _causal_chunks(series, key, x_col, padding, chunk)
+    chunks = _chunks_in_context(series, key, x_col, padding, 0, chunk)
 
     def run(batches):
         prm = enc.unflatten(_from_bytes(bc.value)[0], like)
@@ -263,7 +252,7 @@ def causal_gap(series: DataFrame, key: str, x_col: str, model: TrainedEncoder, p
     bc = spark.sparkContext.broadcast(_to_bytes(enc.flatten(model.params)))
     like = model.params
     key_type = dict(series.dtypes)[key]
-    chunks = _causal_chunks(series, key, x_col, padding, chunk)
+    chunks = _chunks_in_context(series, key, x_col, padding, 0, chunk)
 
     def run(batches):
         prm = enc.unflatten(_from_bytes(bc.value)[0], like)

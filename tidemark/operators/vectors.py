@@ -90,7 +90,7 @@ def moving_max(df: DataFrame, series: str, pos: str, row_id: str, col: str,
     length, and any window is the union of two of those on each side.  So all
     frames are single rows, and work grows with the logarithm of the width.
     """
-    rows = df.where(F.col(col).isNotNull()).select(series, pos, row_id, col)
+    rows = df.where(F.col(col).isNotNull()).select(*dict.fromkeys((series, pos, row_id)), col)
     spans = rows.groupBy(series).agg(F.min(pos).alias("_first"), F.max(pos).alias("_last"))
     every = F.explode(F.sequence("_first", "_last")).alias(pos)
     grid = spans.select(series, every).join(rows, [series, pos], "left").withColumns({"_ahead0": F.col(col), "_back0": F.col(col)})
@@ -112,7 +112,21 @@ def moving_max(df: DataFrame, series: str, pos: str, row_id: str, col: str,
         return larger(table, shifts[side](table, rest)) if rest else table
 
     pooled = [larger(reach("_ahead", after + 1), reach("_back", before + 1)).alias(f"{out}_{k}") for k, (before, after) in enumerate(radii)]
-    return grid.select(row_id, series, pos, col, *pooled).where(F.col(col).isNotNull()).drop(col)
+    return grid.select(*dict.fromkeys((row_id, series, pos)), col, *pooled).where(F.col(col).isNotNull()).drop(col)
+
+
+def multiscale_max(df: DataFrame, series: str, pos: str, row_id: str, col: str, out: str = "pooled") -> DataFrame:
+    """Element-wise maxima over the radii 1, 2, 4, ... in one array.
+
+    A series of ``T`` rows has the scales with ``2^p + 1 < T``; a shorter one has none.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(series).agg(F.count(F.lit(1)).alias("_T"))
+    longest = counts.agg(F.max("_T")).first()[0] or 0
+    scales = [p for p in range(longest.bit_length()) if 2 ** p + 1 < longest]
+    pooled = moving_max(df, series, pos, row_id, col, [(2 ** p, 2 ** p) for p in scales] or [(0, 0)], "_s").join(counts, series)
+    nothing = F.array().cast(df.schema[col].dataType)
+    parts = [F.when(F.lit(2 ** p + 1) < F.col("_T"), F.col(f"_s_{k}")).otherwise(nothing) for k, p in enumerate(scales)]
+    return pooled.select(*dict.fromkeys((row_id, series, pos)), F.concat(nothing, *parts).alias(out))
 
 
 def flatten_vectors(df: DataFrame, col: str, dims: int, prefix: str = "emb_") -> DataFrame:

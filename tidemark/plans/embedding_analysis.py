@@ -211,23 +211,8 @@ def pool_window(spark: SparkSession, root: str, k: int = POOL_WIDTH) -> DataFram
 
 def pool_multiscale(spark: SparkSession, root: str) -> DataFrame:
     """Concatenated moving maxima over radii 1, 2, 4, ... shorter than the series."""
-    rows = _series_rows(spark, root)
-    counts = rows.groupBy("series").agg(F.count(F.lit(1)).alias("T"))
-    max_t = counts.agg(F.max("T")).first()[0] or 0
-    scales = []
-    p = 0
-    while 2 ** p + 1 < max_t:
-        scales.append(p)
-        p += 1
-    if not scales:
-        return rows.join(counts, "series").select("vec_id", "series", "pos",
-                                                  F.array().cast("array<float>").alias("pooled"))
-    out = vectors.moving_max(rows, "series", "pos", "vec_id", "embedding", [(2 ** q, 2 ** q) for q in scales],
-                             "pooled").join(counts, "series")
-    empty = F.array().cast("array<double>")
-    parts = [F.when(F.lit(2 ** q + 1) < F.col("T"), F.col(f"pooled_{k}")).otherwise(empty)
-             for k, q in enumerate(scales)]
-    return out.select("vec_id", "series", "pos", F.concat(*parts).cast("array<float>").alias("pooled"))
+    return (vectors.multiscale_max(_series_rows(spark, root), "series", "pos", "vec_id", "embedding")
+            .select("vec_id", "series", "pos", F.col("pooled").cast("array<float>").alias("pooled")))
 
 
 # ---------------------------------------------------------------- clustering and sampling

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import anomaly as aops
 from ..operators import chunks, contrastive
 from ..operators import encoder as enc
-from ..operators import models, probes, suppression, training
+from ..operators import models, probes, sequences, suppression, training, vectors
 from ..session import scratch_path
 from . import anomaly, labelled, loads
 
@@ -121,20 +121,53 @@ def fit_encoder(spark: SparkSession, root: str, size: dict = COMPACT, seed: int
     return spark.createDataFrame(rows, schema)
 
 
-def encode_series(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
-                  pooling: str | int | None = None) -> DataFrame:
-    """Embed every timestamp of every labelled line and station.
+MASKS = ("binomial", "continuous", "all_true", "all_false", "mask_last")
+
+
+def masked_series(series: DataFrame, key: str, mask: str, seed: int = SEED) -> DataFrame:
+    """``(key, x)`` with the steps that a mask mode hides set to NULL, which the encoder can't see."""
+    if mask not in MASKS:
+        raise ValueError(f"unknown mask {mask!r}; use one of {', '.join(MASKS)}")
+    steps = series.select(key, F.size("x").alias("T"), F.posexplode("x").alias("pos", "v")).withColumn("here", F.lit(1))
+    keep = sequences.keep_masks(steps, [key], "T", seed, "pos", "here").select(key, "pos", F.col(mask).alias("keep"))
+    rows = F.array_sort(F.collect_list(F.struct("pos", F.when(F.col("keep"), F.col("v")).otherwise(F.transform("v", lambda _: F.lit(None))).alias("v"))))
+    return steps.join(keep, [key, "pos"]).groupBy(key).agg(rows.alias("rows")).select(key, F.transform("rows", lambda r: r["v"]).alias("x"))
+
+
+def pooled_embeddings(steps: DataFrame, key: str, pooling: str | int) -> DataFrame:
+    """Moving maxima over a width of ``pooling`` steps (even widths lean backward), or over every scale (``multiscale``)."""
+    if pooling == "multiscale":
+        return vectors.multiscale_max(steps, key, "pos", "pos", "embedding", "embedding")
+    if isinstance(pooling, bool) or not isinstance(pooling, int) or pooling < 1:
+        raise ValueError(f"unknown pooling {pooling!r}; use full_series, multiscale or a width")
+    pooled = vectors.moving_max(steps, key, "pos", "pos", "embedding", [(pooling // 2, (pooling - 1) // 2)])
+    return pooled.select(key, "pos", F.col("pooled_0").alias("embedding"))
+
+
+def encode_series(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED, pooling: str | int | None = None,
+                  mask: str | None = None, out: str | None = None) -> DataFrame:
+    """Embed every timestamp of every labelled line and station, and store the table.
 
     Each table has an encoder trained on its training series.  ``series`` is the
-    station, or dataset, split and line number joined by ``|``.
+    station, or dataset, split and line number joined by ``|``.  ``mask`` hides
+    steps from the encoder (see ``masked_series``).  ``pooling`` is None, a width,
+    ``multiscale``, or ``full_series`` for one row per series.  The table is written
+    to ``out`` (default: a new folder under the checkpoint directory), partitioned
+    by source, and read back.
     """
-    columns = ["source", "series"] + ([] if pooling == "full_series" else ["pos"]) + ["embedding"]
+    whole = pooling == "full_series"
+    columns = ["source", "series", *([] if whole else ["pos"]), "embedding"]
     parts = []
     for source, series, key, train in (("labelled_lines", labelled_series, "key", train_labelled),
                                        ("transformer_loads", load_series, "station", train_loads)):
-        table = training.encode_series(series(spark, root), key, "x", train(spark, root, size, seed), pooling)
-        parts.append(table.withColumnRenamed(key, "series").withColumn("source", F.lit(source)).select(*columns))
-    return parts[0].unionByName(parts[1])
+        rows = series(spark, root).select(F.col(key).alias("series"), "x")
+        rows = masked_series(rows, "series", mask, seed) if mask is not None else rows
+        table = training.encode_series(rows, "series", "x", train(spark, root, size, seed), full_series=whole)
+        table = table if whole or pooling is None else pooled_embeddings(table, "series", pooling)
+        parts.append(table.withColumn("source", F.lit(source)).select(*columns))
+    out = out or scratch_path(spark, "series-embeddings")
+    write_embeddings(parts[0].unionByName(parts[1]), out)
+    return spark.read.parquet(out).select(*columns)
 
 
 def write_embeddings(df: DataFrame, path: str) -> None:
@@ -194,7 +227,7 @@ def write_run_outputs(spark: SparkSession, root: str, size: dict = COMPACT, seed
         .write.mode("overwrite").json(f"{run}/settings")
     reloaded = training.from_weights_table(spark.read.parquet(f"{run}/weights"), cfg)
     series = labelled_series(spark, root)
-    pooled = training.encode_series(series, "key", "x", reloaded, "full_series")
+    pooled = training.encode_series(series, "key", "x", reloaded, full_series=True)
     feats = pooled.join(series.select("key", "dataset", "split", F.col("label").try_cast("double").alias("label")), "key")
     codes = labelled.label_codes(series.select("dataset", "split", "label")).select(
         "dataset", F.col("label_num").alias("label"), F.col("code").cast("int").alias("code"))
@@ -233,7 +266,7 @@ def evaluate_classification(spark: SparkSession, root: str, protocol: str = "svm
     """
     model = train_labelled(spark, root, size, seed)
     series = labelled_series(spark, root)
-    pooled = training.encode_series(series, "key", "x", model, "full_series")
+    pooled = training.encode_series(series, "key", "x", model, full_series=True)
     codes = labelled.label_codes(series.select("dataset", "split", "label"))
     feats = (pooled.join(series.select("key", "dataset", "split", F.col("label").try_cast("double").alias("label_num")),
                          "key")

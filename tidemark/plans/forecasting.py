@@ -103,6 +103,6 @@ def embed_with_model(spark: SparkSession, root: str, size: dict = encoding.COMPA
                            F.transform("_r", lambda r: F.transform(r["v"], lambda v: v / F.col("scale")))
                            .alias("x"))
     model = training.fit(blocks.where("known"), "key", "x", encoding._cfg(len(loads.CHANNELS), size), seed=seed)
-    emb = training.encode_series(blocks.select("key", "x"), "key", "x", model, "full_series")
+    emb = training.encode_series(blocks.select("key", "x"), "key", "x", model, full_series=True)
     return (emb.join(blocks.select("key", "station", "block", "context_end", "scale"), "key")
             .select("station", "block", "context_end", "scale", "embedding"))
