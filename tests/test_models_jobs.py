@@ -88,6 +88,27 @@ def test_neighbours_and_metrics_stay_within_a_group(spark):
     assert {r.g: r.accuracy for r in metrics.collect()} == {"a": 1.0, "b": 0.0}
 
 
+def test_neighbours_search_few_cells_of_clustered_rows(spark, monkeypatch):
+    from tidemark.operators import probes
+
+    monkeypatch.setattr(probes, "ROWS_PER_CELL", 50)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 6)) * 30
+    z = np.concatenate([centres[rng.integers(0, 20, 1900)] + rng.normal(size=(1900, 6)), np.tile(centres[0], (300, 1))])  # 300 equal rows
+    rows = [(k, v.tolist(), k % 5) for k, v in enumerate(z)]
+    table = spark.createDataFrame(rows, "k long, z array<double>, y int")
+    train, test = table.where("k % 4 > 0"), table.where("k % 4 = 0")
+    found = {r.k: (r.nn_id, r.predicted) for r in probes.nearest_neighbours(train, test, "k", "z", "y", rows_per_block=60).collect()}
+    ids = np.array([k for k in range(len(z)) if k % 4])
+    for k in range(0, len(z), 4):
+        best = int(ids[((z[ids] - z[k]) ** 2).sum(axis=1).argmin()])
+        assert found[k] == (best, best % 5)
+    named = [df.select(F.lit(0).alias("_g"), F.col("k").alias("_id"), F.col("z").alias("_v"), *c) for df, c in ((train, [F.col("y").alias("_y")]), (test, []))]
+    dealt, visits = probes._in_cells(*named, "bigint")
+    pairs = dealt.groupBy("_cell").count().join(visits.groupBy("_cell").agg(F.count("*").alias("n")), "_cell").agg(F.sum(F.col("count") * F.col("n"))).first()[0]
+    assert pairs < 0.3 * train.count() * test.count()
+
+
 def test_model_comparison_without_encoder_data_keeps_lag_models(spark):
     # In the odd tables some splits are empty: every feature set is still reported.
     from tidemark.plans import market_models

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import probes, vectors
 from ..operators.sampling import flag_smallest, seeded_hash
+from ..session import scratch_path
 from ..sources.tables import read_table
 
 HOLDOUT_EVERY = 5
@@ -96,7 +97,9 @@ SELECT n.accuracy, (SELECT avg(ap) FROM ap) AS macro_ap FROM n
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and macro average precision of the nearest-neighbour probe."""
-    pred = nearest_neighbor_probe(spark, root)
+    path = scratch_path(spark, "neighbour-predictions")
+    nearest_neighbor_probe(spark, root).write.parquet(path)  # read several times
+    pred = spark.read.parquet(path)
     classes = (clean_embeddings(spark, root).filter(~_is_test())
                .select(F.col("label").alias("cls")).distinct())
     return probes.accuracy_and_macro_ap(pred, classes, "label", "predicted")
