@@ -11,6 +11,7 @@ CASES = [
     ("audit_source_files", market.audit_source_files, market.AUDIT_SOURCE_FILES_SQL),
     ("session_filter", market.session_filter, market.SESSION_FILTER_SQL),
     ("resample_ohlcv", market.resample_ohlcv, market.RESAMPLE_OHLCV_SQL),
+    ("quarantine_price_spikes", market.quarantine_price_spikes, market.QUARANTINE_PRICE_SPIKES_SQL),
     ("weekly_ohlcv", market.weekly_ohlcv, market.WEEKLY_OHLCV_SQL),
     ("pct_change", market.pct_change, market.PCT_CHANGE_SQL),
     ("select_universe", market.select_universe, market.SELECT_UNIVERSE_SQL),

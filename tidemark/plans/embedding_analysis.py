@@ -362,7 +362,13 @@ def cluster_profile(df: DataFrame, vec_col: str, key_col: str, ts_col: str, k: i
         "cluster", "dimension", "value", F.coalesce("n", F.lit(0)).alias("n"))
 
 
-def cluster_crosstab(assigned: DataFrame, key_col: str, k: int) -> DataFrame:
-    """Key-by-cluster counts, zero-filled, one ``count_in_{c}cluster`` column per cluster."""
-    pivoted = assigned.groupBy(key_col).pivot("cluster", list(range(k))).count().fillna(0)
-    return pivoted.select(key_col, *[F.col(str(c)).alias(f"count_in_{c}cluster") for c in range(k)])
+def top_modes(profile: DataFrame, most: dict[str, int]) -> DataFrame:
+    """The most frequent values of each dimension of a cluster profile, ``rank`` 1 first; ties by value.
+
+    ``most`` names the dimensions and how many values to report of each.
+    """
+    from pyspark.sql import Window
+    order = Window.partitionBy("cluster", "dimension").orderBy(F.desc("n"), "value")
+    limit = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])[F.col("dimension")]
+    return (profile.where(F.col("dimension").isin(*most) & (F.col("n") > 0)).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= limit).select("cluster", "dimension", "rank", "value", "n"))

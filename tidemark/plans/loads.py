@@ -16,6 +16,7 @@ from ..functions import calendar as cal
 from ..operators import regression, scaling
 from ..operators.panel import unpivot
 from ..operators.windows import future_values, past_window, row_position, series_window
+from ..session import written
 from ..sources.tables import read_table
 
 CHANNELS = ("load_a", "load_b", "load_c", "load_d", "load_e", "load_f", "ot")
@@ -253,12 +254,8 @@ def ridge_search(spark: SparkSession, root: str) -> DataFrame:
     s = scaled_readings(spark, root)
     rows = horizon_targets(s, "ot", HORIZON)
     rows = rows.filter(F.forall("target", lambda v: v.isNotNull())).dropna(subset=list(CHANNELS))
-    rows = rows.persist()
-    try:
-        path = regression.ridge_path(rows.filter(F.col("split") == "train"),
-                                     rows.filter(F.col("split") == "valid"), CHANNELS, "target", HORIZON)
-    finally:
-        rows.unpersist()
+    rows = written(rows.select("split", F.array(*CHANNELS).alias("x"), "target"), "ridge-rows")
+    path = regression.ridge_path_arrays(rows.where("split = 'train'"), rows.where("split = 'valid'"), "x", "target", HORIZON)
     scores = [p[1] for p in path]
     valid_scores = [x for x in scores if x is not None]
     best = min(valid_scores) if valid_scores else None

@@ -9,6 +9,7 @@ independent check of the Spark plans.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,27 +17,37 @@ from ..functions import calendar as cal
 from ..functions.text import tidy_title
 from ..operators import panel, profile, resample, windows
 from ..sources import bars as barsrc
+from ..session import scratch_path, written
 from ..sources.tables import read_table
 
 TRAIN_START, TRAIN_END = "2025-10-01", "2025-11-01"   # train: start <= day < end
 TEST_START, TEST_LAST = "2025-11-01", "2025-11-07"    # test: start <= day <= last (inclusive)
+TEST_END = "2025-11-08"                               # the day after it
+BAR_TABLE = "bar_table"                               # name of the stored bar table in a folder of tables
 SESSION_START, SESSION_END = "17:30:00", "22:59:00"
 N_LAGS = 18
 
 # ---------------------------------------------------------------- building blocks
 
 
-def bars(spark: SparkSession, root: str) -> DataFrame:
-    """Readable bar files, one row per (ticker, ts)."""
-    return barsrc.ingest_bars(read_table(spark, root, "bar_rows"))
+def bars(spark: SparkSession, root: str, days: tuple[str, str] | None = None) -> DataFrame:
+    """One row per (ticker, ts), of ``days`` (end exclusive) if given.
+
+    Read from the stored bar table ``bar_table`` of the folder, if there is one
+    (only the folders of the days asked for), else from the readable raw files.
+    """
+    try:
+        return barsrc.read_bar_table(spark, f"{root}/{BAR_TABLE}", days)
+    except AnalysisException:  # no stored table
+        return barsrc.ingest_bars(read_table(spark, root, "bar_rows"), days=days)
 
 
-def session_bars(spark: SparkSession, root: str) -> DataFrame:
-    return resample.session_filter(bars(spark, root), "ts", SESSION_START, SESSION_END)
+def session_bars(spark: SparkSession, root: str, days: tuple[str, str] | None = None) -> DataFrame:
+    return resample.session_filter(bars(spark, root, days), "ts", SESSION_START, SESSION_END)
 
 
-def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
-    return resample.resample_ohlcv(session_bars(spark, root), "ticker", "ts")
+def hourly_bars(spark: SparkSession, root: str, days: tuple[str, str] | None = None) -> DataFrame:
+    return resample.resample_ohlcv(session_bars(spark, root, days), "ticker", "ts")
 
 
 def _in_days(col: str, first: str, end: str, inclusive_end: bool = False):
@@ -45,8 +56,9 @@ def _in_days(col: str, first: str, end: str, inclusive_end: bool = False):
     return (day >= F.lit(first).cast("date")) & upper
 
 
-def _train_month(hourly: DataFrame) -> DataFrame:
-    return hourly.filter(_in_days("bucket_start", TRAIN_START, TRAIN_END))
+def _train_month(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly bars of the training month, built once: the axis, the tickers and the values of a panel all need them."""
+    return written(hourly_bars(spark, root, (TRAIN_START, TRAIN_END)), "hourly-bars")
 
 
 def _instruments(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +173,27 @@ def audit_source_files(spark: SparkSession, root: str) -> DataFrame:
                        status.alias("status"))
 
 
+QUARANTINE_PRICE_SPIKES_SQL = f"""
+WITH b AS (SELECT ticker, ts, close, lag(close) OVER w AS prev_close, lead(close) OVER w AS next_close
+           FROM ({BARS_SQL}) WHERE close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY ts))
+SELECT * FROM b WHERE (close / 10 > prev_close AND close / 10 > next_close) OR (close < prev_close / 10 AND close < next_close / 10)
+"""
+
+
+def quarantine_price_spikes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bars whose close is mis-scaled against both neighbours, set aside from the bar table.
+
+    ``out`` (default: a new folder under the checkpoint directory) gets the spikes
+    as ``quarantine`` and all other bars as ``bar_table``; the market jobs read that
+    table when given ``out`` as their folder (put the other tables there too).
+    """
+    out = out or scratch_path(spark, "clean-bars")
+    kept, spikes = barsrc.without_spikes(written(bars(spark, root), "bars"))
+    spikes.write.parquet(f"{out}/quarantine")
+    barsrc.write_bar_table(kept, f"{out}/{BAR_TABLE}")
+    return spark.read.parquet(f"{out}/quarantine").select("ticker", "ts", "close", "prev_close", "next_close")
+
+
 # ---------------------------------------------------------------- session and resampling
 
 SESSION_FILTER_SQL = f"""
@@ -264,7 +297,7 @@ SELECT ticker, missing_share FROM s WHERE missing_share < 0.3
 
 def null_ratio_filter(spark: SparkSession, root: str, max_missing: float = 0.3) -> DataFrame:
     """Tickers whose hourly close is missing on less than 30% of the training month's axis."""
-    month = _train_month(hourly_bars(spark, root))
+    month = _train_month(spark, root)
     shares = profile.missing_share_on_axis(month, "ticker", "bucket_start", "close")
     return shares.filter(F.col("missing_share") < max_missing)
 
@@ -301,7 +334,7 @@ FROM t CROSS JOIN axis LEFT JOIN h ON h.ticker = t.ticker AND h.bucket_start = a
 
 def pivot_panel(spark: SparkSession, root: str) -> DataFrame:
     """Hourly closes of all tickers aligned on the union of observed training-month hours."""
-    month = _train_month(hourly_bars(spark, root))
+    month = _train_month(spark, root)
     return panel.align_on_axis(month, "ticker", "bucket_start", ["close"])
 
 
@@ -346,7 +379,7 @@ def split_column(ts: str):
 
 def split_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bars labelled train or test by date bounds (inclusive test end)."""
-    h = hourly_bars(spark, root)
+    h = hourly_bars(spark, root, (TRAIN_START, TEST_END))
     return (h.select("ticker", "bucket_start", split_column("bucket_start").alias("split"))
             .filter(F.col("split").isNotNull()))
 
@@ -587,9 +620,9 @@ def prepare_panel(spark: SparkSession, root: str, causal: bool = False) -> DataF
     repeat the value before them instead, so that no hour knows a later one.
     """
     watch = _instruments(spark, root).filter("on_watchlist").select("ticker")
-    h = resample.resample_ohlcv(session_bars(spark, root).join(watch, "ticker", "left_semi"))
-    h = (h.withColumn("volume", F.col("volume").cast("double"))
-         .withColumn("split", split_column("bucket_start")).filter(F.col("split").isNotNull()))
+    h = resample.resample_ohlcv(session_bars(spark, root, (TRAIN_START, TEST_END)).join(watch, "ticker", "left_semi"))
+    h = written(h.withColumn("volume", F.col("volume").cast("double"))
+                .withColumn("split", split_column("bucket_start")).filter(F.col("split").isNotNull()), "hourly-bars")
     parts = []
     for name in ("train", "test"):
         part = h.filter(F.col("split") == name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
@@ -68,6 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once to a new folder under the checkpoint root and read back."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")

@@ -20,11 +20,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import compact_timestamp, valid_compact_date, valid_compact_time
 from ..functions.text import strip_suffix
+from ..operators import chunks
+from ..session import written
 
 BAR_FIELDS = ("open", "high", "low", "close", "volume")
 
@@ -41,26 +43,26 @@ def with_line_checks(raw: DataFrame) -> DataFrame:
 
 
 def file_checks(raw: DataFrame) -> DataFrame:
-    """Per source file: distinct lines and distinct malformed lines."""
-    checked = with_line_checks(raw)
-    return checked.groupBy("source_file").agg(
-        F.count_distinct("line_no").alias("lines"),
-        F.count_distinct(F.when(~F.col("line_ok"), F.col("line_no"))).alias("bad_lines"),
-    )
+    """Per source file: distinct lines and distinct malformed lines.
+
+    Copies of a line are dropped first, so each line is counted once.
+    """
+    lines = with_line_checks(raw).groupBy("source_file", "line_no").agg(F.bool_or(~F.col("line_ok")).alias("bad"))
+    return lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad_lines"))
 
 
 def unreadable_files(raw: DataFrame) -> DataFrame:
     """Files skipped whole, with the reason: ``(source_file, bad_lines, reason)``."""
-    checked = with_line_checks(raw)
-    return (checked.groupBy("source_file")
-            .agg(F.count_distinct(F.when(~F.col("line_ok"), F.col("line_no"))).alias("bad_lines"))
-            .filter(F.col("bad_lines") > 0)
+    return (file_checks(raw).drop("lines").filter(F.col("bad_lines") > 0)
             .withColumn("reason", F.lit("malformed bar_date or bar_time")))
 
 
-def ingest_bars(raw: DataFrame, keep_line_no: bool = False) -> DataFrame:
+def ingest_bars(raw: DataFrame, keep_line_no: bool = False, days: tuple[str, str] | None = None) -> DataFrame:
     """Readable files only, one row per ``(ticker, ts)``; the largest line wins.
 
+    ``days`` keeps bars from its first day up to, but not including, its second
+    (``yyyy-MM-dd``); the filter reaches the scan.  Files are checked whole.
+
     Columns: ticker, ts, open, high, low, close, volume, bar_day
     (plus ``line_no`` when ``keep_line_no``, used to merge later deliveries).
     """
@@ -68,6 +70,9 @@ def ingest_bars(raw: DataFrame, keep_line_no: bool = False) -> DataFrame:
     bad = (checked.groupBy("source_file")
            .agg(F.bool_or(~F.col("line_ok")).alias("bad"))
            .filter("bad").select("source_file"))
+    if days:
+        first, end = (day.replace("-", "") for day in days)
+        checked = with_line_checks(raw.where((F.col("bar_date") >= first) & (F.col("bar_date") < end)))
     good = checked.join(bad, "source_file", "left_anti")
     return dedupe_bars(good, keep_line_no)
 
@@ -85,6 +90,34 @@ def dedupe_bars(rows: DataFrame, keep_line_no: bool = False) -> DataFrame:
     return out if keep_line_no else out.drop("line_no")
 
 
+def read_bar_table(spark: SparkSession, path: str, days: tuple[str, str] | None = None) -> DataFrame:
+    """The stored bar table; with ``days`` (end exclusive), only the folders of those days are read."""
+    stored = spark.read.parquet(path)
+    if days:
+        first, end = (F.lit(day).cast("date") for day in days)
+        stored = stored.where((F.col("bar_day") >= first) & (F.col("bar_day") < end))
+    return stored.select("ticker", "ts", *BAR_FIELDS, "bar_day")
+
+
+def without_spikes(bars: DataFrame, factor: float = 10.0) -> tuple[DataFrame, DataFrame]:
+    """Split bars into those to keep and mis-scaled ones, ``(ticker, ts, close, prev_close, next_close)``.
+
+    A spike's close is more than ``factor`` times the closes of both neighbours in
+    time, or less than that part of both.  Bars without a positive close have no
+    part in this and are kept, and so are a ticker's first and last bar.
+    """
+    priced = chunks.number_rows(bars.where("close > 0").select("ticker", "ts", "close"), "ticker", "ts")
+    order = Window.partitionBy("ticker", "chunk").orderBy("pos")
+    # Each bar judges the one before it, so a chunk needs the last two bars of the chunk before.
+    judged = chunks.with_lead_in(priced, 2).select(
+        "ticker", "pos", "chunk", F.lag("ts").over(order).alias("ts"), F.lag("close").over(order).alias("close"),
+        F.lag("close", 2).over(order).alias("prev_close"), F.col("close").alias("next_close"))
+    high = F.col("close") / factor > F.greatest("prev_close", "next_close")
+    low = F.col("close") < F.least("prev_close", "next_close") / factor
+    spikes = written(chunks.own_rows(judged).where(F.col("prev_close").isNotNull() & (high | low)).drop("pos"), "price-spikes")
+    return bars.join(spikes.select("ticker", "ts"), ["ticker", "ts"], "left_anti"), spikes
+
+
 def write_bar_table(bars: DataFrame, path: str, files_per_day: int = 16) -> None:
     """Write the bar table partitioned by ``bar_day``.
 
