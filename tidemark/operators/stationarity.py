@@ -90,14 +90,14 @@ def is_stationary(x: np.ndarray) -> bool:
             and not math.isnan(s2) and s2 <= ADF_5PCT_CONSTANT)
 
 
-def differencing_order(values: np.ndarray, max_order: int = MAX_ORDER):
-    """Times to difference until the first half (of the original length) is stationary.
+def differencing_order(values: np.ndarray, max_order: int = MAX_ORDER, whole: bool = False):
+    """Times to difference until the first half (of the original length), or the ``whole``, is stationary.
 
     Returns ``(order, hit_max, stat_lag1, stat_auto)``; ``hit_max`` tells the
     bound stopped the loop.
     """
     data = np.asarray(values, dtype=float)
-    half = len(data) // 2
+    half = len(data) if whole else len(data) // 2
     order = 0
     while not is_stationary(data[:half]):
         if order >= max_order or len(data) < 3:
@@ -107,12 +107,15 @@ def differencing_order(values: np.ndarray, max_order: int = MAX_ORDER):
     return order, False, adf_statistic(data[:half], 1), adf_statistic(data[:half])
 
 
-def unit_root_orders(df: DataFrame, key: str, order: str, value: str, max_order: int = MAX_ORDER) -> DataFrame:
-    """Per series: length, differencing order and the two final ADF statistics."""
+def unit_root_orders(df: DataFrame, key: str, order: str, value: str, max_order: int = MAX_ORDER, whole: bool = False) -> DataFrame:
+    """Per series: length, differencing order and the two final ADF statistics.
+
+    The tests use the first half of each series, or all of it with ``whole``.
+    """
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order)
         vals = pdf[value].to_numpy(dtype=float)
-        d, hit, s1, s2 = differencing_order(vals, max_order)
+        d, hit, s1, s2 = differencing_order(vals, max_order, whole)
         return pd.DataFrame({key: [pdf[key].iloc[0]], "n": [len(vals)], "order": [d], "hit_max_order": [hit],
                              "adf_lag1": [s1], "adf_auto": [s2]})
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import anomaly as ops
 from ..operators import stationarity, suppression
 from ..operators.windows import difference, series_window
+from ..session import written
 from ..sources.tables import read_table
 
 SCORE_WINDOW = 21
@@ -306,23 +307,17 @@ def stationarize_series(spark: SparkSession, root: str, max_order: int = station
 def prepare_anomaly_dataset(spark: SparkSession, root: str) -> DataFrame:
     """KPI series halved, differenced to stationarity, scaled from the train half.
 
-    Per series of ``n`` observed points: the order ``d`` comes from the
-    unit-root loop on the first ``n // 2`` points; the series is differenced
-    ``d`` times (its first ``d`` points dropped), the first ``n // 2 - d``
-    points form the train split, and all values are scaled by the train
-    mean and population deviation.  The alert delay of this dataset is
-    ``KPI_DELAY``.
+    The first half of a series' points is the train split.  Missing values are
+    left out, and each series is differenced as often as the unit-root tests on
+    its train points ask for; its first points, as many, are dropped.  All values
+    are scaled by the train mean and population deviation, so nothing here
+    depends on test values but those values themselves.
     """
-    s = (scan_kpi_series(spark, root).filter(F.col("scaled").isNotNull())
-         .select("series_id", "ts", "scaled", "label"))
-    orders = stationarity.unit_root_orders(s, "series_id", "ts", "scaled")
+    s = (ops.half_split(scan_kpi_series(spark, root)).filter(F.col("scaled").isNotNull())
+         .select("series_id", "ts", "scaled", "label", "split"))
+    tested = stationarity.unit_root_orders(s.where("split = 'train'"), "series_id", "ts", "scaled", whole=True)
+    orders = s.select("series_id").distinct().join(tested, "series_id", "left").fillna(0, subset=["order"])
     d = stationarity.apply_differencing(s, orders, "series_id", "ts", "scaled")
-    w = series_window("series_id", "ts")
-    from pyspark.sql import Window
-    d = (d.withColumn("_pos", F.row_number().over(w) - 1)
-         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("series_id")) + F.col("order")))
-    d = d.withColumn("split", F.when(F.col("_pos") < F.floor(F.col("_n") / 2) - F.col("order"), "train")
-                     .otherwise("test"))
     stats = (d.filter(F.col("split") == "train").groupBy("series_id")
              .agg(F.avg("diffed").alias("_m"), F.stddev_pop("diffed").alias("_s")))
     out = d.join(stats, "series_id", "left").withColumn(
@@ -330,13 +325,20 @@ def prepare_anomaly_dataset(spark: SparkSession, root: str) -> DataFrame:
     return out.select("series_id", "ts", "value", "label", "split", "order")
 
 
-def write_anomaly_dataset(spark: SparkSession, root: str, out: str) -> None:
-    """Store the prepared KPI dataset partitioned by split, with a manifest of its delay and orders."""
-    rows = prepare_anomaly_dataset(spark, root)
+def write_anomaly_dataset(spark: SparkSession, root: str, out: str, delay: int = KPI_DELAY) -> None:
+    """Store the prepared KPI dataset partitioned by split, with a manifest of its series' orders and its delay."""
+    rows = written(prepare_anomaly_dataset(spark, root), "prepared-kpis")
     rows.write.mode("overwrite").partitionBy("split").parquet(f"{out}/series")
     manifest = (rows.groupBy("series_id").agg(F.first("order").alias("order"), F.count(F.lit(1)).alias("n"))
-                .withColumn("delay", F.lit(KPI_DELAY)))
-    manifest.write.mode("overwrite").json(f"{out}/manifest")
+                .withColumn("delay", F.lit(delay)))
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+
+
+def read_anomaly_dataset(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The stored points, ``(series_id, ts, value, label, split)``, and the delay that alerts are judged with."""
+    schema = "series_id string, ts long, value double, label int, order int, split string"
+    manifest = spark.read.parquet(f"{path}/manifest").select("delay").first()
+    return spark.read.schema(schema).parquet(f"{path}/series").drop("order"), manifest.delay if manifest else KPI_DELAY
 
 
 def write_kpi_series(spark: SparkSession, root: str, out: str) -> None:

@@ -340,17 +340,21 @@ def _benchmark_points(spark: SparkSession, root: str) -> DataFrame:
     return aops.half_split(s, "series_id", "ts")
 
 
-def _ad_metrics(alerts: DataFrame, delay: int) -> DataFrame:
-    """Densify alerts and labels on each series' regular grid, point-adjust, pool."""
-    dense_l = aops.densify_labels(alerts.select("series_id", "ts", "label"), "series_id", "ts", "label")
-    dense_a = aops.densify_labels(alerts.select("series_id", "ts", F.col("alert").alias("label")),
-                                  "series_id", "ts", "label").withColumnRenamed("label", "alert")
-    grid = dense_l.join(dense_a.select("series_id", "ts", "alert"), ["series_id", "ts"])
+def on_grid(alerts: DataFrame) -> DataFrame:
+    """Labels and alerts on each series' regular grid; holes have neither."""
+    labels = aops.densify_labels(alerts.select("series_id", "ts", "label"), "series_id", "ts", "label")
+    raised = aops.densify_labels(alerts.select("series_id", "ts", F.col("alert").alias("label")),
+                                 "series_id", "ts", "label").withColumnRenamed("label", "alert")
+    return labels.join(raised.select("series_id", "ts", "alert"), ["series_id", "ts"])
+
+
+def grid_metrics(grid: DataFrame, delay: int) -> DataFrame:
+    """Point-adjusted precision, recall and F1 over all slots."""
     adj = aops.point_adjust(grid, delay, "series_id", "ts", "label", "alert", "adjusted")
     return aops.precision_recall_f1(adj, "label", "adjusted")
 
 
-def _halves_metrics(series: DataFrame, points: DataFrame, size: dict, seed: int, delay: int, padding: int) -> DataFrame:
+def halves_alerts(series: DataFrame, points: DataFrame, size: dict, seed: int, delay: int, padding: int) -> DataFrame:
     """Train on the first halves, alert on the second: ``series`` as vectors, ``points`` with ``pos`` and ``split``."""
     model = training.fit(training_steps(series), "series_id", "x", _cfg(1, size), seed=seed)
     gap = _embedding_gap(series.select("series_id", "x"), "series_id", model, padding)
@@ -358,18 +362,17 @@ def _halves_metrics(series: DataFrame, points: DataFrame, size: dict, seed: int,
     alerts = aops.fixed_threshold(scored, "series_id", 22, 4.0)
     first = alerts.groupBy("series_id").agg(F.min("pos").alias("_first"))
     alerts = alerts.join(first, "series_id").withColumn("pos", F.col("pos") - F.col("_first")).drop("_first")
-    return _ad_metrics(suppression.suppress_repeats(alerts, delay), delay)
+    return suppression.suppress_repeats(alerts, delay)
 
 
-def _prepared_kpis(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The prepared KPI series as vectors and as points."""
-    path = scratch_path(spark, "prepared-kpis")
-    anomaly.prepare_anomaly_dataset(spark, root).write.parquet(path)
-    points = chunks.number_rows(spark.read.parquet(path), "series_id", "ts")
+def stored_kpis(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, int]:
+    """A stored anomaly dataset as vectors and as points, and its delay."""
+    stored, delay = anomaly.read_anomaly_dataset(spark, path)
+    points = chunks.number_rows(stored, "series_id", "ts")
     rows = F.array_sort(F.collect_list(F.struct("ts", "value")))
     series = (points.groupBy("series_id").agg(rows.alias("_r"), F.count_if(F.col("split") == "train").alias("n_train"))
               .select("series_id", F.transform("_r", lambda r: F.array(r["value"])).alias("x"), "n_train"))
-    return series, points
+    return series, points, delay
 
 
 def detect_anomalies(spark: SparkSession, root: str, size: dict = COMPACT, seed: int = SEED,
@@ -385,12 +388,14 @@ def detect_anomalies(spark: SparkSession, root: str, size: dict = COMPACT, seed:
     after densifying and point adjustment.  A table without an observed training
     value has NULL metrics.
     """
+    prepared = scratch_path(spark, "anomaly-dataset")
+    anomaly.write_anomaly_dataset(spark, root, prepared, kpi_delay)
     tables = {"anomaly_files": (benchmark_series(spark, root), _benchmark_points(spark, root), delay),
-              "kpi_points": (*_prepared_kpis(spark, root), kpi_delay)}
+              "kpi_points": stored_kpis(spark, prepared)}
     parts = []
     for source, (series, points, wait) in tables.items():
         try:
-            metrics = _halves_metrics(series, points, size, seed, wait, padding)
+            metrics = grid_metrics(on_grid(halves_alerts(series, points, size, seed, wait, padding)), wait)
         except training.NoTrainingData:
             metrics = spark.createDataFrame([(None, None, None)], "precision double, recall double, f1 double")
         parts.append(metrics.select(F.lit(source).alias("source"), "precision", "recall", "f1"))
@@ -411,7 +416,7 @@ def detect_anomalies_coldstart(spark: SparkSession, root: str, size: dict = COMP
     alerts = aops.expanding_threshold(scored, "series_id", 4.0)
     alerts = suppression.suppress_repeats(alerts, delay)
     kept = alerts.filter(F.col("pos") >= F.floor(F.col("n") / 10))
-    return _ad_metrics(kept, delay)
+    return grid_metrics(on_grid(kept), delay)
 
 
 # ---------------------------------------------------------------- contrastive loss of given views
