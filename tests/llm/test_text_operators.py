@@ -7,6 +7,7 @@ import textwrap
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +37,14 @@ def test_bpe_equals_the_library():
         assert own.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_every_letter_is_encoded_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0x21, 0xD800), *range(0xE000, 0x32400)])))
+    text = " ".join(c + "a" for c in letters)
+    own = bpe.WordTrieEncoder(open(path, encoding="utf-8").read()).encode([text])[0]
+    assert len(letters) > 100_000 and np.frombuffer(own, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_token_counts_equal_the_library_and_are_cached(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, texts = sentencepiece.SentencePieceProcessor(model_file=path), [*odd_texts(), None, "again", "again"]
@@ -199,6 +208,20 @@ def test_letters_beyond_the_basic_plane_count():
     assert language.Profiles().bundle(texts).any(axis=1).tolist() == [True] * 4 + [False]
 
 
+def test_profiles_equal_a_sum_over_trigrams(monkeypatch):
+    monkeypatch.setattr(language, "SLAB", 7)
+    monkeypatch.setattr(language, "BLOCK_CHARS", 50)
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcdeé ABC.1" if k % 2 else [chr(c) for c in range(0x4E00, 0x4F00)], k=rng.randint(0, 120))) for k in range(20)]
+    for text, found in zip(texts, language.Profiles().bundle(texts)):
+        points = [ord(c) if c.isalpha() else 0 for c in f"  {text.lower()} "]
+        grams = [a << 42 | b << 21 | c for a, b, c in zip(points, points[1:], points[2:]) if b]
+        want = sum((language._gram_vectors(np.array([g], np.uint64))[0] for g in grams), np.zeros(language.SIZE))
+        assert np.array_equal(found, want)
+    own = language._gram_vectors(np.array([a << 42 | b << 21 | 99 for a in range(97, 107) for b in range(0x4E00, 0x4E0A)], np.uint64))
+    assert np.abs(own @ own.T - language.SIZE * np.eye(100)).max() < 150  # every letter and place counts
+
+
 def test_languages_and_quality_are_learned(spark):
     rng = random.Random(1)
     make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(30))

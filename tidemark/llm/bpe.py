@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = regex.compile(r"\p{White_Space}+")
@@ -57,6 +58,7 @@ class WordTrieEncoder:
     """Encodes texts with a word-level BPE vocabulary in the tokenizers JSON format."""
 
     def __init__(self, spec: str):
+        self.rules = Tokenizer.from_str(spec)
         spec = json.loads(spec)
         model = spec["model"]
         self.end = model["end_of_word_suffix"] or ""
@@ -146,9 +148,22 @@ class WordTrieEncoder:
             return [c for c in SPACES.split(text) if c]
         return text.split()
 
+    def _words(self, chunk: str) -> list[str]:
+        """The normalised words of a chunk.
+
+        Which characters are letters, and their lower case, differs between Unicode
+        versions for new ones; there the vocabulary's own rules decide.
+        """
+        if chunk.isascii():
+            plain = chunk.lower()
+            return [plain] if plain.isalpha() else self.words.findall(plain)
+        if any(unicodedata.category(c) == "Cn" for c in chunk):
+            plain = self.rules.normalizer.normalize_str(chunk)
+            return [plain[a:b] for _, (a, b) in self.rules.pre_tokenizer.pre_tokenize_str(plain)]
+        return self.words.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+
     def _learn(self, chunks: set[str]) -> None:
-        plain = {c: unicodedata.normalize("NFC", c).replace("Σ", "σ").lower() for c in chunks}
-        split = {c: [p] if p.isalpha() and p.isascii() else self.words.findall(p) for c, p in plain.items()}
+        split = {c: self._words(c) for c in chunks}
         self.known |= self.encode_words(set(chain.from_iterable(split.values())) - self.known.keys())
         for chunk, words in split.items():
             self.chunks[chunk] = b"".join(map(self.known.__getitem__, words))

@@ -15,67 +15,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import mix
+
 UNDETERMINED = "und"
 SIZE = 512
-SLOTS = 128  # letters share this many vectors: a-z and about 100 for all others
+WORDS = SIZE // 64
 BLOCK_CHARS = 400_000
-MOST_GRAMS = 12_000
+BLOCK_TEXTS = 256
+SLAB = 2048  # trigrams whose vectors are held at once
+IS_LETTER = np.char.isalpha(np.arange(0x110000, dtype=np.uint32).view("U1"))
+
+
+def _letter_bits(letters: np.ndarray, shift: int) -> np.ndarray:
+    """512 random bits of each letter, a set bit for -1, permuted by its place in the trigram."""
+    return np.roll(mix(letters[:, None] * np.uint64(WORDS) + np.arange(7_919, 7_919 + WORDS, dtype=np.uint64)), shift, axis=1)
 
 
-def _letter_slots() -> np.ndarray:
-    """Slot of every character: 0 for what isn't a letter."""
-    slots = np.zeros(0x110000, np.uint8)
-    letters = np.flatnonzero(np.char.isalpha(np.arange(len(slots), dtype=np.uint32).view("U1")))
-    slots[letters] = 27 + (letters * 37) % (SLOTS - 27)
-    slots[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    return slots
+def _gram_vectors(grams: np.ndarray) -> np.ndarray:
+    """Vectors of trigrams, each three code points of 21 bits; a product of signs is an exclusive or of bits."""
+    point = lambda place: (grams >> np.uint64(21 * place)) & np.uint64((1 << 21) - 1)
+    bits = _letter_bits(point(2), 2) ^ _letter_bits(point(1), 1) ^ _letter_bits(point(0), 0)
+    return 1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32)
 
 
 class Profiles:
     """Turns texts into sums of bound trigram vectors."""
 
-    def __init__(self, size: int = SIZE):
-        vectors = np.random.default_rng(7_919).choice(np.array([-1, 1], np.int8), (SLOTS, size))
-        self.size = size
-        self.placed = [np.roll(vectors, shift, axis=1) for shift in (2, 1, 0)]
-        self.slots = _letter_slots()
-        self.rows = np.full(SLOTS ** 3, -1, np.int32)
-        self.grams = np.zeros((0, size), np.float32)
-
-    def _gram_rows(self, codes: np.ndarray) -> np.ndarray:
-        """Row of each trigram's vector, which is bound when first met."""
-        new = np.unique(codes[self.rows[codes] < 0])
-        if len(new) and len(self.grams) + len(new) > MOST_GRAMS:
-            self.rows[:] = -1
-            self.grams = self.grams[:0]
-            new = np.unique(codes)
-        if len(new):
-            a, b, c = new // SLOTS ** 2, new // SLOTS % SLOTS, new % SLOTS
-            bound = self.placed[0][a] * self.placed[1][b] * self.placed[2][c]
-            self.rows[new] = np.arange(len(self.grams), len(self.grams) + len(new))
-            self.grams = np.concatenate([self.grams, bound.astype(np.float32)])
-        return self.rows[codes]
+    def _add(self, out: np.ndarray, owners: np.ndarray, grams: np.ndarray) -> None:
+        """Add each trigram's vector to the row of its text, a slab of distinct trigrams at a time."""
+        order = np.argsort(grams)
+        owners, grams = owners[order], grams[order]
+        first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+        number = np.repeat(np.arange(len(first)), np.diff(first, append=len(grams)))
+        texts = np.arange(owners.min(initial=0), owners.max(initial=-1) + 1)
+        for k in range(0, len(first), SLAB):
+            vectors = _gram_vectors(grams[first[k:k + SLAB]])
+            part = slice(first[k], first[k + SLAB] if k + SLAB < len(first) else len(grams))
+            who, which = owners[part], number[part] - k
+            if len(who) * 16 > len(texts) * len(vectors):  # most texts have most trigrams
+                counts = np.bincount((who - texts[0]) * len(vectors) + which, minlength=len(texts) * len(vectors))
+                out[texts] += counts.reshape(len(texts), -1).astype(np.float32) @ vectors
+                continue
+            for j in range(0, len(who), SLAB):
+                by_text = np.argsort(who[j:j + SLAB], kind="stable")
+                some, starts = np.unique(who[j:j + SLAB][by_text], return_index=True)
+                out[some] += np.add.reduceat(vectors[which[j:j + SLAB][by_text]], starts)
 
     def _bundle(self, texts: list[str]) -> np.ndarray:
         """One vector per text; zero where a text has no letter."""
         joined = np.frombuffer("".join(f"  {t} " for t in texts).encode("utf-32-le", "replace"), np.uint32)
-        slots = self.slots[joined].astype(np.int32)
         ends = np.cumsum([len(t) + 3 for t in texts])
-        codes = (slots[:-2] * SLOTS + slots[1:-1]) * SLOTS + slots[2:]
-        held = np.flatnonzero(slots[1:-1])  # a gram belongs to its middle letter
-        owner = np.searchsorted(ends, held + 1, "right")
-        rows = self._gram_rows(codes[held])
-        used, rows = np.unique(rows, return_inverse=True)
-        counts = np.bincount(owner * len(used) + rows, minlength=len(texts) * len(used))
-        return counts.reshape(len(texts), -1).astype(np.float32) @ self.grams[used]
+        out = np.zeros((len(texts), SIZE), np.float32)
+        for k in range(0, len(joined) - 2, BLOCK_CHARS):
+            points = joined[k:k + BLOCK_CHARS + 2]
+            points = np.where(IS_LETTER[points], points, 0).astype(np.uint64)
+            held = np.flatnonzero(points[1:-1])  # a gram belongs to its middle letter
+            grams = (points[:-2] << np.uint64(42) | points[1:-1] << np.uint64(21) | points[2:])[held]
+            self._add(out, np.searchsorted(ends, held + k + 1, "right"), grams)
+        return out
 
     def bundle(self, texts: list[str]) -> np.ndarray:
-        out, first, size = [np.zeros((0, self.size), np.float32)], 0, 0
-        texts = [t.lower() for t in texts]
+        out, first, size = [np.zeros((0, SIZE), np.float32)], 0, 0
         for k, text in enumerate(texts):
             size += len(text)
-            if size > BLOCK_CHARS or k - first >= 256 or k == len(texts) - 1:
-                out.append(self._bundle(texts[first:k + 1]))
+            if size > BLOCK_CHARS or k - first >= BLOCK_TEXTS or k == len(texts) - 1:
+                out.append(self._bundle([t.lower() for t in texts[first:k + 1]]))
                 first, size = k + 1, 0
         return np.concatenate(out)
 
