@@ -193,6 +193,18 @@ def test_mixture_thins_out_the_marked_domain(spark):
     assert 20 < sum(k % 4 == 0 for k in kept if k < 800) < 120 and sum(k % 4 > 0 for k in kept if k < 800) >= 570
 
 
+def test_repeated_rows_and_texts_without_spaces_are_weighed_once(spark):
+    texts = [f"plain text number {k}" + (" awful" if k % 4 == 0 else "") for k in range(400)] + ["很多字" * 1000]
+    labels = spark.createDataFrame([(k, "good" if k % 4 else "bad") for k in range(400)], "doc_id long, domain string")
+    docs = docs_of(spark, texts)
+    weights, priors = mixing.domain_weights(docs, labels, ["good", "bad"])
+    once = {r.row: r for r in mixing.domain_posteriors(docs, weights, priors).collect()}
+    thrice = mixing.domain_posteriors(docs.union(docs).union(docs), weights, priors).collect()
+    assert len(thrice) == len(once) == 401 and max(r.n_tokens for r in thrice) == 2250
+    for r in thrice:
+        assert r.n_rows == 3 and r.n_tokens == once[r.row].n_tokens and abs(r.p1 - once[r.row].p1) < 1e-9
+
+
 def test_mixture_repeats_a_rare_domain_up_to_its_target(spark):
     texts = [f"plain text number {k}" + (" awful nasty vile" if k % 50 == 0 else "") for k in range(2000)]
     labels = spark.createDataFrame([(k, "good" if k % 50 else "bad") for k in range(2000)], "doc_id long, domain string")

@@ -20,6 +20,7 @@ from tidemark.session import scratch_path
 
 CERTAIN = 5.0  # standard deviations by which a word must differ in a domain to count
 TELLING = 2.0  # factor by which it must be more or less frequent there
+TOKEN_BYTES = 4  # UTF-8 bytes of an average token
 COMMON = 0.02  # share of a domain's texts that must have it, or would by chance
 
 
@@ -73,25 +74,29 @@ def domain_weights(docs: DataFrame, labelled: DataFrame, domains: list[str], sam
 
 
 def domain_posteriors(docs: DataFrame, weights: DataFrame, priors: list[float]) -> DataFrame:
-    """``row`` (a hash of id and text), ``n_tokens`` (words) and ``p0``, ``p1``, ... per distinct document.
+    """``row`` (a hash of id and text), ``n_tokens``, ``n_rows`` and ``p0``, ``p1``, ... per distinct document.
 
+    Tokens are estimated from the text's length, so scripts without spaces count
+    too.  ``n_rows`` is how often the document is repeated.
     The weights are few, whatever the size of the corpus: a domain has at most
     ``1 / COMMON`` times as many common words as its average text has words.
     That bounds their broadcast.
     """
     n = len(priors)
-    split = (docs.where("text is not null").select(row_key().alias("row"), _words(F.col("text")).alias("words"))
+    split = (docs.where("text is not null").select(row_key().alias("row"), F.ceil(F.octet_length("text") / TOKEN_BYTES).alias("size"),
+                                                      _words(F.col("text")).alias("words"))
              .where(F.size("words") > 0))
     # Only weighted words are aggregated; an empty one, of weight 0, keeps documents without any.
     none = docs.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("word"), *[F.lit(0.0).alias(f"w{k}") for k in range(n)])
-    found = (split.select("row", F.size("words").alias("size"), _each(F.concat("words", F.array(F.lit("")))).alias("word"))
+    found = (split.select("row", "size", _each(F.concat("words", F.array(F.lit("")))).alias("word"))
              .select("row", "size", F.xxhash64("word").alias("word")).join(F.broadcast(weights.unionByName(none)), "word"))
-    sums = found.groupBy("row").agg(
-        F.max("size").cast("long").alias("n_tokens"), *[F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"z{k}") for k in range(n)])
+    rows = F.count_if(F.col("word") == F.xxhash64(F.lit("")))  # each row has one empty word
+    sums = found.groupBy("row").agg(F.max("size").cast("long").alias("n_tokens"), rows.alias("n_rows"),
+                                    *[(F.coalesce(F.sum(f"w{k}"), F.lit(0.0)) / rows).alias(f"z{k}") for k in range(n)])
     scores = [F.col(f"z{k}") + F.lit(priors[k]) for k in range(n)]
     top = F.greatest(*scores) if n > 1 else scores[0]
     odds = [F.exp(s - top) for s in scores]
-    return sums.select("row", "n_tokens", *[(o / sum(odds[1:], odds[0])).alias(f"p{k}") for k, o in enumerate(odds)])
+    return sums.select("row", "n_tokens", "n_rows", *[(o / sum(odds[1:], odds[0])).alias(f"p{k}") for k, o in enumerate(odds)])
 
 
 def row_key() -> Column:
@@ -143,7 +148,7 @@ def fit_rates(posteriors: DataFrame, shares: list[float], most: float | None = N
 
 def mixing_rates(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
                  sample_rows: int = 20_000) -> DataFrame:
-    """``row``, ``n_tokens``, ``p0``.. (domain probabilities in the order of ``targets``), ``rate`` and ``copies``.
+    """``row``, ``n_tokens``, ``n_rows``, ``p0``.. (domain probabilities in the order of ``targets``), ``rate`` and ``copies``.
 
     ``copies`` rounds the rate up or down at random, by a hash of the document,
     so that its expected value is the rate.  Documents without a word have no
@@ -154,7 +159,8 @@ def mixing_rates(spark: SparkSession, docs: DataFrame, labelled: DataFrame, targ
     path = scratch_path(spark, "domain-posteriors")
     domain_posteriors(docs, weights, priors).write.parquet(path)
     posteriors = spark.read.parquet(path)
-    rate, misses = fit_rates(posteriors, list(targets.values()))
+    every_row = posteriors.withColumn("n_tokens", F.col("n_tokens") * F.col("n_rows"))
+    rate, misses = fit_rates(every_row, list(targets.values()))
     if far := {d: round(m, 4) for d, m in zip(targets, misses) if abs(m) > 0.005}:
         warnings.warn(f"domains miss their target by these shares of all tokens: {far}", stacklevel=2)
     rated = posteriors.withColumn("rate", rate)

@@ -72,7 +72,7 @@ def document_mixture(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
     rates = mixing.mixing_rates(spark, docs, domains(labels), DOMAIN_TARGETS)
     named = {f"p{k}": f"p_{name.replace(' ', '_')}" for k, name in enumerate(DOMAIN_TARGETS)}
-    return (docs.select("doc_id", mixing.row_key().alias("row")).join(rates.withColumnsRenamed(named), "row", "left")
+    return (docs.select("doc_id", mixing.row_key().alias("row")).join(rates.drop("n_rows").withColumnsRenamed(named), "row", "left")
             .withColumns({"n_tokens": F.coalesce("n_tokens", F.lit(0)), "rate": F.coalesce("rate", F.lit(1.0)), "copies": F.coalesce("copies", F.lit(1))})
             .drop("row"))
 
