@@ -148,6 +148,34 @@ def test_encoding_from_a_later_position_matches_the_full_pass():
     assert np.allclose(enc.causal_gap(params, CFG, s, padding=6, batch=4, first=13), gap[13:])
 
 
+@pytest.mark.parametrize("depth, padding", [(2, 0), (2, 6), (2, 40), (6, 50)])
+@pytest.mark.parametrize("hide_last", [False, True])
+def test_causal_windows_equal_the_network_on_each_window(depth, padding, hide_last):
+    cfg = enc.EncoderConfig(input_dims=2, output_dims=4, hidden_dims=3, depth=depth)
+    rng = np.random.default_rng(12)
+    params = enc.init_params(cfg, 3)
+    s = rng.normal(size=(30, 2))
+    s[[4, 29], 1] = np.nan
+    padded = np.concatenate([np.full((padding, 2), np.nan), s])
+    keep = np.ones((1, padding + 1), bool)
+    keep[0, -1] = not hide_last
+    want = [enc.forward(params, cfg, padded[None, t:t + padding + 1], keep)[0, -1] for t in range(30)]
+    assert np.allclose(enc.encode_causal_windows(params, cfg, s, padding, hide_last, batch=11), want)
+
+
+def test_wider_causal_windows_take_no_more_work(monkeypatch):
+    values = []
+    original = enc.gelu
+    monkeypatch.setattr(enc, "gelu", lambda x: values.append(x.size) or original(x))
+    params = enc.init_params(CFG, 2)
+    work = []
+    for padding in (50, 400):
+        values.clear()
+        enc.encode_causal_windows(params, CFG, np.ones((2000, 2)), padding, batch=2000)
+        work.append(sum(values))
+    assert work[1] < 1.5 * work[0]
+
+
 def test_chunked_spark_encoding_matches_one_pass(spark):
     from tidemark.operators import training
 
