@@ -121,3 +121,9 @@ def test_station_forecasts(spark, tmp_path):
 def test_evaluation_covers_horizons_and_channels(spark, root):
     got = station_forecasts.evaluate_forecasting(spark, root, size=TINY, horizons_=(24, 48)).toPandas()
     assert len(got) == 14 and set(got.channel) == set(loads.CHANNELS) and (got.mse > 0).all() and (got.mae_raw > 0).all()
+
+
+def test_a_task_holds_few_chunks_of_many(spark):
+    chunks = horizons._dealt(spark.range(40 * horizons.CHUNKS_IN_TASK).coalesce(1))
+    held = chunks.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert held[0] <= 2 * horizons.CHUNKS_IN_TASK and held[1] == 40 * horizons.CHUNKS_IN_TASK

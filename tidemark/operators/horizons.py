@@ -9,6 +9,7 @@ every penalty.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from .regression import RIDGE_ALPHAS, solve_ridge
 
 CHUNK_STEPS = 2048
+CHUNKS_IN_TASK = 32  # a task holds all of its chunks, which are large rows
 
 
 class Fit(NamedTuple):
@@ -50,6 +52,11 @@ def step_chunks(steps: DataFrame, key: str, ahead: int, chunk_steps: int = CHUNK
                     F.flatten(F.transform("steps", lambda s: s["values"])).alias("y"), "means", "deviations"))
 
 
+def _dealt(chunks: DataFrame) -> DataFrame:
+    """The chunks in partitions of about equal, bounded size, however many there are."""
+    return chunks.repartition(max(1, math.ceil(chunks.count() / CHUNKS_IN_TASK), chunks.sparkSession.sparkContext.defaultParallelism))
+
+
 def _scaled(row, channels: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Embeddings, values in units of their channel's deviation (missing: NaN), and those deviations."""
     spread = np.where(np.asarray(row.deviations, float) == 0, 1.0, np.asarray(row.deviations, float))
@@ -90,7 +97,7 @@ def product_sums(chunks: DataFrame, channels: int, horizons: Sequence[int], skip
         return part.head(1).assign(total=[np.sum(np.stack(part["total"]), axis=0)])
 
     schema = "horizon int, place int, total array<double>"
-    rows = chunks.mapInPandas(run, schema).groupBy("horizon", "place").applyInPandas(add, schema).collect()  # one row per horizon and feature
+    rows = _dealt(chunks).mapInPandas(run, schema).groupBy("horizon", "place").applyInPandas(add, schema).collect()  # one row per horizon and feature
     return {h: np.array([r.total for r in sorted(rows, key=lambda r: r.place) if r.horizon == h]) for h in {r.horizon for r in rows}}
 
 
@@ -124,7 +131,7 @@ def error_sums(chunks: DataFrame, channels: int, fits: Sequence[Fit]) -> pd.Data
         fit, channel = np.divmod(np.arange(len(sent.value) * channels), channels)
         yield pd.DataFrame({"fit": fit, "channel": channel} | dict(zip(names, sums.reshape(-1, len(names)).T)))
 
-    parts = chunks.mapInPandas(run, "fit int, channel int, " + ", ".join(f"{n} double" for n in names))
+    parts = _dealt(chunks).mapInPandas(run, "fit int, channel int, " + ", ".join(f"{n} double" for n in names))
     out = parts.groupBy("fit", "channel").agg(*(F.sum(n).alias(n) for n in names)).toPandas()  # one row per fit and channel
     sent.unpersist()
     return out.sort_values(["fit", "channel"], ignore_index=True)
@@ -165,5 +172,5 @@ def predictions(chunks: DataFrame, key: str, channels: Sequence[str], fit: Fit)
                                    | {name: listed(c, unknown if "predicted" in name else np.zeros(len(c), bool)) for name, c in zip(columns, flat)})
 
     kinds = {f.name: f.dataType for f in chunks.schema}
-    return chunks.mapInPandas(run, f"`{key}` {kinds[key].simpleString()}, at {kinds['times'].elementType.simpleString()}, channel string, "
+    return _dealt(chunks).mapInPandas(run, f"`{key}` {kinds[key].simpleString()}, at {kinds['times'].elementType.simpleString()}, channel string, "
                                    + ", ".join(f"{c} array<double>" for c in columns))
