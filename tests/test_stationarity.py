@@ -57,3 +57,14 @@ def test_prepared_dataset_is_scaled_on_train(spark):
         assert abs(r.m) < 1e-9 and abs(r.s - 1) < 1e-9
     orders = anomaly.stationarize_series(spark, data_dir("sf0.01")).collect()
     assert {r.source for r in orders} == {"kpi", "benchmark"}
+
+
+def test_long_regression_is_reduced_without_changing_its_fit():
+    walk = np.random.default_rng(3).normal(size=9000).cumsum()
+    whole, rows = st._regression(walk, 20, rows=10_000)
+    small, same = st._regression(walk, 20, rows=1000)
+    assert len(whole) == rows == same and len(small) == small.shape[1]
+    for lags in (0, 7, 20):
+        cols = [*range(lags + 1), 21]
+        all_rows, reduced = (st._ols_and_aic(t[:, -1], t[:, cols], rows) for t in (whole, small))
+        assert np.allclose(all_rows[0], reduced[0]) and np.allclose(all_rows[1:], reduced[1:])

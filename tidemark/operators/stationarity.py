@@ -1,8 +1,9 @@
 """Augmented Dickey-Fuller decisions and differencing to stationarity.
 
 The unit-root test runs per series inside ``applyInPandas`` (one series per
-group, a NumPy least-squares fit per candidate lag); everything around it -
-differencing, splitting, scaling - is DataFrame work.
+group); everything around it - differencing, splitting, scaling - is DataFrame
+work.  A long series' regression is reduced to a small triangular factor, on which
+all candidate lags are fitted: a test passes over its series twice, however many it tries.
 
 Test: regression of ``dx_t`` on a constant, ``x_{t-1}`` and ``p`` lagged
 differences; ``p`` is chosen by AIC among ``0..maxlag`` on a common sample;
@@ -27,16 +28,35 @@ from .windows import series_window
 # response surface: the statistic whose approximate p-value is 0.05).
 ADF_5PCT_CONSTANT = -2.8616
 MAX_ORDER = 10
+BLOCK_ROWS = 2048  # regression rows held at once
 
 
-def _ols_t_and_aic(y: np.ndarray, x: np.ndarray):
-    beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
+def _regression(x: np.ndarray, lags: int, rows: int = BLOCK_ROWS) -> tuple[np.ndarray, int]:
+    """The test regression with ``lags`` lagged differences, and its number of rows.
+
+    The columns are the level, the lagged differences, the constant and the target.
+    More than ``rows`` rows are worked off in blocks and reduced to their triangular
+    factor: a least-squares fit on it is that on all rows, whichever columns it uses.
+    """
+    dx = np.diff(x)
+    table = np.zeros((0, lags + 3))
+    for first in range(lags, len(dx), rows):
+        end = min(first + rows, len(dx))
+        columns = [x[first:end], *(dx[first - k:end - k] for k in range(1, lags + 1)), np.ones(end - first), dx[first:end]]
+        table = np.vstack([table, np.column_stack(columns)])
+        if len(dx) - lags > rows:
+            table = np.linalg.qr(table, mode="r")
+    return table, len(dx) - lags
+
+
+def _ols_and_aic(y: np.ndarray, x: np.ndarray, n: int):
+    """Least squares on a table that stands for ``n`` rows: coefficients, sum of squared residuals and AIC."""
+    beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=np.finfo(float).eps * max(n, x.shape[1]))
     resid = y - x @ beta
-    n = len(y)
     ssr = float(resid @ resid)
     llf = -n / 2.0 * (math.log(2 * math.pi) + math.log(ssr / n if ssr > 0 else 1e-300) + 1)
     aic = -2 * llf + 2 * rank
-    return beta, resid, ssr, aic
+    return beta, ssr, aic
 
 
 def adf_statistic(x: np.ndarray, maxlag: int | None = None, autolag: bool = True) -> float:
@@ -48,32 +68,23 @@ def adf_statistic(x: np.ndarray, maxlag: int | None = None, autolag: bool = True
         maxlag = min(n // 2 - 2, maxlag)
     if maxlag < 0 or n < 4:
         return float("nan")
-    dx = np.diff(x)
-
-    def design(lags: int):
-        nobs = len(dx) - lags
-        cols = [x[lags:lags + nobs]]   # level x_{t-1}
-        for k in range(1, lags + 1):
-            cols.append(dx[lags - k:lags - k + nobs])
-        cols.append(np.ones(nobs))
-        return dx[lags:], np.column_stack(cols)
 
     best = 0
     if autolag and maxlag > 0:
-        y_full, x_full = design(maxlag)
+        full, nobs = _regression(x, maxlag)
         scores = []
         for lags in range(0, maxlag + 1):
-            cols = [0] + list(range(1, lags + 1)) + [x_full.shape[1] - 1]
-            scores.append((_ols_t_and_aic(y_full, x_full[:, cols])[3], lags))
+            cols = [*range(lags + 1), maxlag + 1]
+            scores.append((_ols_and_aic(full[:, -1], full[:, cols], nobs)[2], lags))
         best = min(scores)[1]
     elif not autolag:
         best = maxlag
-    y, xm = design(best)
-    if len(y) <= xm.shape[1]:
+    table, nobs = _regression(x, best)
+    y, xm = table[:, -1], table[:, :-1]
+    if nobs <= xm.shape[1]:
         return float("nan")
-    beta, resid, ssr, _ = _ols_t_and_aic(y, xm)
-    dof = len(y) - xm.shape[1]
-    sigma2 = ssr / dof
+    beta, ssr, _ = _ols_and_aic(y, xm, nobs)
+    sigma2 = ssr / (nobs - xm.shape[1])
     try:
         cov = sigma2 * np.linalg.inv(xm.T @ xm)
     except np.linalg.LinAlgError:
@@ -82,12 +93,17 @@ def adf_statistic(x: np.ndarray, maxlag: int | None = None, autolag: bool = True
     return float(beta[0] / se) if se and not math.isnan(se) else float("nan")
 
 
+def _both_tests(x: np.ndarray) -> tuple[float, float]:
+    return adf_statistic(x, 1), adf_statistic(x)
+
+
+def _reject(statistics: tuple[float, float]) -> bool:
+    return all(not math.isnan(s) and s <= ADF_5PCT_CONSTANT for s in statistics)
+
+
 def is_stationary(x: np.ndarray) -> bool:
     """Both tests (max lag 1 and the default max lag, AIC lag choice) reject at 5%."""
-    s1 = adf_statistic(x, 1)
-    s2 = adf_statistic(x)
-    return (not math.isnan(s1) and s1 <= ADF_5PCT_CONSTANT
-            and not math.isnan(s2) and s2 <= ADF_5PCT_CONSTANT)
+    return _reject(_both_tests(x))
 
 
 def differencing_order(values: np.ndarray, max_order: int = MAX_ORDER, whole: bool = False):
@@ -99,12 +115,12 @@ def differencing_order(values: np.ndarray, max_order: int = MAX_ORDER, whole: bo
     data = np.asarray(values, dtype=float)
     half = len(data) if whole else len(data) // 2
     order = 0
-    while not is_stationary(data[:half]):
+    while not _reject(found := _both_tests(data[:half])):
         if order >= max_order or len(data) < 3:
-            return order, True, adf_statistic(data[:half], 1), adf_statistic(data[:half])
+            return order, True, *found
         data = np.diff(data)
         order += 1
-    return order, False, adf_statistic(data[:half], 1), adf_statistic(data[:half])
+    return order, False, *found
 
 
 def unit_root_orders(df: DataFrame, key: str, order: str, value: str, max_order: int = MAX_ORDER, whole: bool = False) -> DataFrame:
