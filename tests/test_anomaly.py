@@ -104,3 +104,9 @@ def test_densify_worked_example(spark):
     df = _series_df(spark, [("s", 0, 1), ("s", 60, 0), ("s", 240, 1)], "series_id string, ts long, label int")
     got = [(r.ts, r.label, r.observed) for r in ops.densify_labels(df).orderBy("ts").collect()]
     assert got == [(0, 1, True), (60, 0, True), (120, 0, False), (180, 0, False), (240, 1, True)]
+
+
+def test_labels_and_alerts_share_one_grid(spark):
+    df = spark.createDataFrame([("a", 0, 0, 1), ("a", 10, 1, 0), ("a", 10, 0, 1), ("a", 40, 1, 0)], "series_id string, ts long, label int, alert int")
+    got = [(r.ts, r.label, r.alert, r.observed) for r in ops.densify_labels(df, "series_id", "ts", "label", "alert").orderBy("ts").collect()]
+    assert got == [(0, 0, 1, True), (10, 1, 1, True), (20, 0, 0, False), (30, 0, 0, False), (40, 1, 0, True)]

@@ -98,12 +98,12 @@ def precision_recall_f1(df: DataFrame, label: str = "label", pred: str = "adjust
     return staged.select("precision", "recall", f1.alias("f1"))
 
 
-def densify_labels(df: DataFrame, key: str = "series_id", ts: str = "ts", label: str = "label") -> DataFrame:
+def densify_labels(df: DataFrame, key: str = "series_id", ts: str = "ts", label: str = "label", *more: str) -> DataFrame:
     """Labels on a regular grid whose step is the series' smallest positive gap.
 
-    ``label`` is 1 if any point of a slot is labelled 1; ``observed`` tells
-    whether the slot holds a point.  The grid of each series is generated
-    from its own bounds and step.
+    ``label`` is 1 if any point of a slot is labelled 1, and so are the columns
+    ``more``; ``observed`` tells whether the slot holds a point.  The grid of each
+    series is generated from its own bounds and step.
     """
     distinct_ts = df.select(key, ts).distinct()
     w = Window.partitionBy(key).orderBy(ts)
@@ -111,13 +111,14 @@ def densify_labels(df: DataFrame, key: str = "series_id", ts: str = "ts", label:
     stats = gaps.groupBy(key).agg(F.min(ts).alias("_min"), F.max(ts).alias("_max"),
                                   F.min(F.when(F.col("_gap") > 0, F.col("_gap"))).alias("_step"))
     stats = stats.withColumn("_step", F.coalesce("_step", F.lit(1)).cast("long"))
+    flags = {name: f"_lab{i}" for i, name in enumerate((label, *more))}
     slots = (df.join(stats, key)
              .withColumn("_slot", F.floor((F.col(ts) - F.col("_min")) / F.col("_step")).cast("long"))
-             .groupBy(key, "_slot").agg(F.max(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_lab")))
+             .groupBy(key, "_slot").agg(*(F.max(F.when(F.col(name) == 1, 1).otherwise(0)).alias(flag) for name, flag in flags.items())))
     grid = stats.select(key, "_min", "_step", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("_max") - F.col("_min")) / F.col("_step")).cast("long")))
         .alias("_slot"))
+    flagged = {name: F.coalesce(flag, F.lit(0)).cast("int").alias(name) for name, flag in flags.items()}
     return (grid.join(slots, [key, "_slot"], "left")
-            .select(key, (F.col("_min") + F.col("_slot") * F.col("_step")).alias(ts),
-                    F.coalesce("_lab", F.lit(0)).cast("int").alias(label),
-                    F.col("_lab").isNotNull().alias("observed")))
+            .select(key, (F.col("_min") + F.col("_slot") * F.col("_step")).alias(ts), flagged.pop(label),
+                    F.col("_lab0").isNotNull().alias("observed"), *flagged.values()))
