@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from tidemark.operators import contrastive
+from tidemark.operators import contrastive, training
 from tidemark.operators import encoder as enc
 
 CFG = enc.EncoderConfig(input_dims=2, output_dims=4, hidden_dims=3, depth=2)
@@ -198,3 +198,13 @@ def test_chunked_spark_encoding_matches_one_pass(spark):
         want_gap = enc.causal_gap(params, CFG, m, padding=6, dtype=np.float32)
         got_gap = np.array([r.err for r in sorted((r for r in gap if r.k == k), key=lambda r: r.pos)])
         assert np.allclose(got_gap, want_gap, atol=1e-5)
+
+
+def test_batches_use_every_section_and_join_similar_lengths():
+    lengths = np.array([20, 500, 30, 480, 25, 510, 22, 490, 28, 505])
+    batches = training._batches(lengths, 5, 4, np.random.default_rng(0))
+    assert len(batches) == 4
+    for one_pass in (batches[:2], batches[2:]):
+        assert sorted(np.concatenate(one_pass)) == list(range(10))
+    assert all(np.ptp(lengths[b]) <= 30 for b in batches)
+    assert [len(b) for b in training._batches(lengths[:3], 8, 2, np.random.default_rng(0))] == [3, 3]
