@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tidemark.operators import forecast, regression
+from tidemark.operators import encoder, forecast, regression, training
 from tidemark.plans import encoding, forecasting
 
 
@@ -186,3 +186,15 @@ def test_cluster_profile_counts_every_hour_and_fills_all_clusters(spark):
     assert got[got.dimension == "ticker"].groupby("value").n.sum().tolist() == [48, 48]
     sizes = got.groupby(["cluster", "dimension"]).n.sum().unstack()
     assert (sizes.nunique(axis=1) == 1).all() and (sizes > 0).all().all()
+
+
+def test_context_scale_is_worked_out_once_per_block(spark, monkeypatch):
+    seen = []
+
+    def untrained(series, key, x_col, cfg, seed):
+        seen.append(series)
+        return training.TrainedEncoder(cfg, encoder.init_params(cfg, seed))
+
+    monkeypatch.setattr(training, "fit", untrained)
+    assert forecasting.embed_with_model(spark, data_dir("sf0.001"), size=SMALL).count()
+    assert "aggregate(" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import forecast, training, transitions
-from ..session import checkpoint_root
+from ..session import checkpoint_root, written
 from . import encoding, loads, market
 
 CONTEXT = 32
@@ -97,6 +97,7 @@ def embed_with_model(spark: SparkSession, root: str, size: dict = encoding.COMPA
         F.transform(r["v"], lambda v: F.coalesce(F.abs(v), F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)),
         F.lit(0.0), lambda a, b: a + b) / (F.size("_r") * len(loads.CHANNELS))
     blocks = blocks.withColumn("scale", F.when(absmean > 0, absmean).otherwise(F.lit(1.0)))
+    blocks = written(blocks, "context-blocks")  # else the scale would be worked out again for every value it divides
     blocks = blocks.select(F.concat_ws("|", "station", F.col("block").cast("string")).alias("key"),
                            "station", "block", "scale", "known",
                            F.element_at("_r", -1)["recorded_at"].alias("context_end"),
