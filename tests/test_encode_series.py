@@ -1,6 +1,7 @@
 """Encoding series in chunks, with masks and pooling, against the network on whole series."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import data_dir
@@ -76,3 +77,13 @@ def test_table_is_stored(spark, tmp_path):
     got = encoding.encode_series(spark, data_dir("sf0.001"), size=SMALL, pooling="multiscale", mask="binomial", out=out)
     stored = spark.read.parquet(out)
     assert got.count() == stored.count() > 0 and {r.source for r in stored.select("source").distinct().collect()} == {"labelled_lines", "transformer_loads"}
+
+
+def test_embeddings_are_handed_on_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(training, "VECTORS_AT_ONCE", 5)
+    rows = pa.RecordBatch.from_pydict({"key": ["a", "b", "b", "c"], "_start": [0, 0, 4, 0], "_size": [3, 4, 2, 1]})
+    vectors = lambda row: np.arange(row["_start"], row["_start"] + row["_size"])[:, None] + np.array([0.0, 0.5])
+    out = list(training._embedding_batches(rows, "key", vectors))
+    assert [batch.num_rows for batch in out] == [7, 3]
+    found = [(r["key"], r["pos"], r["embedding"]) for batch in out for r in batch.to_pylist()]
+    assert found == [(k, p, [p, p + 0.5]) for k, n in (("a", 3), ("b", 6), ("c", 1)) for p in range(n)]
