@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidemark.operators import encoder, forecast, regression, training
-from tidemark.plans import encoding, forecasting
+from tidemark.plans import encoding, forecasting, market_models
 
 
 def test_quantiles_match_numpy(spark):
@@ -111,8 +111,6 @@ def test_neighbours_search_few_cells_of_clustered_rows(spark, monkeypatch):
 
 def test_model_comparison_without_encoder_data_keeps_lag_models(spark):
     # In the odd tables some splits are empty: every feature set is still reported.
-    from tidemark.plans import market_models
-
     df = market_models.compare_models(spark, data_dir("odd"))
     assert df.columns == ["model", "feature_set", "mape", "n_test"]
     assert {(r.model, r.feature_set) for r in df.collect()} == {
@@ -121,8 +119,6 @@ def test_model_comparison_without_encoder_data_keeps_lag_models(spark):
 
 def test_boosted_regression_without_training_rows_keeps_test_rows(spark):
     # In the odd tables the training split of the lag set is empty.
-    from tidemark.plans import market_models
-
     data = market_models._feature_sets(spark, data_dir("odd"), with_embeddings=False)["lags"]
     n_test = data.filter("split = 'test'").count()
     out = market_models.boosted_regression(spark, data_dir("odd"))
@@ -164,7 +160,6 @@ def test_price_backtest_matches_numpy(spark):
 
 
 def test_panel_embeddings_are_causal_and_complete(spark):
-    from tidemark.plans import market_models
 
     hours = [(s, t, 3600 * (h + 100 * (s == "test")), None if h == 3 else 10.0 + h * k % 7)
              for s in ("train", "test") for k, t in ((2, "A"), (2, "B"), (3, "C")) for h in range(30)]
@@ -198,3 +193,11 @@ def test_context_scale_is_worked_out_once_per_block(spark, monkeypatch):
     monkeypatch.setattr(training, "fit", untrained)
     assert forecasting.embed_with_model(spark, data_dir("sf0.001"), size=SMALL).count()
     assert "aggregate(" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_feature_sets_do_not_read_the_minute_bars_again(spark, monkeypatch):
+    monkeypatch.setattr(training, "fit", lambda series, key, x_col, cfg, seed: training.TrainedEncoder(cfg, encoder.init_params(cfg, seed)))
+    sets = market_models._feature_sets(spark, data_dir("sf0.001"))
+    assert set(sets) == {"lags", "embeddings", "lags_and_embeddings"}
+    for data in sets.values():
+        assert data.inputFiles() and not any("bar_rows" in file for file in data.inputFiles())
