@@ -81,6 +81,25 @@ def test_loss_equals_the_formula_written_out():
     assert contrastive.view_loss(views)[0] == pytest.approx(want / levels)
 
 
+@pytest.mark.parametrize("spread", [1, 7, 30])
+def test_whole_groups_give_the_loss_of_strips(monkeypatch, spread):
+    groups = np.random.default_rng(10).normal(size=(3, 2, 11, 4)) * np.linspace(0.1, spread, 11)[:, None]
+    present = np.ones((3, 11), bool)
+    monkeypatch.setattr(contrastive, "STRIP_ROWS", 5)
+    loss, grad = contrastive.pick_out(groups, present)
+    monkeypatch.setattr(contrastive, "WHOLE_STRIPS", 0)
+    want, want_grad = contrastive.pick_out(groups, present)
+    assert loss == pytest.approx(want)
+    assert np.allclose(grad, want_grad)
+
+
+def test_similarity_of_a_pair_is_worked_out_once(monkeypatch):
+    counted, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda x, **options: counted.append(np.size(x)) or exp(x, **options))
+    contrastive.pick_out(np.random.default_rng(11).normal(size=(1, 2, 300, 4)), np.ones((1, 300), bool))
+    assert sum(counted) < 0.7 * 600 ** 2
+
+
 def test_missing_steps_change_nothing_for_the_others():
     rng = np.random.default_rng(6)
     views = rng.normal(size=(2, 3, 4, 2))
